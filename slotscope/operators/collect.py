@@ -61,7 +61,8 @@ def append_audit(spark: SparkSession, path: str, step: str, status: str, rows: i
 # --- jobs -----------------------------------------------------------------------------
 
 def _job_order(prefix: str = "") -> F.Column:
-    return F.struct(F.col(prefix + "end_time").isNotNull(), F.col(prefix + "end_time"), F.col(prefix + "collected_at"))
+    from slotscope.operators.costing import version_order
+    return F.struct(*version_order(prefix))
 
 
 def conform_jobs(batch: DataFrame) -> DataFrame:
@@ -95,10 +96,7 @@ def merge_jobs(existing: DataFrame | None, batch: DataFrame) -> DataFrame:
     b = batch.select(*JOB_KEY, F.struct(*cols).alias("n"))
     j = e.join(b, JOB_KEY, "full_outer")
 
-    def order(s):
-        return F.struct(F.col(s + ".end_time").isNotNull(), F.col(s + ".end_time"), F.col(s + ".collected_at"))
-
-    newer = order("n") >= order("o")
+    newer = _job_order("n.") >= _job_order("o.")
     out = []
     for c in cols:
         o, n = F.col("o." + c), F.col("n." + c)

@@ -16,6 +16,10 @@ JOB_COLUMNS = [
     "collected_at",
 ]
 
+# Scalar columns that settle ties between versions collected at the same instant.
+TIE_BREAK_COLUMNS = ["total_slot_ms", "reservation_id", "user_email", "state", "job_type", "query_hash",
+                     "query_preview", "cache_hit", "duration_ms", "start_time", "total_bytes_processed"]
+
 # Parts of a reservation id 'admin:REGION.name': admin, name, region.
 RESERVATION_ADMIN_PATTERN = r"^(.+):[^:]+$"
 RESERVATION_NAME_PATTERN = r"\.([^.:]+)$"
@@ -34,10 +38,25 @@ def latest_snapshot(df: DataFrame, kind: str | None = None) -> DataFrame:
     return df.where(F.col("snapshot_date") == latest)
 
 
+def version_order(prefix: str = "") -> list:
+    """Order of collected versions of a job, greatest wins: latest end_time
+    (NULL last), then latest collected_at; among versions collected at the
+    same instant, the one with billed bytes, then a statement type, then more
+    slot-ms, then the greatest remaining scalar columns (NULL smallest)."""
+    def c(name: str):
+        return F.col(prefix + name)
+
+    keys = [c("end_time").isNotNull(), c("end_time"), c("collected_at"),
+            c("total_bytes_billed").isNotNull(), c("total_bytes_billed"),
+            c("statement_type").isNotNull(), c("statement_type")]
+    keys += [c(name) for name in TIE_BREAK_COLUMNS]
+    return [k.alias(f"o{i}") for i, k in enumerate(keys)]
+
+
 def latest_job_versions(jobs: DataFrame, as_of=None, days: float | None = None,
                         columns: list[str] | None = None) -> DataFrame:
-    """One row per job key: the version with the latest end_time (NULL last),
-    then latest collected_at; remaining ties go to the greatest row.
+    """One row per job key: the greatest version by ``version_order``;
+    remaining ties go to the greatest row.
 
     A job's creation_time never changes between collected versions, so an
     optional creation window is applied before the dedupe and reaches the scan.
@@ -49,8 +68,7 @@ def latest_job_versions(jobs: DataFrame, as_of=None, days: float | None = None,
     if as_of is not None and days is not None:
         jobs = jobs.where(in_window("creation_time", as_of, days))
     payload = F.struct(*[F.col(c) for c in cols if c not in JOB_KEY])
-    order = F.struct(F.col("end_time").isNotNull().alias("has_end"), F.col("end_time").alias("e"),
-                     F.col("collected_at").alias("c"), payload.alias("p"))
+    order = F.struct(*version_order(), payload.alias("p"))
     return (jobs.groupBy(*JOB_KEY).agg(F.max(order).alias("_v"))
             .select(*JOB_KEY, "_v.p.*").select(*cols))
 

@@ -225,3 +225,12 @@ def recent_jobs_for_dataset(spark: SparkSession, folder: str) -> DataFrame:
         "target_project", "target_dataset").first()
     project, dataset = (top[0], top[1]) if top else ("", "")
     return reporting.recent_jobs_for_dataset(run.jobs(), project, dataset)
+
+
+def reprice_query_cards(spark: SparkSession, folder: str) -> DataFrame:
+    """Unapproved pending query cards repriced from current family cost; the
+    repriced cards are written into the next change-set version."""
+    run = Run(spark, folder)
+    repriced = scoring.reprice_query_cards(run.t.change_sets, run.families)
+    _write_version(run, scoring.apply_reprice(run.t.change_sets, repriced), "change_sets")
+    return repriced
