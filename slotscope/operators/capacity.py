@@ -123,7 +123,12 @@ PROFILE_COLUMNS = ["pool", "p50_all", "p95_all", "p50_busy", "p99_busy", "peak",
 def slot_profile_minutes(timeline: DataFrame, as_of, days: int = 30) -> DataFrame:
     """Per pool: percentiles over the dense minute grid (idle = 0) and over
     busy minutes, peak, and 30-day normalized slot-hours."""
-    return _profile(minute_usage(timeline, as_of, days), "minute", "slots", as_of, days, "minute")
+    return profile_from_usage(minute_usage(timeline, as_of, days), as_of, days)
+
+
+def profile_from_usage(usage: DataFrame, as_of, days: int = 30) -> DataFrame:
+    """The minute profile from busy-minute usage rows (pool, minute, slots)."""
+    return _profile(usage, "minute", "slots", as_of, days, "minute")
 
 
 def hourly_pool_usage(hourly: DataFrame, as_of, days: int = 30) -> DataFrame:

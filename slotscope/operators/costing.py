@@ -123,8 +123,12 @@ def jobs_costed(jobs: DataFrame, cfg: DataFrame, rates: DataFrame, as_of=None,
     slot-hours at their reservation's edition rate, or the enterprise rate when
     the reservation is unknown. The config row is a single row and broadcast.
     """
-    base = latest_job_versions(jobs, as_of, days, columns)
-    base = base.where((F.col("job_type") == "QUERY") & F.col("statement_type").isNotNull()
+    return costed_from_versions(latest_job_versions(jobs, as_of, days, columns), cfg, rates)
+
+
+def costed_from_versions(versions: DataFrame, cfg: DataFrame, rates: DataFrame) -> DataFrame:
+    """Price deduplicated job versions (see ``jobs_costed``)."""
+    base = versions.where((F.col("job_type") == "QUERY") & F.col("statement_type").isNotNull()
                       & (F.col("statement_type") != "SCRIPT"))
     admin, region, name = parse_reservation_id()
     keyed = base.withColumns({"_admin": admin, "_rregion": region, "_rname": name})

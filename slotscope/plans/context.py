@@ -9,9 +9,10 @@ from __future__ import annotations
 
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-from slotscope.functions.columns import to_instant
+from slotscope.functions.columns import in_window, to_instant
 from slotscope.operators import attribution, config, costing, directory
 from slotscope.session import prepare
 from slotscope.sources.tables import Telemetry
@@ -24,12 +25,28 @@ DEFAULT_AS_OF = "2026-07-01T00:00:00+00:00"
 
 
 class Run:
-    def __init__(self, spark: SparkSession, folder: str, as_of=None):
+    def __init__(self, spark: SparkSession, folder: str, as_of=None, shared: bool = False):
+        """``shared=True`` persists the deduplicated and costed jobs once for
+        jobs that read them many times (all detectors, compile, dashboards);
+        windows are then filters on the persisted rows."""
         prepare(spark)
         self.spark = spark
         self.folder = folder
         self.t = Telemetry(spark, folder)
         self.as_of = to_instant(as_of or spark.conf.get(AS_OF_CONF, None) or DEFAULT_AS_OF)
+        self.shared = shared
+
+    @cached_property
+    def _all_jobs(self) -> DataFrame:
+        return costing.latest_job_versions(self.t.jobs_events).persist(StorageLevel.MEMORY_AND_DISK)
+
+    @cached_property
+    def _all_costed(self) -> DataFrame:
+        return costing.costed_from_versions(self._all_jobs, self.cfg, self.rates).persist(
+            StorageLevel.MEMORY_AND_DISK)
+
+    def _window(self, df: DataFrame, days: float | None) -> DataFrame:
+        return df if days is None else df.where(in_window("creation_time", self.as_of, days))
 
     @cached_property
     def cfg(self) -> DataFrame:
@@ -41,24 +58,31 @@ class Run:
 
     def costed(self, days: float | None = None) -> DataFrame:
         """Costed query jobs created in the last ``days`` (all when None)."""
+        if self.shared:
+            return self._window(self._all_costed, days)
         return costing.jobs_costed(self.t.jobs_events, self.cfg, self.rates,
                                    self.as_of if days is not None else None, days)
 
     def jobs(self, days: float | None = None) -> DataFrame:
         """Deduplicated jobs (all types) created in the last ``days``."""
+        if self.shared:
+            return self._window(self._all_jobs, days)
         return costing.latest_job_versions(self.t.jobs_events, self.as_of if days is not None else None, days)
 
     def raw_jobs(self, days: float) -> DataFrame:
-        from slotscope.functions.columns import in_window
         return self.t.jobs_events.where(in_window("creation_time", self.as_of, days))
 
     @cached_property
     def sizes(self) -> DataFrame:
         return attribution.latest_table_sizes(self.t.table_state_daily)
 
+    def _keep(self, df: DataFrame) -> DataFrame:
+        """Persist a view that several parts of a shared run read."""
+        return df.persist(StorageLevel.MEMORY_AND_DISK) if self.shared else df
+
     @cached_property
     def rw(self) -> DataFrame:
-        return attribution.table_read_write(self.costed(90), self.jobs(90), self.sizes)
+        return self._keep(attribution.table_read_write(self.costed(90), self.jobs(90), self.sizes))
 
     @cached_property
     def table_costs(self) -> DataFrame:
@@ -66,7 +90,22 @@ class Run:
 
     @cached_property
     def families(self) -> DataFrame:
-        return attribution.query_families(self.costed(28))
+        return self._keep(attribution.query_families(self.costed(28)))
+
+    def minute_usage(self, days: int = 30) -> DataFrame:
+        from slotscope.operators import capacity
+        if self.shared and days == 30:
+            return self._usage30
+        return capacity.minute_usage(self.t.jobs_timeline, self.as_of, days)
+
+    @cached_property
+    def _usage30(self) -> DataFrame:
+        from slotscope.operators import capacity
+        return self._keep(capacity.minute_usage(self.t.jobs_timeline, self.as_of, 30))
+
+    def slot_profile(self, days: int = 30) -> DataFrame:
+        from slotscope.operators import capacity
+        return capacity.profile_from_usage(self.minute_usage(days), self.as_of, days)
 
     @cached_property
     def directory(self) -> DataFrame:

@@ -149,8 +149,8 @@ def all_findings(run: Run) -> DataFrame:
     """Every detector's output on the common finding schema."""
     f = det.as_findings
     native = det.detect_native_partition_cluster(_recs(run), run.table_costs, run.cfg)
-    usage = cap.minute_usage(run.t.jobs_timeline, run.as_of, 30)
-    profile = cap.slot_profile_minutes(run.t.jobs_timeline, run.as_of, 30)
+    usage = run.minute_usage(30)
+    profile = run.slot_profile(30)
     coverage = cap.commitment_coverage(run.t.object_state_raw_daily, run.rates)
     spend = cap.pool_spend_30d(run.costed(30))
     aps = textmining.antipattern_savings(_antipatterns(run), run.families, run.costed(28)).select(
@@ -193,12 +193,12 @@ def all_findings(run: Run) -> DataFrame:
 
 def run_all_detectors(spark: SparkSession, folder: str) -> DataFrame:
     """Every detector's findings in one common schema."""
-    return all_findings(Run(spark, folder))
+    return all_findings(Run(spark, folder, shared=True))
 
 
 def dedupe_against_open(spark: SparkSession, folder: str) -> DataFrame:
     """New findings not already covered by an open change set."""
-    run = Run(spark, folder)
+    run = Run(spark, folder, shared=True)
     open_sets = lifecycle.open_change_sets(run.t.change_sets, run.as_of)
     return comp.dedupe_against_open(all_findings(run), open_sets).select("rule_id", "target_project",
                                                                          "target_dataset", "target_table")
@@ -213,7 +213,7 @@ def scored_findings(run: Run) -> DataFrame:
 
 def compile_change_sets(spark: SparkSession, folder: str) -> DataFrame:
     """New pending change sets compiled from today's findings."""
-    run = Run(spark, folder)
+    run = Run(spark, folder, shared=True)
     open_sets = lifecycle.open_change_sets(run.t.change_sets, run.as_of)
     findings = all_findings(run)
     return comp.compile_change_sets(findings, scored_findings(run), open_sets, run.as_of)
