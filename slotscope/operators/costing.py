@@ -18,7 +18,10 @@ JOB_COLUMNS = [
 
 # Scalar columns that settle ties between versions collected at the same instant.
 TIE_BREAK_COLUMNS = ["total_slot_ms", "reservation_id", "user_email", "state", "job_type", "query_hash",
-                     "query_preview", "cache_hit", "duration_ms", "start_time", "total_bytes_processed"]
+                     "cache_hit", "duration_ms", "start_time", "total_bytes_processed"]
+# Columns the costed-jobs view itself needs (with the key and tie-break columns).
+COSTED_CORE_COLUMNS = ["region", "project_id", "job_id", "user_email", "job_type", "statement_type",
+                       "creation_time", "total_bytes_billed", "total_slot_ms", "reservation_id", "query_hash"]
 
 # Parts of a reservation id 'admin:REGION.name': admin, name, region.
 RESERVATION_ADMIN_PATTERN = r"^(.+):[^:]+$"

@@ -56,12 +56,13 @@ class Run:
     def rates(self) -> DataFrame:
         return costing.reservation_rates(self.t.object_state_raw_daily, self.cfg)
 
-    def costed(self, days: float | None = None) -> DataFrame:
-        """Costed query jobs created in the last ``days`` (all when None)."""
+    def costed(self, days: float | None = None, columns: list[str] | None = None) -> DataFrame:
+        """Costed query jobs created in the last ``days`` (all when None);
+        ``columns`` narrows the job columns carried through the dedupe."""
         if self.shared:
             return self._window(self._all_costed, days)
         return costing.jobs_costed(self.t.jobs_events, self.cfg, self.rates,
-                                   self.as_of if days is not None else None, days)
+                                   self.as_of if days is not None else None, days, columns)
 
     def jobs(self, days: float | None = None) -> DataFrame:
         """Deduplicated jobs (all types) created in the last ``days``."""

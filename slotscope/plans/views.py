@@ -34,12 +34,12 @@ def reservation_rates(spark: SparkSession, folder: str) -> DataFrame:
 
 def jobs_costed(spark: SparkSession, folder: str) -> DataFrame:
     """Every query job priced the way it is billed."""
-    return Run(spark, folder).costed().select(*COSTED_COLUMNS)
+    return Run(spark, folder).costed(columns=costing.COSTED_CORE_COLUMNS).select(*COSTED_COLUMNS)
 
 
 def compute_spend_ceiling(spark: SparkSession, folder: str) -> DataFrame:
     """30-day compute spend per project and in total."""
-    return costing.compute_spend_ceiling(Run(spark, folder).costed(30))
+    return costing.compute_spend_ceiling(Run(spark, folder).costed(30, costing.COSTED_CORE_COLUMNS))
 
 
 def table_read_write(spark: SparkSession, folder: str) -> DataFrame:

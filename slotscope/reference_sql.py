@@ -2,12 +2,13 @@
 
 Each ``operators/sql/<job>.sql`` file is a plain-SQL statement of one job
 over views named like the telemetry tables; shared CTEs live in
-``*.cte.sql`` files and are spliced in by name. ``{as_of}`` is replaced by a
-UTC timestamp literal.
+``*.cte.sql`` files and are spliced in by name; ``{query:<job>}`` inlines another job's statement as a
+subquery. ``{as_of}`` is replaced by a UTC timestamp literal.
 """
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 from slotscope.functions.columns import to_instant
@@ -28,6 +29,8 @@ def render(name: str, as_of=None) -> str:
     """The SQL of job ``name`` with shared CTEs and the as-of instant filled in."""
     ts = to_instant(as_of or DEFAULT_AS_OF).strftime("%Y-%m-%d %H:%M:%S")
     text = (SQL_DIR / f"{name}.sql").read_text()
+    for other in re.findall(r"\{query:([a-z_]+)\}", text):
+        text = text.replace("{query:" + other + "}", render(other, as_of))
     for cte, body in _ctes().items():
         text = text.replace("{" + cte + "}", body)
     return text.replace("{as_of}", f"TIMESTAMPTZ '{ts}+00'")
