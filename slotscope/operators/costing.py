@@ -70,7 +70,11 @@ def latest_job_versions(jobs: DataFrame, as_of=None, days: float | None = None,
     cols = columns or JOB_COLUMNS
     if as_of is not None and days is not None:
         jobs = jobs.where(in_window("creation_time", as_of, days))
-    payload = F.struct(*[F.col(c) for c in cols if c not in JOB_KEY])
+    # The preview settles remaining ties when it is carried (it is compared
+    # first inside the payload, so it is never read only to order versions).
+    rest = [c for c in cols if c not in JOB_KEY]
+    rest = sorted(rest, key=lambda c: c != "query_preview")
+    payload = F.struct(*[F.col(c) for c in rest])
     order = F.struct(*version_order(), payload.alias("p"))
     return (jobs.groupBy(*JOB_KEY).agg(F.max(order).alias("_v"))
             .select(*JOB_KEY, "_v.p.*").select(*cols))

@@ -47,7 +47,8 @@ jobs_latest AS (
                                           user_email DESC NULLS LAST, state DESC NULLS LAST, job_type DESC NULLS LAST,
                                           query_hash DESC NULLS LAST,
                                           cache_hit DESC NULLS LAST, duration_ms DESC NULLS LAST,
-                                          start_time DESC NULLS LAST, total_bytes_processed DESC NULLS LAST) AS rn
+                                          start_time DESC NULLS LAST, total_bytes_processed DESC NULLS LAST,
+                                          query_preview DESC NULLS LAST) AS rn
     FROM jobs_events) WHERE rn = 1
 ),
 costed0 AS (
