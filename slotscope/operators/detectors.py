@@ -343,9 +343,10 @@ WRITE_STATEMENTS = ["INSERT", "MERGE", "CREATE_TABLE_AS_SELECT"]
 def detect_zombie_writers(costed_30d: DataFrame, raw_30d: DataFrame, min_writes: int = 5) -> DataFrame:
     """Tables written repeatedly that no other job read: all writer cost saved.
 
-    The "no other reader" test is an anti join on the table triple plus a
-    residual ``job_id <>`` condition; readers are first reduced to distinct
-    (table, job) pairs so a hot table does not fan out.
+    Readers are first reduced to one row per table holding the least and
+    greatest reader job id: a writer counts when the table has no reader or
+    its only reader is the writer itself. This is an equi join on the table,
+    so a hot table with millions of readers never pairs readers with writers.
     """
     d = F.col("destination_table")
     writers = (costed_30d.where(F.col("statement_type").isin(WRITE_STATEMENTS) & d.getField("table_id").isNotNull())
@@ -354,11 +355,12 @@ def detect_zombie_writers(costed_30d: DataFrame, raw_30d: DataFrame, min_writes:
                        d.getField("dataset_id").alias("target_dataset"),
                        d.getField("table_id").alias("target_table")))
     readers = (raw_30d.select("job_id", F.explode("referenced_tables").alias("_t")).where(F.col("_t").isNotNull())
-               .select(F.col("job_id").alias("r_job"), F.col("_t.project_id").alias("rp"),
-                       F.col("_t.dataset_id").alias("rd"), F.col("_t.table_id").alias("rt")).distinct())
-    cond = ((F.col("rp") == F.col("target_project")) & (F.col("rd") == F.col("target_dataset"))
-            & (F.col("rt") == F.col("target_table")) & (F.col("r_job") != F.col("job_id")))
-    counting = writers.join(readers, cond, "left_anti")
+               .groupBy(F.col("_t.project_id").alias("target_project"), F.col("_t.dataset_id").alias("target_dataset"),
+                        F.col("_t.table_id").alias("target_table"))
+               .agg(F.min("job_id").alias("_lo"), F.max("job_id").alias("_hi")))
+    joined = writers.join(readers, ["target_project", "target_dataset", "target_table"], "left")
+    only_self = (F.col("_lo") == F.col("job_id")) & (F.col("_hi") == F.col("job_id"))
+    counting = joined.where(F.col("_lo").isNull() | only_self)
     per = counting.groupBy("target_project", "target_dataset", "target_table").agg(
         F.count(F.lit(1)).alias("write_jobs"), F.sum(F.coalesce("est_cost_usd", F.lit(0.0))).alias("gross"))
     return per.where(F.col("write_jobs") >= min_writes).select(

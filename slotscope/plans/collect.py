@@ -115,12 +115,16 @@ def hydrate_query_previews(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def expire_snapshot_partitions(spark: SparkSession, folder: str) -> DataFrame:
-    """Snapshot dates kept by each table's retention, with row counts."""
+    """Each snapshot table rewritten as a new version holding only the dates
+    within its retention (partitioned by snapshot_date, rows unchanged); the
+    kept dates with their row counts."""
     run = Run(spark, folder)
     frames = []
     for name in SNAPSHOT_TABLES:
         kept = col.expire_partitions(getattr(run.t, name), run.as_of.date(), col.RETENTION_DAYS[name])
-        frames.append(kept.groupBy("snapshot_date").agg(F.count(F.lit(1)).alias("rows"))
+        path = new_table_dir(spark, name)
+        col.write_partitions(kept, path, ["snapshot_date"])
+        frames.append(spark.read.parquet(path).groupBy("snapshot_date").agg(F.count(F.lit(1)).alias("rows"))
                       .select(F.lit(name).alias("target"), "snapshot_date", "rows"))
     return reduce(DataFrame.unionByName, frames)
 
@@ -173,6 +177,10 @@ def rebuild_table_partitioned(spark: SparkSession, folder: str) -> DataFrame:
     run.t.jobs_events.write.mode("overwrite").parquet(table)
     work, backup = table + "__rebuild", table + "__backup"
     rebuilt = mnt.rebuild_and_swap(spark, table, work, backup, "creation_time", "DAY", ["project_id", "job_id"])
+    recent = mnt.postcheck_recent(rebuilt, "creation_time", run.as_of)
+    if recent != mnt.postcheck_recent(spark.read.parquet(backup), "creation_time", run.as_of):
+        mnt.rollback_swap(spark, table, backup, table + "__failed")
+        raise RuntimeError("post-check of the last 7 days failed; previous table restored")
     return rebuilt.groupBy("partition_day").agg(F.count(F.lit(1)).alias("rows"))
 
 
