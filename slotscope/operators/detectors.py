@@ -26,23 +26,32 @@ RESOURCE_PATTERN = r"projects/([^/\"]+)/datasets/([^/\"]+)/tables/([^/\"\]]+)"
 def _json_number(text: str | F.Column, keys: list[str]) -> F.Column:
     """First numeric value of any of ``keys`` at any depth of a JSON text."""
     t = F.col(text) if isinstance(text, str) else text
-    return F.coalesce(*[F.nullif(F.regexp_extract(t, rf'"{k}"\s*:\s*"?(-?[0-9]+(?:\.[0-9]+)?(?:[eE][-+]?[0-9]+)?)', 1),
+    return F.coalesce(*[F.nullif(F.regexp_extract(t, rf'(?i)"{k}"\s*:\s*"?(-?[0-9]+(?:\.[0-9]+)?(?:[eE][-+]?[0-9]+)?)', 1),
                                  F.lit("")).cast("double") for k in keys])
 
 
 def _json_string(text: str | F.Column, keys: list[str]) -> F.Column:
     t = F.col(text) if isinstance(text, str) else text
-    return F.coalesce(*[F.nullif(F.regexp_extract(t, rf'"{k}"\s*:\s*"([^"]*)"', 1), F.lit("")) for k in keys])
+    return F.coalesce(*[F.nullif(F.regexp_extract(t, rf'(?i)"{k}"\s*:\s*"([^"]*)"', 1), F.lit("")) for k in keys])
 
 
 def _json_array(text: str | F.Column, keys: list[str]) -> F.Column:
     t = F.col(text) if isinstance(text, str) else text
-    return F.coalesce(*[F.from_json(F.nullif(F.regexp_extract(t, rf'"{k}"\s*:\s*(\[[^\]]*\])', 1), F.lit("")),
+    return F.coalesce(*[F.from_json(F.nullif(F.regexp_extract(t, rf'(?i)"{k}"\s*:\s*(\[[^\]]*[^\s\]][^\]]*\])', 1), F.lit("")),
                                     "array<string>") for k in keys])
 
 
 # --- native partition / cluster recommendations ---------------------------------
 
+def details_json() -> F.Column:
+    """The recommendation's details: additional_details_json when it parses to
+    a non-empty value, else the whole raw JSON. Keys are then searched at any
+    depth of that one document, case-insensitively, first occurrence wins."""
+    a = F.col("additional_details_json")
+    usable = F.get_json_object(a, "$").isNotNull() & ~F.regexp_replace(a, r"\s", "").isin("{}", "[]", "null")
+    return F.when(usable, a).otherwise(F.col("raw_json"))
+
+
 SLOT_KEYS = ["slotHoursSavedMonthly", "slot_hours_saved_monthly"]
 BYTES_KEYS = ["gbSavedMonthly", "est_gb_saved_monthly", "gbSaved"]
 PARTITION_KEYS = ["partitionColumn", "partition_column", "partitionField"]
@@ -61,12 +70,11 @@ def detect_native_partition_cluster(recs: DataFrame, table_costs: DataFrame, cfg
         F.nullif(F.regexp_extract(tgt, RESOURCE_PATTERN, 1), F.lit("")).alias("target_project"),
         F.nullif(F.regexp_extract(tgt, RESOURCE_PATTERN, 2), F.lit("")).alias("target_dataset"),
         F.nullif(F.regexp_extract(tgt, RESOURCE_PATTERN, 3), F.lit("")).alias("target_table"),
-        F.coalesce(F.col("additional_details_json"), F.col("raw_json")).alias("_d"),
-        F.col("raw_json").alias("_raw"),
+        details_json().alias("_d"),
     ).where(F.col("target_table").isNotNull())
 
     def find(fn, keys):
-        return F.coalesce(fn("_d", keys), fn("_raw", keys))
+        return fn("_d", keys)
 
     r = r.select("*", find(_json_number, SLOT_KEYS).alias("_slot_h"), find(_json_number, BYTES_KEYS).alias("_gb"),
                  find(_json_string, PARTITION_KEYS).alias("partition_column"),
@@ -91,8 +99,7 @@ def detect_native_partition_cluster(recs: DataFrame, table_costs: DataFrame, cfg
         F.when(is_part, "C3-01").otherwise("C1-01").alias("rule_id"),
         F.when(is_part, 3).otherwise(1).cast("int").alias("apply_class"),
         "target_project", "target_dataset", "target_table", "partition_column", "cluster_columns",
-        F.round(F.when(priced, reduction * F.col("table_spend_usd")).otherwise(list_price), 2)
-        .alias("gross_monthly_savings_usd"),
+        F.when(priced, reduction * F.col("table_spend_usd")).otherwise(list_price).alias("gross_monthly_savings_usd"),
         priced.alias("verified"), F.lit(0.8).alias("confidence_hint"), "region")
 
 
