@@ -35,6 +35,7 @@ class Run:
         self.t = Telemetry(spark, folder)
         self.as_of = to_instant(as_of or spark.conf.get(AS_OF_CONF, None) or DEFAULT_AS_OF)
         self.shared = shared
+        self._versions: dict = {}
 
     @cached_property
     def _all_jobs(self) -> DataFrame:
@@ -61,14 +62,19 @@ class Run:
         ``columns`` narrows the job columns carried through the dedupe."""
         if self.shared:
             return self._window(self._all_costed, days)
-        return costing.jobs_costed(self.t.jobs_events, self.cfg, self.rates,
-                                   self.as_of if days is not None else None, days, columns)
+        return costing.costed_from_versions(self.jobs(days, columns), self.cfg, self.rates)
 
-    def jobs(self, days: float | None = None) -> DataFrame:
-        """Deduplicated jobs (all types) created in the last ``days``."""
+    def jobs(self, days: float | None = None, columns: list[str] | None = None) -> DataFrame:
+        """Deduplicated jobs (all types) created in the last ``days``. The same
+        frame is returned for the same window, so views built on it share one
+        scan and one dedupe shuffle."""
         if self.shared:
             return self._window(self._all_jobs, days)
-        return costing.latest_job_versions(self.t.jobs_events, self.as_of if days is not None else None, days)
+        key = (days, tuple(columns or ()))
+        if key not in self._versions:
+            self._versions[key] = costing.latest_job_versions(
+                self.t.jobs_events, self.as_of if days is not None else None, days, columns)
+        return self._versions[key]
 
     def raw_jobs(self, days: float) -> DataFrame:
         return self.t.jobs_events.where(in_window("creation_time", self.as_of, days))
