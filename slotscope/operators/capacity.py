@@ -374,3 +374,42 @@ def detect_reservation_rightsizing(rates: DataFrame, coverage: DataFrame, profil
                       F.col("max_slots").alias("recommended_max"), "current_cost_usd", "option1_cost_usd",
                       "option2_cost_usd", "diagnosis_kind", F.round(gross, 2).alias("gross_monthly_savings_usd"),
                       F.when(busy, 0.85).otherwise(0.7).alias("confidence_hint"))
+
+
+def fallback_sizing(df: DataFrame, days: int = 30) -> DataFrame:
+    """Sizing from the monthly average when a pool has no minute profile.
+
+    Needs ``slot_hours_30d`` (measured slot-hours per 30 days) and
+    ``current_max`` (0 when unknown). Average slots = slot-hours / 730;
+    baseline = floor50(0.8 x average) when the average is at least 50, else 0;
+    max = max(ceil50(max(3 x average, baseline + 50)), 50), limited by the
+    current max when one exists. A pool without any usage gets (0, 50).
+    """
+    avg = F.coalesce(F.col("slot_hours_30d"), F.lit(0.0)) / HOURS_PER_MONTH
+    base = F.when(avg >= 50, floor50(avg * 0.8)).otherwise(F.lit(0).cast("bigint"))
+    mx = F.greatest(ceil50(F.greatest(avg * 3.0, (base + 50).cast("double"))), F.lit(50).cast("bigint"))
+    cur = F.coalesce(F.col("current_max"), F.lit(0))
+    mx = F.when(cur > 0, F.least(mx, F.greatest(cur, base + 50))).otherwise(mx)
+    idle = F.coalesce(F.col("slot_hours_30d"), F.lit(0.0)) <= 0
+    return df.withColumns({
+        "baseline": F.when(idle, F.lit(0)).otherwise(base).cast("bigint"),
+        "max_slots": F.when(idle, F.lit(50)).otherwise(mx).cast("bigint"),
+        "source": F.when(idle, F.lit(f"IDLE_RESERVATION_{clamp_days(days)}D"))
+        .otherwise(F.lit(f"JOBS_SUMMARY_{clamp_days(days)}D")),
+    })
+
+
+def edition_rates(editions: DataFrame, cfg: DataFrame) -> DataFrame:
+    """Pay-as-you-go and one-year commitment slot-hour rate per edition:
+    STANDARD has no commitment discount, ENTERPRISE_PLUS commits at 80 % of
+    its pay-as-you-go rate (4 dp), anything else is ENTERPRISE."""
+    e = F.upper(F.regexp_replace(F.coalesce(F.col("edition"), F.lit("ENTERPRISE")), r"[- ]", "_"))
+    j = editions.crossJoin(F.broadcast(cfg.select("slot_hour_usd_standard", "slot_hour_usd_enterprise",
+                                                  "slot_hour_usd_enterprise_plus", "slot_hour_usd_enterprise_1yr")))
+    payg = (F.when(e == "STANDARD", F.col("slot_hour_usd_standard"))
+            .when(e == "ENTERPRISE_PLUS", F.col("slot_hour_usd_enterprise_plus"))
+            .otherwise(F.col("slot_hour_usd_enterprise")))
+    commit = (F.when(e == "STANDARD", F.col("slot_hour_usd_standard"))
+              .when(e == "ENTERPRISE_PLUS", F.round(F.col("slot_hour_usd_enterprise_plus") * 0.8, 4))
+              .otherwise(F.col("slot_hour_usd_enterprise_1yr")))
+    return j.select(*editions.columns, payg.alias("payg_rate"), commit.alias("commit_rate"))

@@ -111,3 +111,42 @@ def compile_change_sets(findings: DataFrame, scored: DataFrame, open_sets: DataF
     folded = cand.where(F.col("rule_id") == "C1-01").join(part_targets, TARGET_KEY, "left_semi")
     cand = cand.join(folded.select("rule_id", *TARGET_KEY), ["rule_id", *TARGET_KEY], "left_anti")
     return insert_change_sets(cand, as_of)
+
+
+# Sources whose findings are not reproducible run to run (external engines).
+NON_DETERMINISTIC_SOURCES = ["ANTIPATTERN_AST", "LLM_JUDGE"]
+
+
+def _rule_set(col: F.Column) -> F.Column:
+    return F.array_sort(F.array_distinct(col))
+
+
+def pending_refreshes(findings: DataFrame, open_sets: DataFrame) -> DataFrame:
+    """(change_set_id, finding) pairs: an unapproved pending card whose exact
+    rule set and target were detected again, so it is re-priced in place.
+    Findings carry ``rule_ids`` (merged partition+cluster findings carry both);
+    each card and each finding is used once (least id first)."""
+    f = findings.withColumn("_rules", _rule_set(F.coalesce("rule_ids", F.array("rule_id"))))
+    f = f.withColumn("_fid", F.sha2(F.to_json(F.struct("_rules", *TARGET_KEY)), 256))
+    cards = (open_sets.where((F.col("state") == "PENDING_REVIEW") & (F.coalesce("n_approvals", F.lit(0)) == 0))
+             .select("change_set_id", _rule_set("rule_ids").alias("_rules"),
+                     *[F.col(c).alias("c_" + c) for c in TARGET_KEY]))
+    j = f.join(cards, (f["_rules"] == cards["_rules"]) & _null_safe_target("", "c_"))
+    first = j.groupBy("change_set_id").agg(F.min("_fid").alias("_fid"))
+    out = j.join(first, ["change_set_id", "_fid"]).dropDuplicates(["_fid"])
+    return out.drop(cards["_rules"]).drop(*["c_" + c for c in TARGET_KEY])
+
+
+def stale_legacy_cards(findings: DataFrame, legacy_pending: DataFrame, deterministic: bool = True) -> DataFrame:
+    """Unapproved cards priced before spend pools existed that this run did
+    not detect again. Cards of deterministic sources are retired; those of the
+    external engines (``deterministic=False``) are re-priced instead, since not
+    seeing them again is no evidence that they went away."""
+    seen = (findings.select(F.explode(F.coalesce("rule_ids", F.array("rule_id"))).alias("_r"),
+                            *[F.col(c).alias("s_" + c) for c in TARGET_KEY]).distinct())
+    from_external = F.coalesce(F.col("source"), F.lit("")).isin(NON_DETERMINISTIC_SOURCES)
+    cards = legacy_pending.where(~from_external if deterministic else from_external)
+    hits = (cards.select("change_set_id", F.explode("rule_ids").alias("_r"), *TARGET_KEY)
+            .join(seen, (F.col("_r") == seen["_r"]) & _null_safe_target("", "s_"), "left_semi")
+            .select("change_set_id").distinct())
+    return cards.join(hits, "change_set_id", "left_anti")

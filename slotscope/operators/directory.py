@@ -193,3 +193,21 @@ def resolve_owners(change_sets: DataFrame, jobs_90d: DataFrame, sa: DataFrame,
     source = (F.when(F.col("top_writer").isNull(), "DEFAULT").when(mapped, "SA_OWNER")
               .when(sa_writer, "DEFAULT").otherwise("TOP_WRITER"))
     return j.select("change_set_id", owner.alias("owner_principal"), source.alias("owner_source"))
+
+
+def annotate_runners(query_cards: DataFrame, families: DataFrame, sa: DataFrame) -> DataFrame:
+    """Query-family cards with the principal who answers for the family's
+    spend: its most frequent runner, or that runner's owner when the runner is
+    a mapped service account; an unmapped service account adds a risk note."""
+    owners = latest_per_email(sa, "service_account_email", SA_COLUMNS).select(
+        F.col("email").alias("_runner"), lower_trim("owner_email").alias("_owner"))
+    f = families.select(F.col("query_hash").alias("target_table"), lower_trim("sample_user_email").alias("_runner"))
+    j = query_cards.join(f, "target_table", "left").join(owners, "_runner", "left")
+    unmapped = is_service_account(F.col("_runner")) & F.col("_owner").isNull()
+    note = F.when(unmapped, F.array(F.lit("QUERY_RUN_BY_UNMAPPED_SERVICE_ACCOUNT"))).otherwise(
+        F.array().cast("array<string>"))
+    return j.withColumns({
+        "accountable_owner": F.when(F.col("_owner").isNotNull(), F.col("_owner"))
+        .when(~is_service_account(F.col("_runner")), F.col("_runner")),
+        "risk_notes": F.array_distinct(F.concat(F.coalesce("risk_notes", F.array().cast("array<string>")), note)),
+    }).drop("_runner", "_owner")

@@ -273,3 +273,37 @@ def review_queue(pending: DataFrame, apply_class: int | None = None, min_net: fl
     w = Window.orderBy(F.col("_net").desc_nulls_last(), F.col("change_set_id").asc())
     return df.select(F.row_number().over(w).cast("int").alias("rank"), "change_set_id",
                      F.col("_net").alias("net_monthly_value_usd"), F.col("_conf").alias("confidence"))
+
+
+def send_back(cs: DataFrame, ids: DataFrame, as_of, actor: str = "reviewer") -> DataFrame:
+    """Return rejected, expired, failed or rolled-back sets to review: snooze
+    cleared, approvals cleared (a new cycle needs fresh sign-off), history kept."""
+    eligible = cs.where(F.col("state").isin("REJECTED", "ROLLED_BACK", "FAILED", "EXPIRED")).select("change_set_id")
+    targets = ids.select("change_set_id").join(eligible, "change_set_id", "left_semi")
+    events = targets.select("change_set_id", F.lit("PENDING_REVIEW").alias("new_state"),
+                            F.lit(f"sent back for re-evaluation by {actor}").alias("note"))
+    moved = transition(cs, events, as_of, actor)
+    marked = moved.join(targets.withColumn("_b", F.lit(True)), "change_set_id", "left")
+    return marked.withColumns({
+        "snooze_until": F.when(F.col("_b"), F.lit(None).cast("timestamp")).otherwise(F.col("snooze_until")),
+        "approvals": F.when(F.col("_b"), F.array().cast(cs.schema["approvals"].dataType)).otherwise(F.col("approvals")),
+    }).select(*cs.columns)
+
+
+def recent_rollbacks(cs: DataFrame, k: int = 10) -> DataFrame:
+    """The latest rolled-back change sets with the note of their rollback entry."""
+    rb = cs.where(F.col("state").isin("ROLLED_BACK", "ROLLING_BACK"))
+    entries = F.filter(F.coalesce("state_history", F.array().cast(f"array<{HISTORY_ENTRY}>")),
+                       lambda e: e.getField("state").isin("ROLLED_BACK", "ROLLING_BACK"))
+    last = F.array_max(F.transform(entries, lambda e: F.struct(e.getField("at").alias("at"),
+                                                                e.getField("note").alias("note"))))
+    return (rb.select("change_set_id", "rule_ids", *["target_project", "target_dataset", "target_table"],
+                      last.getField("at").alias("rolled_back_at"), last.getField("note").alias("note"))
+            .orderBy(F.col("rolled_back_at").desc_nulls_last(), "change_set_id").limit(k))
+
+
+def approval_signatures(cs: DataFrame) -> DataFrame:
+    """One summary string per change set: 'principal (role)' of each approval in order."""
+    sig = F.array_join(F.transform(F.coalesce("approvals", F.array()), lambda a: F.concat_ws(
+        "", a.getField("principal"), F.lit(" ("), a.getField("role"), F.lit(")"))), ", ")
+    return cs.select("change_set_id", "state", sig.alias("signatures"))
