@@ -81,3 +81,17 @@ def hourly_usage_report(spark: SparkSession, folder: str) -> DataFrame:
     return j.select("hour_ts", "project_id", "reservation_id",
                     F.date_format("hour_ts", "yyyy-MM-dd HH:00").alias("hour_label"), avg.alias("avg_slots"),
                     (avg * F.col("slot_hour_usd_enterprise")).alias("usd"))
+
+
+def reservation_fallback_sizing(spark: SparkSession, folder: str) -> DataFrame:
+    """Sizing of every reservation from its 30-day average slot usage, the
+    fallback used when a pool has no minute profile."""
+    from pyspark.sql import functions as F
+    run = Run(spark, folder)
+    pools = cap.reservation_pools(run.rates)
+    hourly = cap.hourly_pool_usage(cap.hourly_rollup(run.t.jobs_timeline), run.as_of, PROFILE_DAYS)
+    used = hourly.groupBy("pool").agg(F.sum("slots").alias("slot_hours_30d"))
+    j = pools.join(used, "pool", "left").withColumn(
+        "current_max", F.coalesce("autoscale_max_slots", "baseline_slots", F.lit(0)))
+    return cap.fallback_sizing(j, PROFILE_DAYS).select("pool", "slot_hours_30d", "current_max", "baseline",
+                                                       "max_slots", "source")

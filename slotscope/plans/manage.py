@@ -234,3 +234,26 @@ def reprice_query_cards(spark: SparkSession, folder: str) -> DataFrame:
     repriced = scoring.reprice_query_cards(run.t.change_sets, run.families)
     _write_version(run, scoring.apply_reprice(run.t.change_sets, repriced), "change_sets")
     return repriced
+
+
+def recent_rollbacks(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten latest rolled-back change sets with their rollback note."""
+    return lifecycle.recent_rollbacks(Run(spark, folder).t.change_sets)
+
+
+def approval_signatures(spark: SparkSession, folder: str) -> DataFrame:
+    """Approval summary string per change set, for audit exports."""
+    return lifecycle.approval_signatures(Run(spark, folder).t.change_sets)
+
+
+def pending_refreshes(spark: SparkSession, folder: str) -> DataFrame:
+    """Unapproved pending cards detected again by today's detectors, to be
+    re-priced in place rather than duplicated."""
+    from slotscope.operators import compile as comp
+    from slotscope.plans.detect import all_findings
+    run = Run(spark, folder, shared=True)
+    open_sets = lifecycle.open_change_sets(run.t.change_sets, run.as_of)
+    f = all_findings(run).withColumn("rule_ids", F.array("rule_id"))
+    return comp.pending_refreshes(f, open_sets).select("change_set_id", "rule_id", "target_project",
+                                                       "target_dataset", "target_table",
+                                                       "gross_monthly_savings_usd")
