@@ -15,6 +15,11 @@ MS_PER_MINUTE = 60000.0
 
 SERVICE_ACCOUNT_SUFFIX = ".gserviceaccount.com"
 
+# The engine's own dataset and the name infix of the temporary tables its
+# rebuild jobs create; both are excluded from snapshots and findings.
+OPS_DATASET = "slotscope_ops"
+TEMP_INFIX = "__slotscope_tmp_"
+
 JOB_KEY = ["region", "project_id", "job_id"]
 TABLE_KEY = ["project_id", "dataset_id", "table_id"]
 TARGET_KEY = ["target_project", "target_dataset", "target_table"]

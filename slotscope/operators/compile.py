@@ -5,10 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slotscope.functions.columns import TARGET_KEY, ts_lit
+from slotscope.functions.columns import OPS_DATASET, TARGET_KEY, ts_lit
 
-# The engine's own dataset: findings about it are never proposed.
-OPS_DATASET = "optimizer_ops"
 EXPIRY_DAYS = 45
 
 

@@ -2,7 +2,7 @@ WITH rw AS ({query:table_read_write}),
 cfg AS ({query:config_row}),
 t AS (SELECT region, project_id, dataset_id, table_id, max(total_logical_bytes) AS total_logical_bytes
       FROM table_state_daily WHERE snapshot_date = (SELECT max(snapshot_date) FROM table_state_daily)
-        AND table_type = 'BASE TABLE' AND NOT contains(table_id, '__bqopt_') GROUP BY ALL),
+        AND table_type = 'BASE TABLE' AND NOT contains(table_id, '__slotscope_tmp_') GROUP BY ALL),
 c AS (SELECT project_id, dataset_id, table_id, bool_or(is_partitioning_column = 'YES') AS has_part,
              list_sort(list_distinct(list(column_name) FILTER (WHERE upper(data_type) IN ('DATE', 'TIMESTAMP', 'DATETIME')))) AS time_columns,
              bool_or(clustering_ordinal_position IS NOT NULL) AS is_clustered

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slotscope.functions.columns import GIB, MIB, TABLE_KEY
+from slotscope.functions.columns import GIB, MIB, TABLE_KEY, TEMP_INFIX
 from slotscope.operators.costing import latest_snapshot
 
 TIME_TYPES = ["DATE", "TIMESTAMP", "DATETIME"]
@@ -56,7 +56,7 @@ def table_column_facts(columns_latest: DataFrame) -> DataFrame:
 
 
 def unpartitioned_scan_targets(state: DataFrame, columns: DataFrame, rw: DataFrame, cfg: DataFrame,
-                               temp_infix: str = "__bqopt_") -> DataFrame:
+                               temp_infix: str = TEMP_INFIX) -> DataFrame:
     """Large unpartitioned base tables with a time column that were scanned:
     candidates for partitioning."""
     tables = (latest_snapshot(state)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from slotscope.operators import collect as col
 from slotscope.operators import maintenance as mnt
-from slotscope.functions.columns import ts_lit
+from slotscope.functions.columns import OPS_DATASET, TEMP_INFIX, ts_lit
 from slotscope.operators.costing import latest_snapshot
 from slotscope.operators.detectors import detect_date_shards
 from slotscope.plans.context import Run
@@ -23,9 +23,6 @@ from slotscope.sources.tables import SNAPSHOT_TABLES
 
 JOB_OUTPUT = ["region", "project_id", "job_id", "state", "creation_time", "end_time", "duration_ms",
               "total_bytes_billed", "total_slot_ms", "query_preview", "collected_at"]
-# Dataset holding the engine's own tables and the name infix of its temporary tables.
-OPS_DATASET = "optimizer_ops"
-TEMP_INFIX = "__slotscope_tmp_"
 
 
 def collect_jobs_incremental(spark: SparkSession, folder: str) -> DataFrame:
@@ -175,7 +172,7 @@ def rebuild_table_partitioned(spark: SparkSession, folder: str) -> DataFrame:
     run = Run(spark, folder)
     table = new_table_dir(spark, "jobs_copy")
     run.t.jobs_events.write.mode("overwrite").parquet(table)
-    work, backup = table + "__rebuild", table + "__backup"
+    work, backup = table + TEMP_INFIX + "new", table + TEMP_INFIX + "backup"
     rebuilt = mnt.rebuild_and_swap(spark, table, work, backup, "creation_time", "DAY", ["project_id", "job_id"])
     recent = mnt.postcheck_recent(rebuilt, "creation_time", run.as_of)
     if recent != mnt.postcheck_recent(spark.read.parquet(backup), "creation_time", run.as_of):

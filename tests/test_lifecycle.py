@@ -60,7 +60,7 @@ def test_reject_snoozes_by_reason(spark):
 def test_dedupe_against_open_sets(spark):
     findings = spark.createDataFrame(
         [("C3-01", 3, "p", "d", "t"), ("C1-01", 1, "p", "d", "t"), ("C1-01", 1, "p", "d", "u"),
-         ("C2-01", 2, "p", None, None), ("C1-05", 1, "p", "optimizer_ops", None), ("C1-05", 1, "p", "d", None)],
+         ("C2-01", 2, "p", None, None), ("C1-05", 1, "p", "slotscope_ops", None), ("C1-05", 1, "p", "d", None)],
         "rule_id string, apply_class int, target_project string, target_dataset string, target_table string")
     open_sets = spark.createDataFrame(
         [(["C3-01"], 3, "p", "d", "t"), (["C2-01", "C2-02"], 2, "p", None, None)],
