@@ -22,6 +22,8 @@ from slotscope.sources.tables import Telemetry
 # the bundled sample telemetry was collected for.
 AS_OF_CONF = "slotscope.asOf"
 DEFAULT_AS_OF = "2026-07-01T00:00:00+00:00"
+# Longest look-back of the detectors; a shared run persists this window once.
+SHARED_WINDOW_DAYS = 180
 
 
 class Run:
@@ -39,7 +41,10 @@ class Run:
 
     @cached_property
     def _all_jobs(self) -> DataFrame:
-        return costing.latest_job_versions(self.t.jobs_events).persist(StorageLevel.MEMORY_AND_DISK)
+        """Deduplicated jobs of the longest window the shared jobs read; the
+        window reaches the scan, so older partitions are never read."""
+        return costing.latest_job_versions(self.t.jobs_events, self.as_of, SHARED_WINDOW_DAYS).persist(
+            StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
     def _all_costed(self) -> DataFrame:
@@ -60,7 +65,7 @@ class Run:
     def costed(self, days: float | None = None, columns: list[str] | None = None) -> DataFrame:
         """Costed query jobs created in the last ``days`` (all when None);
         ``columns`` narrows the job columns carried through the dedupe."""
-        if self.shared:
+        if self.shared and days is not None and days <= SHARED_WINDOW_DAYS:
             return self._window(self._all_costed, days)
         return costing.costed_from_versions(self.jobs(days, columns), self.cfg, self.rates)
 
@@ -68,7 +73,7 @@ class Run:
         """Deduplicated jobs (all types) created in the last ``days``. The same
         frame is returned for the same window, so views built on it share one
         scan and one dedupe shuffle."""
-        if self.shared:
+        if self.shared and days is not None and days <= SHARED_WINDOW_DAYS:
             return self._window(self._all_jobs, days)
         key = (days, tuple(columns or ()))
         if key not in self._versions:
