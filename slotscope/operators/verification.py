@@ -167,3 +167,28 @@ def cost_watchdogs(cs: DataFrame, costed_win: DataFrame, win_days: int = 7) -> D
         (F.coalesce(F.sum("est_cost_usd"), F.lit(0.0)) * 30.0 / win_days).alias("monthly_usd"))
     return per.where(F.col("monthly_usd") > F.col("monthly_limit_usd")).select(
         "change_set_id", "target", "matches", "monthly_usd", "monthly_limit_usd")
+
+
+def write_receipts(cs: DataFrame, decisions: DataFrame, as_of, actor: str = "verifier") -> DataFrame:
+    """Next change-set version: each decided set moves to its new state with a
+    history entry, its verification result as JSON and, when a realized
+    saving exists, the realized-over-predicted ratio."""
+    from slotscope.operators.lifecycle import transition
+    note = F.when(F.col("realized_monthly_usd").isNotNull(),
+                  F.format_string("realized $%.2f/mo vs predicted $%.2f/mo", "realized_monthly_usd",
+                                  "predicted_monthly_usd")) \
+        .otherwise(F.format_string("%d families compared, %d regressed; realized savings pending",
+                                   "families_compared", "families_regressed"))
+    events = decisions.select("change_set_id", "new_state", note.alias("note"))
+    moved = transition(cs, events, as_of, actor)
+    result = decisions.select(
+        "change_set_id",
+        F.to_json(F.struct("families_compared", "families_regressed", "realized_monthly_usd",
+                           "predicted_monthly_usd")).alias("_result"),
+        F.col("realized_over_predicted").cast("decimal(38,9)").alias("_ratio"))
+    j = moved.join(result, "change_set_id", "left")
+    return j.withColumns({
+        "verification_result_json": F.coalesce("_result", "verification_result_json"),
+        "realized_over_predicted": F.when(F.col("_result").isNotNull(), F.col("_ratio"))
+        .otherwise(F.col("realized_over_predicted")),
+    }).select(*cs.columns)

@@ -194,10 +194,14 @@ def compare_families(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def verify_change_sets(spark: SparkSession, folder: str) -> DataFrame:
-    """VERIFIED / REGRESSED decisions with realized savings."""
+    """VERIFIED / REGRESSED decisions with realized savings; the receipts
+    (state, result JSON, realized-over-predicted) go into the next change-set
+    version."""
     run = Run(spark, folder)
-    return verification.verify_change_sets(run.t.change_sets, run.costed(), run.t.table_state_daily, run.cfg,
-                                           run.as_of)
+    decisions = verification.verify_change_sets(run.t.change_sets, run.costed(), run.t.table_state_daily,
+                                                run.cfg, run.as_of).checkpoint(eager=True)
+    _write_version(run, verification.write_receipts(run.t.change_sets, decisions, run.as_of), "change_sets")
+    return decisions
 
 
 def cost_watchdog_alerts(spark: SparkSession, folder: str) -> DataFrame:
