@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from slotscope.functions.columns import in_window, to_instant
@@ -22,15 +21,17 @@ from slotscope.sources.tables import Telemetry
 # the bundled sample telemetry was collected for.
 AS_OF_CONF = "slotscope.asOf"
 DEFAULT_AS_OF = "2026-07-01T00:00:00+00:00"
-# Longest look-back of the detectors; a shared run persists this window once.
+# Longest look-back of the detectors; a shared run deduplicates this window once.
 SHARED_WINDOW_DAYS = 180
 
 
 class Run:
     def __init__(self, spark: SparkSession, folder: str, as_of=None, shared: bool = False):
-        """``shared=True`` persists the deduplicated and costed jobs once for
-        jobs that read them many times (all detectors, compile, dashboards);
-        windows are then filters on the persisted rows."""
+        """``shared=True`` derives every job window from one deduplicated
+        180-day view for jobs that read jobs many times (all detectors,
+        compile, dashboards): the branches then carry an identical sub-plan,
+        and AQE runs its scan and dedupe shuffle once and reuses the exchange.
+        Nothing is cached, so a long-lived session does not accumulate state."""
         prepare(spark)
         self.spark = spark
         self.folder = folder
@@ -43,13 +44,11 @@ class Run:
     def _all_jobs(self) -> DataFrame:
         """Deduplicated jobs of the longest window the shared jobs read; the
         window reaches the scan, so older partitions are never read."""
-        return costing.latest_job_versions(self.t.jobs_events, self.as_of, SHARED_WINDOW_DAYS).persist(
-            StorageLevel.MEMORY_AND_DISK)
+        return costing.latest_job_versions(self.t.jobs_events, self.as_of, SHARED_WINDOW_DAYS)
 
     @cached_property
     def _all_costed(self) -> DataFrame:
-        return costing.costed_from_versions(self._all_jobs, self.cfg, self.rates).persist(
-            StorageLevel.MEMORY_AND_DISK)
+        return costing.costed_from_versions(self._all_jobs, self.cfg, self.rates)
 
     def _window(self, df: DataFrame, days: float | None) -> DataFrame:
         return df if days is None else df.where(in_window("creation_time", self.as_of, days))
@@ -89,8 +88,9 @@ class Run:
         return attribution.latest_table_sizes(self.t.table_state_daily)
 
     def _keep(self, df: DataFrame) -> DataFrame:
-        """Persist a view that several parts of a shared run read."""
-        return df.persist(StorageLevel.MEMORY_AND_DISK) if self.shared else df
+        """A view several parts of a run read: one DataFrame object, so every
+        reader carries the same sub-plan and its exchanges are reused."""
+        return df
 
     @cached_property
     def rw(self) -> DataFrame:

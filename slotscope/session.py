@@ -21,9 +21,11 @@ SESSION_CONF = {
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
-                  app_name: str = "slotscope") -> SparkSession:
-    """Create (or reuse) a session configured for the cost jobs."""
+                  app_name: str = "slotscope", driver_memory: str = "8g") -> SparkSession:
+    """Create (or reuse) a session configured for the cost jobs (local runs
+    keep all work in the driver JVM, hence its memory setting)."""
     builder = (SparkSession.builder.master(master).appName(app_name)
+               .config("spark.driver.memory", driver_memory)
                .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
                .config("spark.ui.enabled", "false")
                .config("spark.sql.execution.arrow.pyspark.enabled", "true"))
