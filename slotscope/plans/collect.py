@@ -57,8 +57,12 @@ def collect_table_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     snap_date = src.select(F.max("snapshot_date")).first()[0]
     path, audit = new_table_dir(spark, "table_state_daily"), new_table_dir(spark, "collector_audit")
     rows = col.snapshot_tables_slice(src.drop("snapshot_date"), snap_date, OPS_DATASET, TEMP_INFIX)
-    for _ in range(2):
-        col.replace_slices(rows, path, ["snapshot_date", "region"])
+    try:
+        for _ in range(2):
+            col.replace_slices(rows, path, ["snapshot_date", "region"])
+    except Exception as exc:  # an unavailable source is audited as SKIPPED, earlier slices stay
+        col.append_audit(spark, audit, "table_state_daily", "SKIPPED", 0, str(exc)[:500], run_at=run.as_of)
+        raise
     col.append_audit(spark, audit, "table_state_daily", "OK", spark.read.parquet(path).count(), run_at=run.as_of)
     return spark.read.parquet(path).select("snapshot_date", "region", "project_id", "dataset_id", "table_id",
                                            "table_type", "total_logical_bytes", "total_physical_bytes",
@@ -101,14 +105,23 @@ def ingest_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     once.write.mode("overwrite").parquet(path)
     twice = col.ingest_recommendations(run.t.recommender_recommendations, spark.read.parquet(path))
     out = twice.checkpoint(eager=True)
+    col.append_audit(spark, new_table_dir(spark, "collector_audit"), "recommendations", "OK", out.count(),
+                     run_at=run.as_of)
     return out.select("recommendation_id", "state", "first_seen_at", "last_seen_at", "last_updated_time",
                       "project_id", "additional_details_json")
 
 
 def hydrate_query_previews(spark: SparkSession, folder: str) -> DataFrame:
-    """Jobs of the last 90 days with missing previews and their hydrated text."""
+    """Jobs of the last 90 days with missing previews and their hydrated text;
+    the job table version with the previews filled and the per-region report
+    are written."""
     run = Run(spark, folder)
-    return col.hydrate_previews(run.jobs(90))
+    jobs = run.jobs(90)
+    hydrated = col.hydrate_previews(jobs).checkpoint(eager=True)
+    updated = col.apply_hydration(jobs, hydrated).withColumn("creation_date", F.to_date("creation_time"))
+    col.write_partitions(updated, new_table_dir(spark, "jobs_events"), ["creation_date"])
+    col.hydration_report(hydrated).write.mode("overwrite").parquet(new_table_dir(spark, "hydration_report"))
+    return hydrated
 
 
 def expire_snapshot_partitions(spark: SparkSession, folder: str) -> DataFrame:
@@ -152,8 +165,16 @@ def upsert_hr_dimension(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def backfill_billing_model(spark: SparkSession, folder: str) -> DataFrame:
-    """Latest dataset billing models with gaps filled from earlier snapshots."""
-    return col.backfill_billing_model(Run(spark, folder).t.dataset_state_daily)
+    """Latest dataset billing models with gaps filled from earlier snapshots;
+    only the latest snapshot slice is rewritten (as a new table version)."""
+    run = Run(spark, folder)
+    ds = run.t.dataset_state_daily
+    filled = col.backfill_billing_model(ds).checkpoint(eager=True)
+    latest = latest_snapshot(ds).join(filled.select("project_id", "dataset_id", "billing_model"),
+                                      ["project_id", "dataset_id"], "left")
+    latest = latest.withColumn("storage_billing_model", F.col("billing_model")).drop("billing_model")
+    col.write_partitions(latest.select(*ds.columns), new_table_dir(spark, "dataset_state_daily"), ["snapshot_date"])
+    return filled
 
 
 def seed_config_defaults(spark: SparkSession, folder: str) -> DataFrame:
