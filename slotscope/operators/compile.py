@@ -112,7 +112,7 @@ def compile_change_sets(findings: DataFrame, scored: DataFrame, open_sets: DataF
 
 
 # Sources whose findings are not reproducible run to run (external engines).
-NON_DETERMINISTIC_SOURCES = ["ANTIPATTERN_AST", "LLM_JUDGE"]
+NON_DETERMINISTIC_SOURCES = ["ANTIPATTERN_AST"]
 
 
 def _rule_set(col: F.Column) -> F.Column:

@@ -1,6 +1,5 @@
 WITH a AS (SELECT change_set_id, state, list_sort(list_distinct(list_filter(
-               [lower(trim(x.principal)) FOR x IN coalesce(approvals, [])], lambda p: p IS NOT NULL
-               AND p NOT IN ('finops-lead@company.com', 'data-platform-lead@company.com')))) AS unlisted,
+               [lower(trim(x.principal)) FOR x IN coalesce(approvals, [])], lambda p: p IS NOT NULL))) AS unlisted,
            len(list_filter([upper(r) FOR r IN coalesce(rule_ids, [])], lambda r: r IN ('W-01', 'W-03', 'C1-07', 'C1-05', 'W-02', 'C1-06'))) > 0
            OR coalesce(target_dataset IN ('PROJECT_WIDE_BILLING', 'RESERVATION_CAPACITY', 'HUMAN_ADHOC_GOVERNANCE'), false)
            OR (coalesce(target_dataset, '') = '' AND coalesce(target_table, '') = '' AND coalesce(target_project, '') <> '')

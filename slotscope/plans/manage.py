@@ -10,8 +10,14 @@ from slotscope.operators import lifecycle, reporting, scoring, verification
 from slotscope.plans.context import Run
 from slotscope.session import new_table_dir
 
-# Approvers allowed to sign FinOps and engineering change sets by default.
-DEFAULT_ALLOWED_APPROVERS = ["finops-lead@company.com", "data-platform-lead@company.com"]
+# Spark setting listing (comma-separated) the approvers allowed to sign change
+# sets; with none configured every approver is reported as unlisted.
+ALLOWED_APPROVERS_CONF = "slotscope.allowedApprovers"
+
+
+def allowed_approvers(spark: SparkSession) -> list[str]:
+    raw = spark.conf.get(ALLOWED_APPROVERS_CONF, "") or ""
+    return [a.strip() for a in raw.split(",") if a.strip()]
 
 
 def _write_version(run: Run, df: DataFrame, name: str) -> DataFrame:
@@ -87,7 +93,7 @@ def structural_change_rate_limit(spark: SparkSession, folder: str) -> DataFrame:
 
 def governance_scope(spark: SparkSession, folder: str) -> DataFrame:
     """FinOps vs engineering scope and approver audit per change set."""
-    return lifecycle.governance_scope(Run(spark, folder).t.change_sets, DEFAULT_ALLOWED_APPROVERS)
+    return lifecycle.governance_scope(Run(spark, folder).t.change_sets, allowed_approvers(spark))
 
 
 def rule_accuracy_update(spark: SparkSession, folder: str) -> DataFrame:
@@ -164,7 +170,7 @@ def dashboard_kpis(spark: SparkSession, folder: str) -> DataFrame:
     """Dashboard headline figures."""
     run = Run(spark, folder)
     cards = _open_cards(run)
-    scopes = lifecycle.governance_scope(run.t.change_sets, DEFAULT_ALLOWED_APPROVERS)
+    scopes = lifecycle.governance_scope(run.t.change_sets, allowed_approvers(spark))
     return reporting.dashboard_kpis(cards, scopes, _totals(run, cards))
 
 

@@ -27,7 +27,7 @@ TEXTS = [
 ]
 
 
-def strip_reference(s: str) -> str:
+def scan_strip(s: str) -> str:
     """Character-by-character scanner with the same rules as the regex version."""
     out, i, n = [], 0, len(s)
     while i < n:
@@ -65,7 +65,7 @@ def texts(spark):
 def test_strip_matches_scanner(texts):
     got = {r.q: r.s for r in texts.select("q", sqltext.strip_comments_literals("q").alias("s")).collect()}
     for t in TEXTS:
-        assert got[t] == strip_reference(t), t
+        assert got[t] == scan_strip(t), t
 
 
 def test_pieces_rebuild_the_text(texts):
