@@ -100,3 +100,28 @@ def test_job_stream_equals_batch_upsert(spark):
     batch = collect.latest_versions(collect.conform_jobs(src))
     cols = [*JOB_KEY, "state", "end_time", "total_slot_ms"]
     assert sorted(map(tuple, streamed.select(*cols).collect())) == sorted(map(tuple, batch.select(*cols).collect()))
+
+
+def test_timeline_streams_equal_batch_rollups(spark):
+    folder = data_dir("odd")
+    tl = read_table(spark, folder, "jobs_timeline")
+    src = f"{folder}/jobs_timeline.parquet"
+    hourly, ckpt = fresh("hourly") + "/t", fresh("ckpt") + "/c"
+    streams.hourly_slots_stream(spark, src, tl.schema, hourly, ckpt)
+    got = {(r.region, r.hour_ts, r.project_id, r.reservation_id): r.total_slot_ms
+           for r in spark.read.parquet(hourly).collect()}
+    want = {(r.region, r.h, r.project_id, r.rid): r.ms for r in tl.groupBy(
+        "region", F.date_trunc("hour", "period_start").alias("h"), "project_id",
+        F.coalesce("reservation_id", F.lit("(on-demand)")).alias("rid")).agg(F.sum("period_slot_ms").alias("ms")).collect()}
+    assert got == want
+    raw, minute, ckpt2 = fresh("raw") + "/r", fresh("minute") + "/m", fresh("ckpt") + "/c"
+    streams.minute_busy_slots_stream(spark, src, tl.schema, raw, minute, ckpt2)
+    from slotscope.functions.columns import pool_of
+    rows = (tl.where((F.col("job_type") == "QUERY") & (F.col("statement_type").isNull() | (F.col("statement_type") != "SCRIPT")))
+            .dropDuplicates())
+    want_m = {(r.pool, r.minute): r.slots for r in rows.groupBy(
+        pool_of("reservation_id", "project_id", "region").alias("pool"),
+        F.date_trunc("minute", "period_start").alias("minute")).agg((F.sum("period_slot_ms") / 60000.0).alias("slots")).collect()}
+    got_m = {(r.pool, r.minute): r.slots for r in spark.read.parquet(minute).collect()}
+    assert got_m.keys() == want_m.keys()
+    assert all(abs(got_m[k] - want_m[k]) < 1e-9 for k in want_m)
