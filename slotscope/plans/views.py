@@ -7,7 +7,6 @@ returns the job's result DataFrame (lazy; nothing is collected).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from slotscope.operators import attribution, costing, directory, storage
 from slotscope.operators import config as config_ops
