@@ -36,12 +36,10 @@ def config_row(config: DataFrame) -> DataFrame:
     the default; unknown keys are ignored. The result is a single row and is
     safe to broadcast into any join.
     """
-    known = config.where(F.col("key").isin(list(CONFIG_DEFAULTS)))
-    aggs = [F.max(F.when(F.col("key") == k, F.col("value").cast("double"))).alias(k)
-            for k in CONFIG_DEFAULTS]
-    pivoted = known.agg(*aggs)
-    return pivoted.select(*[F.coalesce(F.col(k), F.lit(float(v))).alias(k)
-                            for k, v in CONFIG_DEFAULTS.items()])
+    # One SQL expression per key keeps the plan small to build.
+    aggs = [f"coalesce(max(CASE WHEN key = '{k}' THEN CAST(value AS DOUBLE) END), CAST({float(v)!r} AS DOUBLE)) AS {k}"
+            for k, v in CONFIG_DEFAULTS.items()]
+    return config.selectExpr(*aggs)
 
 
 def seed_config_defaults(config: DataFrame) -> DataFrame:
