@@ -92,3 +92,31 @@ def test_send_back_clears_snooze_and_approvals(spark):
     out = {r.change_set_id: r for r in lifecycle.send_back(cs, ids, t).collect()}
     assert out["cs-1"].state == "PENDING_REVIEW" and out["cs-1"].snooze_until is None and out["cs-1"].approvals == []
     assert len(out["cs-1"].state_history) == 2 and out["cs-2"].state == "APPLIED"
+
+
+def test_native_recommendations_priced_against_table_spend(spark):
+    from slotscope.operators import detectors as det
+    # Recommendation payloads made up for the test.
+    recs = spark.createDataFrame([
+        ("r1", "ACTIVE", "x.PartitionClusterRecommender", "CLUSTER", "us",
+         '["//svc/projects/p/datasets/d/tables/t"]', '{"a":{"b":{"SlotHoursSavedMonthly": 10}}}', '{}'),
+        ("r2", "ACTIVE", "x.PartitionClusterRecommender", "CLUSTER", "us",
+         '["//svc/projects/p/datasets/d/tables/u"]', '{"overview":{"partitionColumn":"ts"},"gbSavedMonthly":1024}', '{}'),
+        ("r3", "ACTIVE", "x.PartitionClusterRecommender", "PARTITION", "us",
+         '["//svc/projects/p/datasets/d/tables/t"]', None, '{"est_gb_saved_monthly": 2048, "clusterFields": ["a", "b"]}'),
+        ("r4", "DISMISSED", "x.PartitionClusterRecommender", "CLUSTER", "us",
+         '["//svc/projects/p/datasets/d/tables/t"]', '{}', '{}'),
+        ("r5", "ACTIVE", "x.PartitionClusterRecommender", "CLUSTER", "us", '[]', '{}', '{}'),
+    ], "recommendation_id string, state string, recommender string, subtype string, region string, "
+       "target_resources_json string, additional_details_json string, raw_json string")
+    costs = spark.createDataFrame([("p", "d", "t", 100.0, 2.0 * 2 ** 40, 20 * 3.6e6)],
+                                  "project_id string, dataset_id string, table_id string, table_spend_usd double, "
+                                  "bytes_monthly double, slot_ms_monthly double")
+    cfg = config.config_row(spark.createDataFrame([], config.CONFIG_SCHEMA))
+    out = {r.recommendation_id: r for r in det.detect_native_partition_cluster(recs, costs, cfg).collect()}
+    assert set(out) == {"r1", "r2", "r3"}
+    assert out["r1"].rule_id == "C1-01" and out["r1"].verified and out["r1"].gross_monthly_savings_usd == pytest.approx(50.0)
+    assert out["r2"].rule_id == "C3-01" and not out["r2"].verified
+    assert out["r2"].gross_monthly_savings_usd == pytest.approx(1024 / 1024 * 6.25)
+    assert out["r3"].rule_id == "C3-01" and out["r3"].cluster_columns == ["a", "b"]
+    assert out["r3"].gross_monthly_savings_usd == pytest.approx(2048 * 2 ** 30 / (2.0 * 2 ** 40) * 100.0)
