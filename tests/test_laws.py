@@ -56,3 +56,27 @@ def test_hydration_never_overwrites_text(spark):
     hydrated = collect.hydrate_previews(jobs)
     out = {r.job_id: r.query_preview for r in collect.apply_hydration(jobs, hydrated).collect()}
     assert out == {"1": "keep me", "2": "keep me", "3": None}
+
+
+def test_approximate_families_within_bounds(spark):
+    folder = data_dir("sf0.01")
+    exact = {r.query_hash: r for r in views.query_families(spark, folder).collect()}
+    approx = {r.query_hash: r for r in views.query_families_approx(spark, folder).collect()}
+    assert exact.keys() == approx.keys()
+    from slotscope.plans.context import Run
+    run = Run(spark, folder)
+    durations = {}
+    for r in run.costed(28).where(F.col("query_hash").isNotNull() & F.col("duration_ms").isNotNull()).select(
+            "query_hash", "duration_ms").collect():
+        durations.setdefault(r.query_hash, []).append(r.duration_ms)
+    for h, e in exact.items():
+        a = approx[h]
+        assert a.executions == e.executions and a.est_cost_usd == pytest.approx(e.est_cost_usd)
+        assert abs(a.distinct_users - e.distinct_users) <= max(1, 0.05 * e.distinct_users)
+        vals = sorted(durations.get(h, []))
+        for got, p in ((a.p50_duration_ms, 0.5), (a.p95_duration_ms, 0.95)):
+            if not vals:
+                continue
+            rank = sum(1 for v in vals if v <= got)
+            exact_rank = -(-len(vals) * int(p * 100) // 100)
+            assert abs(rank - exact_rank) <= max(1, 0.01 * e.executions)
