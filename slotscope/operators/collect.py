@@ -70,8 +70,7 @@ def conform_jobs(batch: DataFrame) -> DataFrame:
     duration recomputed from start and end, creation date for partitioning."""
     return batch.withColumns({
         "query_preview": F.substring("query_preview", 1, PREVIEW_CHARS),
-        "duration_ms": F.coalesce(F.timestamp_diff("MILLISECOND", F.col("start_time"), F.col("end_time")),
-                                  F.col("duration_ms")),
+        "duration_ms": F.timestamp_diff("MILLISECOND", F.col("start_time"), F.col("end_time")),
         "creation_date": F.to_date("creation_time"),
     })
 
