@@ -7,7 +7,8 @@ window holds the whole notice and shares a quarter of its runs with it or more.
 with ``BANDS`` bands of one row then retrieves the notice with a probability of at
 least 1 - 0.75**BANDS. The share of the notice's runs that the window really holds decides.
 
-A band can only match through a run that a notice has, so windows without one aren't hashed.
+A band can only match through a run that a notice has, so windows without one aren't hashed. Texts
+without any of the notices' telling words can't hold enough runs of one and aren't split at all.
 
 Only DataFrame functions are used. Null and empty texts hold no notice.
 """
@@ -59,6 +60,11 @@ def _starts(words: str) -> Column:
     return F.when(n > 0, F.sequence(F.lit(1), n)).otherwise(F.array().cast("array<int>"))
 
 
+def _once(value: Column) -> Column:
+    """The value as a generated row, so that filters after it don't compute it anew for each use."""
+    return F.explode(F.array(value))
+
+
 def _signature(runs: Column) -> Column:
     """Band number and least run after each of ``BANDS`` reorderings of the hash space."""
     rng = random.Random(20240229)
@@ -66,6 +72,20 @@ def _signature(runs: Column) -> Column:
     return F.array(*(F.struct(F.lit(k).alias("band"), least(rng.getrandbits(63)).alias("least")) for k in range(BANDS)))
 
 
+def _telling_words(words: list[str], runs: list[int], containment: float) -> set[str]:
+    """Words of a notice of which any text that holds enough of it has at least one.
+
+    Such a text lacks fewer runs than the chosen words stand in. Long words come first, as they are rare.
+    """
+    chosen, covered = set(), set()
+    for word in sorted(set(words), key=lambda w: (-len(w), w)):
+        if len(covered) > (1 - containment) * len(set(runs)) + 1e-9:
+            break
+        chosen.add(word)
+        covered |= {r for k, r in enumerate(runs) if word in words[k:k + SHINGLE_WORDS]}
+    return chosen
+
+
 def scan(docs: DataFrame, templates: DataFrame, containment: float = CONTAINMENT) -> DataFrame:
     """(doc_id, license, containment, first_word) for each license found in a document.
 
@@ -73,19 +93,21 @@ def scan(docs: DataFrame, templates: DataFrame, containment: float = CONTAINMENT
     five words are passed over. ``containment`` is the best of the license's notices, and
     ``first_word`` where its window begins.
     """
-    known = (templates.withColumn("words", _words("notice"))
-             .select("license", F.array_distinct(_runs("words")).alias("runs")).where(F.size("runs") > 0)
+    known = (templates.withColumn("words", _words("notice")).withColumn("in_order", _runs("words"))
+             .where(F.size("in_order") > 0).withColumn("runs", F.array_distinct("in_order"))
              .withColumn("level", F.ceil(F.log2(F.size("runs"))).cast("int")))
-    kept = known.select("runs", "level").collect()
-    hashes, levels = sorted({h for r in kept for h in r.runs}), sorted({r.level for r in kept})
+    kept = known.select("words", "in_order", "level").collect()
+    hashes, levels = sorted({h for r in kept for h in r.in_order}), sorted({r.level for r in kept})
+    telling = sorted({w for r in kept for w in _telling_words(r.words, r.in_order, containment)}) or [r"\b\B"]
     found = lambda i: F.xxhash64(F.slice("words", i, SHINGLE_WORDS)).isin(hashes)
     around = F.array_distinct(F.flatten(F.transform(F.col("hits"), lambda i: F.flatten(F.array(
         F.array().cast("array<struct<level:int,start:int>>"),
         *(F.array(*(F.struct(F.lit(c).alias("level"), ((F.floor((i - 1) / 2 ** c).cast("int") - back) * 2 ** c).alias("start"))
                     for back in (0, 1))) for c in levels))))))
-    windows = (docs.where("text is not null").select("doc_id", _words("text").alias("words"))
-               .withColumn("hits", F.filter(_starts("words"), found)).where(F.size("hits") > 0)
-               .select("doc_id", _runs("words").alias("all"), F.explode(around).alias("window"))
+    windows = (docs.where(F.lower("text").rlike("|".join(telling))).select("doc_id", _once(_words("text")).alias("words"))
+               .select("doc_id", "words", _once(F.filter(_starts("words"), found)).alias("hits")).where(F.size("hits") > 0)
+               .select("doc_id", "hits", _once(_runs("words")).alias("all"))
+               .select("doc_id", "all", F.explode(around).alias("window"))
                .where("window.start >= 0")
                .select("doc_id", "window.level", "window.start",
                        F.slice("all", F.col("window.start") + 1, F.pow(F.lit(2), F.col("window.level") + 1).cast("int")).alias("own")))
