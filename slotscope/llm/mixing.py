@@ -99,8 +99,10 @@ def assign_positions(docs: DataFrame, size: Column, **targets) -> DataFrame:
 
 
 def sort_by_position(rows: DataFrame, position: Column) -> DataFrame:
-    """The rows in training order, over as many partitions as Spark sees fit."""
-    return (rows.withColumn("position", position).repartitionByRange("position").sortWithinPartitions("position"))
+    """The rows (row, ...) in training order; those without a position come first, dealt by the hash of their id."""
+    order = ("position", "tie")
+    return (rows.withColumn("position", position).withColumn("tie", F.xxhash64("row.doc_id"))
+            .repartitionByRange(*order).sortWithinPartitions(*order))
 
 
 def mix_documents(docs: DataFrame, **targets) -> DataFrame:

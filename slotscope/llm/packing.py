@@ -6,8 +6,8 @@ still fit. This is tried for every permitted length, and the one with the least
 for each word it holds is opened. In the end each sequence shrinks to
 the shortest permitted length that holds its contents.
 
-Documents are packed with their neighbours in the table, an Arrow batch at a time, so a
-training order survives up to a batch and no task holds more than one.
+Documents are packed with their neighbours in the table, some megabytes of text at a
+time, so a training order survives and no task holds more than that.
 
 Documents without words (null, empty) have nothing to pack. Every other word is in one sequence.
 """
@@ -73,7 +73,7 @@ def pack_documents(docs: DataFrame, capacities: Sequence[int] = CAPACITIES, sequ
 
     def run(batches):
         number = TaskContext.get().partitionId() << 32
-        for batch in batches:
+        for batch in tb.blocks(batches, size=16 << 20):
             offsets, data = tb.utf8(batch.column("text"))
             found = tb.segments(offsets, tb.NOT_BLANK[data])
             n_words = np.diff(found.first)

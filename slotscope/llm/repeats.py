@@ -61,7 +61,7 @@ def hashed_runs(docs: DataFrame, units, min_units: int, min_words: int) -> DataF
     ``units(offsets, data)`` splits a batch's texts into segments.
     """
     def runs(batches):
-        for batch in batches:
+        for batch in tb.blocks(batches):
             offsets, data = tb.utf8(batch.column("text"))
             found = units(offsets, data)
             inside = tb.segments(offsets, tb.NOT_BLANK[data])

@@ -6,6 +6,7 @@ that they agree between processes and equal bytes always hash alike.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -53,6 +54,21 @@ def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return offsets - offsets[0], data[offsets[0]:offsets[-1]]
 
 
+def blocks(batches: Iterable[pa.RecordBatch], column: str = "text", size: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+    """The batches cut to ``size`` bytes of text, or to single rows that are longer.
+
+    Work arrays take several times a block's size, so this bounds a task's memory.
+    """
+    for batch in batches:
+        ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+        at = 0
+        while at < len(batch):
+            done = ends[at - 1] if at else 0
+            to = max(at + 1, int(np.searchsorted(ends, done + size, "right")))
+            yield batch.slice(at, to - at)
+            at = to
+
+
 def prefix_hash(data: np.ndarray) -> np.ndarray:
     """Running polynomial hash; entry i covers the bytes before i."""
     out = np.zeros(len(data) + 1, np.uint64)
