@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from slotscope.llm import (language, licenses, lines, metric_tree, mixing, near_duplicates, packing, quality,
-                           sentences)
+                           sentences, substrings)
 
 
 def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -63,3 +63,11 @@ def language_labels(spark: SparkSession, folder: str) -> DataFrame:
 def license_notices(spark: SparkSession, folder: str) -> DataFrame:
     """The licenses whose notices stand in each document."""
     return licenses.scan(_read(spark, folder, "documents"), licenses.notices(spark))
+
+
+def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document stands in documents of smaller ids, and a digest of the rest."""
+    cut = substrings.remove_repeated_bytes(_read(spark, folder, "documents"))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return cut.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
+                      F.sha2("kept", 256).alias("kept_sha256"))
