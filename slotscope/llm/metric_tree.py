@@ -20,8 +20,8 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-LEAF_SIZE = 128
-FANOUT = 16
+LEAF_SIZE = 1024
+FANOUT = 8
 TREE_SIZE = 20_000
 QUERY_BLOCK = 256
 
