@@ -1,8 +1,10 @@
 """Exact substring dedup: bytes of 50-byte strings that a document of a smaller id also holds go.
 
-Every text is cut into pieces so that equal 50-byte strings lie in pieces of one bucket:
-a piece is a run of 50-byte strings whose least 8-byte hash is the same. Each task sorts
-the suffixes of a bucket in two stages. Those smaller than their successor are sorted
+Every text is cut into pieces so that equal 50-byte strings lie in pieces of equal key:
+a piece is a run of 50-byte strings whose least 16-byte hash is the same, and that hash is
+its key. The keys alone are compared first, and only pieces whose key is found in more than
+one document go on to the bucket of their key. Each task sorts the suffixes of a bucket in
+two stages. Those smaller than their successor are sorted
 directly, and the order of all others follows from one scan over the sorted buckets of
 first bytes. Neighbours in that order with a common prefix of 50 bytes hold equal strings.
 
@@ -23,7 +25,7 @@ from pyspark.sql import DataFrame, functions as F
 from slotscope.llm import textblocks as tb
 
 LENGTH = 50
-_SEED = 8
+_SEED = 16
 # Text whose pieces make up one bucket, and the parts in which a task sorts it.
 BUCKET_BYTES = 16 << 20
 _PARTS = 16
@@ -96,7 +98,8 @@ def cut_pieces(offsets: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.nd
     if n <= 0:
         return (np.zeros(0, np.int64),) * 2 + (np.zeros(0, np.uint64),)
     span = LENGTH - _SEED + 1
-    least = tb.mix(_words(data)[:len(data)])
+    words = _words(data)
+    least = tb.mix(tb.mix(words[:len(data)]) + words[8:len(data) + 8])
     width = 1
     while width < span:
         step = min(width, span - width)
@@ -153,12 +156,58 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_buckets = -(-total // BUCKET_BYTES) or 1
 
-    def cut(batches):
-        for batch in tb.blocks(batches, size=8 << 20):
+    def pieces_of(texts: pa.Table):
+        for batch in tb.blocks(texts.select(["doc_id", "text"]).combine_chunks().to_batches(), size=8 << 20):
             offsets, data = tb.utf8(batch.column("text"))
             start, end, key = cut_pieces(offsets, data)
             row = np.searchsorted(offsets, start, "right") - 1
-            doc, length = batch.column("doc_id").to_numpy(zero_copy_only=False)[row], end - start
+            yield offsets, data, start, end, key, row, batch.column("doc_id").to_numpy(zero_copy_only=False)[row]
+
+    def short(key: np.ndarray) -> np.ndarray:
+        """What tells the keys of one bucket apart; a rare mix-up only sends a piece too many."""
+        return (key // np.uint64(n_buckets)).astype(np.uint32)
+
+    def list_keys(texts: pa.Table) -> pa.Table:
+        found = [(key, doc) for *_, key, _, doc in pieces_of(texts)]
+        key, doc = (np.concatenate(x) for x in zip(*found))
+        by = np.lexsort((doc, key))
+        key, doc = key[by], doc[by]
+        first = np.flatnonzero(np.append(True, key[1:] != key[:-1])[:len(key)])
+        last = np.append(first[1:], len(key)) - 1
+        key, several = key[first], doc[first] != doc[last[:len(first)]]
+        bucket = (key % np.uint64(n_buckets)).astype(np.int64)
+        rows = []
+        for b in np.unique(bucket):
+            own = bucket == b
+            rows.append((int(b), texts.column("block")[0].as_py(), short(key[own]).tobytes(), np.packbits(several[own]).tobytes()))
+        return pa.Table.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * 4, key_types)], names=key_names)
+
+    key_names, key_types = ["bucket", "block", "keys", "several"], [pa.int64(), pa.int64(), pa.binary(), pa.binary()]
+
+    def shared_keys(table: pa.Table) -> pa.Table:
+        keys = [np.frombuffer(k.as_py(), np.uint32) for k in table.column("keys")]
+        several = [np.unpackbits(np.frombuffer(m.as_py(), np.uint8), count=len(k)).astype(bool)
+                   for m, k in zip(table.column("several"), keys)]
+        value, n = np.unique(np.concatenate([*keys, *(k[m] for k, m in zip(keys, several))]), return_counts=True)
+        value = value[n > 1]
+        kept = [k[np.isin(k, value)].tobytes() for k in keys]
+        return pa.table({"block": table.column("block"), "bucket": table.column("bucket"), "keys": pa.array(kept, pa.binary())})
+
+    def cut(texts: pa.Table, shared: pa.Table) -> pa.Table:
+        known = {b.as_py(): np.frombuffer(k.as_py(), np.uint32) for b, k in zip(shared.column("bucket"), shared.column("keys"))}
+        batches = [pa.RecordBatch.from_pylist([], piece_schema)]
+        if len(known):
+            wanted = np.unique(np.concatenate([k.astype(np.uint64) * np.uint64(n_buckets) + np.uint64(b) for b, k in known.items()]))
+            batches += cut_shared(texts, wanted)
+        return pa.Table.from_batches(batches)
+
+    piece_schema = pa.schema([("bucket", pa.int64()), ("size", pa.int64()), ("pieces", pa.binary())])
+
+    def cut_shared(texts: pa.Table, wanted: np.ndarray):
+        for offsets, data, start, end, key, row, doc in pieces_of(texts):
+            keep = np.isin(short(key).astype(np.uint64) * np.uint64(n_buckets) + key % np.uint64(n_buckets), wanted)
+            start, end, key, row, doc = (x[keep] for x in (start, end, key, row, doc))
+            length = end - start
             same = tb.segment_hashes(tb.prefix_hash(data), start, end) + length.astype(np.uint64)
             by = np.lexsort((doc, same))
             fresh = np.append(True, same[by][1:] != same[by][:-1])[:len(by)]
@@ -197,8 +246,13 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
                 out.append(ranges(*repeated_ranges(doc, start, length.astype(np.int64), text)))
         return pa.concat_tables(out)
 
-    return (docs.where("doc_id is not null and text is not null").select("doc_id", "text")
-            .mapInArrow(cut, "bucket long, size long, pieces binary")
+    # Both uses of the grouped texts read one and the same shuffle.
+    texts = (docs.where(F.col("doc_id").isNotNull() & (F.octet_length("text") >= LENGTH))
+             .select("doc_id", "text", F.pmod(F.xxhash64("doc_id"), F.lit(n_buckets)).alias("block")))
+    shared = (texts.groupBy("block").applyInArrow(list_keys, "bucket long, block long, keys binary, several binary")
+              .groupBy("bucket").applyInArrow(shared_keys, "block long, bucket long, keys binary"))
+    return (texts.groupBy("block").cogroup(shared.groupBy("block"))
+            .applyInArrow(cut, "bucket long, size long, pieces binary")
             .groupBy("bucket").applyInArrow(compare, "doc_id long, start long, end long"))
 
 
