@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from slotscope.functions.columns import OPS_DATASET, TARGET_KEY, ts_lit
@@ -17,12 +17,11 @@ def _null_safe_target(left: str, right: str) -> F.Column:
     return cond
 
 
-def dedupe_against_open(findings: DataFrame, open_sets: DataFrame, ops_dataset: str = OPS_DATASET) -> DataFrame:
+def uncovered(findings: DataFrame, open_sets: DataFrame, ops_dataset: str = OPS_DATASET) -> DataFrame:
     """Drop findings an open change set already covers (same rule among its
     rule_ids and same target, NULL parts equal), class 1/2 findings on a target
     with an open class-3 set, and findings on the engine's own dataset."""
-    f = (findings.where(F.coalesce(F.col("target_dataset") != ops_dataset, F.lit(True)))
-         .select("rule_id", "apply_class", *TARGET_KEY).dropDuplicates(["rule_id", *TARGET_KEY]))
+    f = findings.where(F.coalesce(F.col("target_dataset") != ops_dataset, F.lit(True)))
     same_rule = open_sets.select(F.explode("rule_ids").alias("o_rule"),
                                  *[F.col(c).alias("o_" + c) for c in TARGET_KEY]).distinct()
     structural = (open_sets.where(F.col("apply_class") == 3)
@@ -32,6 +31,32 @@ def dedupe_against_open(findings: DataFrame, open_sets: DataFrame, ops_dataset:
     return kept
 
 
+def dedupe_against_open(findings: DataFrame, open_sets: DataFrame) -> DataFrame:
+    """One (rule, class, target) row per uncovered finding."""
+    return uncovered(findings.select("rule_id", "apply_class", *TARGET_KEY)
+                     .dropDuplicates(["rule_id", *TARGET_KEY]), open_sets)
+
+
+def fold_clustering(findings: DataFrame) -> DataFrame:
+    """Fold the clustering finding of a table into its partitioning finding.
+
+    The card left carries both rules. Clustering saves its share of what
+    partitioning leaves of the pool's spend; without a spend, savings add up."""
+    target = Window.partitionBy(*TARGET_KEY)
+    gross, spend = F.coalesce("gross_monthly_savings_usd", F.lit(0.0)), F.col("pool_spend_usd")
+    is_part, is_cluster = F.col("rule_id") == "C3-01", F.col("rule_id") == "C1-01"
+    other = F.max(F.when(is_cluster, gross)).over(target)
+    left = F.when(spend > 0, F.greatest(F.lit(0.0), 1 - gross / spend)).otherwise(F.lit(1.0))
+    added = F.when(is_part & F.col("_clustering").isNotNull(), F.col("_clustering") * left).otherwise(F.lit(0.0))
+    return (findings.withColumns({"_clustering": other, "_folds": F.max(is_part).over(target)})
+            .where(~(is_cluster & F.col("_folds"))).withColumn("_added", added)
+            .withColumns({"rule_ids": F.when(is_part & F.col("_clustering").isNotNull(), F.array("rule_id", F.lit("C1-01")))
+                          .otherwise(F.array("rule_id")),
+                          "gross_monthly_savings_usd": F.col("gross_monthly_savings_usd") + F.col("_added"),
+                          "net": F.col("net") + F.col("_added")})
+            .drop("_clustering", "_folds", "_added"))
+
+
 def corroborate(cs: DataFrame, second_source: str = "ANTIPATTERN_AST", floor: float = 0.85) -> DataFrame:
     """Merge a second-engine feed into the primary findings on (first rule,
     target table): agreeing keys become DUAL_ENGINE with confidence raised to
@@ -81,7 +106,7 @@ def insert_change_sets(scored: DataFrame, as_of, actor: str = "rules-engine") ->
     entry = F.struct(F.lit("PENDING_REVIEW").alias("state"), now.alias("at"), F.lit(actor).alias("actor"),
                      F.lit("created").alias("note"))
     return scored.select(
-        cs_id.alias("change_set_id"), now.alias("created_at"), F.array("rule_id").alias("rule_ids"),
+        cs_id.alias("change_set_id"), now.alias("created_at"), "rule_ids",
         F.col("apply_class").cast("bigint").alias("apply_class"), "source", *TARGET_KEY,
         F.col("gross_monthly_savings_usd").cast("decimal(38,9)").alias("gross_monthly_savings_usd"),
         F.col("recurring_monthly_cost_usd").cast("decimal(38,9)").alias("recurring_monthly_cost_usd"),
@@ -95,20 +120,16 @@ def insert_change_sets(scored: DataFrame, as_of, actor: str = "rules-engine") ->
         F.timestamp_add("DAY", F.lit(EXPIRY_DAYS), now).alias("expires_at"))
 
 
-def compile_change_sets(findings: DataFrame, scored: DataFrame, open_sets: DataFrame, as_of,
+def compile_change_sets(scored: DataFrame, open_sets: DataFrame, as_of,
                         min_net: float = 0.0) -> DataFrame:
     """End-to-end compile: keep findings worth proposing, drop internal ones,
     dedupe against open sets, fold clustering into partitioning cards of the
     same table, and emit new pending change sets."""
-    worth = split_money_losing(scored, min_net)
-    kept = dedupe_against_open(worth, open_sets)
-    cand = worth.join(kept.select("rule_id", *TARGET_KEY), ["rule_id", *TARGET_KEY], "left_semi") \
-        .dropDuplicates(["rule_id", *TARGET_KEY])
-    # A clustering card is folded into the partitioning card of the same table.
-    part_targets = cand.where(F.col("rule_id") == "C3-01").select(*TARGET_KEY).distinct()
-    folded = cand.where(F.col("rule_id") == "C1-01").join(part_targets, TARGET_KEY, "left_semi")
-    cand = cand.join(folded.select("rule_id", *TARGET_KEY), ["rule_id", *TARGET_KEY], "left_anti")
-    return insert_change_sets(cand, as_of)
+    new = uncovered(split_money_losing(scored, min_net), open_sets)
+    # Several sources may find the same: the greatest saving stays, ties by source.
+    best = F.max_by(F.struct("*"), F.struct("gross_monthly_savings_usd", "net", "source"))
+    one = new.groupBy("rule_id", *TARGET_KEY).agg(best.alias("best")).select("best.*")
+    return insert_change_sets(fold_clustering(one), as_of)
 
 
 # Sources whose findings are not reproducible run to run (external engines).

@@ -55,3 +55,13 @@ def prices_dict(spark: SparkSession, config: DataFrame) -> dict:
     """The one config row as a Python dict (a single-row action)."""
     row = config_row(config).first()
     return row.asDict()
+
+
+def settings_in_force(changes: DataFrame) -> DataFrame:
+    """The latest saved value of each key of an append-only settings log.
+
+    Changes of one instant are ordered by id. Keys whose last change withdrew
+    the value, or saved none, are absent."""
+    last = F.max_by(F.struct("action", "value_json", "changed_at", "changed_by", "note"), F.struct("changed_at", "change_id"))
+    return (changes.groupBy("key").agg(last.alias("last")).select("key", "last.*")
+            .where((F.col("action") == "SET") & F.col("value_json").isNotNull()).drop("action"))

@@ -19,7 +19,7 @@ AUTOMATION_TOKENS = ["airflow", "dbt", "dataform", "composer", "etl", "svc", "lo
 # Dataset name tokens that mark staging-like datasets.
 STAGING_TOKENS = ["staging", "scratch", "tmp", "temp", "sandbox"]
 HUMAN_BYTE_CAP = 53687091200  # 50 GiB per query
-SHARD_PATTERN = r"^(.*)_([0-9]{8})$"
+SHARD_PATTERN = r"^(.*_)([0-9]{8})$"
 RESOURCE_PATTERN = r"projects/([^/\"]+)/datasets/([^/\"]+)/tables/([^/\"\]]+)"
 
 

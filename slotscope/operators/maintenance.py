@@ -13,7 +13,7 @@ TWO_POW_64 = 2 ** 64
 TWO_POW_63 = 2 ** 63
 MAX_CLUSTER_COLUMNS = 4
 GRANULARITIES = {"HOUR": "hour", "DAY": "day", "MONTH": "month", "YEAR": "year"}
-SHARD_SUFFIX = r"^(.*)_([0-9]{8})$"
+SHARD_SUFFIX = r"^(.*_)([0-9]{8})$"
 
 
 def row_hash(df: DataFrame) -> F.Column:

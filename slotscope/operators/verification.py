@@ -155,16 +155,17 @@ def cost_watchdogs(cs: DataFrame, costed_win: DataFrame, win_days: int = 7) -> D
     """One watchdog per verified set on 'dataset.table': alert when the
     monthly spend of jobs whose preview mentions it exceeds the limit.
 
-    The watchdog list is bounded by verified change sets and is joined with a
-    broadcast substring condition (no equi key exists)."""
+    Jobs are summed per distinct text first. Sets without a dataset or table
+    watch nothing."""
     w = (cs.where(F.col("state") == "VERIFIED")
-         .select("change_set_id", F.concat_ws(".", "target_dataset", "target_table").alias("target"),
+         .select("change_set_id", F.concat("target_dataset", F.lit("."), "target_table").alias("target"),
                  F.col("gross_monthly_savings_usd").cast("double").alias("monthly_limit_usd")))
-    jobs = costed_win.where(F.col("query_preview").isNotNull()).select("query_preview", "est_cost_usd")
-    j = jobs.join(F.broadcast(w), F.instr(F.col("query_preview"), F.col("target")) > 0)
+    texts = (costed_win.where(F.col("query_preview").isNotNull()).groupBy("query_preview")
+             .agg(F.count(F.lit(1)).alias("jobs"), F.sum("est_cost_usd").alias("cost")))
+    j = texts.join(w.where(F.col("target").isNotNull()), F.instr(F.col("query_preview"), F.col("target")) > 0)
     per = j.groupBy("change_set_id", "target", "monthly_limit_usd").agg(
-        F.count(F.lit(1)).alias("matches"),
-        (F.coalesce(F.sum("est_cost_usd"), F.lit(0.0)) * 30.0 / win_days).alias("monthly_usd"))
+        F.sum("jobs").alias("matches"),
+        (F.coalesce(F.sum("cost"), F.lit(0.0)) * 30.0 / win_days).alias("monthly_usd"))
     return per.where(F.col("monthly_usd") > F.col("monthly_limit_usd")).select(
         "change_set_id", "target", "matches", "monthly_usd", "monthly_limit_usd")
 

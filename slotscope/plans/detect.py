@@ -148,6 +148,7 @@ def antipattern_savings(spark: SparkSession, folder: str) -> DataFrame:
 def all_findings(run: Run) -> DataFrame:
     """Every detector's output on the common finding schema."""
     f = det.as_findings
+    storage_pool = F.concat(F.lit("storage:"), F.col("target_project"), F.lit("."), F.col("target_dataset"))
     native = det.detect_native_partition_cluster(_recs(run), run.table_costs, run.cfg)
     usage = run.minute_usage(30)
     profile = run.slot_profile(30)
@@ -163,16 +164,16 @@ def all_findings(run: Run) -> DataFrame:
           "C1-02", 1, observation_days=90),
         f(det.detect_staging_expiry(run.t.table_state_daily, run.rw, run.cfg, run.as_of), "C1-03", 1,
           spend_kind="storage", savings_basis="STORAGE",
-          pool_key=F.concat(F.lit("storage:"), F.col("target_project"), F.lit("."), F.col("target_dataset"))),
+          pool_key=storage_pool),
         f(det.detect_storage_billing_flip(_gap(run), run.t.dataset_state_daily), "C1-05", 1, spend_kind="storage",
           savings_basis="STORAGE",
-          pool_key=F.concat(F.lit("storage:"), F.col("target_project"), F.lit("."), F.col("target_dataset"))),
+          pool_key=storage_pool),
         f(det.detect_date_shards(run.t.table_state_daily).withColumn("target_table", F.col("family_prefix")),
           "C3-02", 3),
         f(det.detect_unused_tables(run.t.table_state_daily, run.rw, run.cfg, run.as_of), "C3-05", 3,
-          spend_kind="storage", savings_basis="STORAGE"),
+          spend_kind="storage", savings_basis="STORAGE", pool_key=storage_pool),
         f(det.detect_time_travel_waste(run.t.table_state_daily, run.t.dataset_state_daily, run.cfg), "C1-04", 1,
-          spend_kind="storage", savings_basis="STORAGE"),
+          spend_kind="storage", savings_basis="STORAGE", pool_key=storage_pool),
         f(det.detect_adaptive_options(run.costed(30)), "C1-06", 1,
           pool_key=F.concat(F.lit("billing:"), F.col("target_project"))),
         f(det.detect_human_byte_cap(run.costed(30), run.cfg), "W-02", 1, savings_basis="BYTES_ON_DEMAND",
@@ -215,8 +216,7 @@ def compile_change_sets(spark: SparkSession, folder: str) -> DataFrame:
     """New pending change sets compiled from today's findings."""
     run = Run(spark, folder, shared=True)
     open_sets = lifecycle.open_change_sets(run.t.change_sets, run.as_of)
-    findings = all_findings(run)
-    return comp.compile_change_sets(findings, scored_findings(run), open_sets, run.as_of)
+    return comp.compile_change_sets(scored_findings(run), open_sets, run.as_of)
 
 
 def corroborate_findings(spark: SparkSession, folder: str) -> DataFrame:

@@ -26,6 +26,11 @@ def seed_config_defaults(spark: SparkSession, folder: str) -> DataFrame:
     return config_ops.seed_config_defaults(Run(spark, folder).t.collector_config)
 
 
+def settings_latest(spark: SparkSession, folder: str) -> DataFrame:
+    """The latest saved value of every setting that is in force."""
+    return config_ops.settings_in_force(Run(spark, folder).t.settings_changes)
+
+
 def reservation_rates(spark: SparkSession, folder: str) -> DataFrame:
     """Priced reservations of the latest snapshot."""
     return Run(spark, folder).rates

@@ -12,6 +12,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 
 TELEMETRY_TABLES = (
+    "settings_changes",
     "jobs_events", "jobs_timeline", "table_state_daily", "columns_daily",
     "table_partitions_daily", "dataset_state_daily", "object_state_raw_daily",
     "recommender_recommendations", "employee_hierarchy", "service_account_owners",
