@@ -98,29 +98,21 @@ def test_table_refs_and_qualification(spark):
     assert "FROM p2.d2.t2" in q["j1"] and "JOIN dp.d3.t3" in q["j1"] and "FROM base" in q["j1"]
 
 
-def test_antipattern_rules_against_python_regexes(spark):
-    samples = [
-        "select * from t", "SELECT a FROM t WHERE DATE(ts) = '2024-01-01'",
-        "SELECT a.x FROM p.d.t a JOIN p.d.t b ON a.k = b.k", "SELECT 1 FROM a, b WHERE a.k = b.k",
-        "SELECT 1 FROM t WHERE k NOT IN (SELECT k FROM u)", "SELECT COUNT( DISTINCT u) FROM t",
-        "SELECT CURRENT_DATE() FROM t", "SELECT a FROM t ORDER BY a", "SELECT a FROM t ORDER BY a LIMIT 5",
-        "SELECT a FROM t CROSS JOIN u", None,
-    ]
-    df = spark.createDataFrame([(f"h{i}", s) for i, s in enumerate(samples)], "query_hash string, sample_preview string")
+def test_antipattern_rules(spark):
+    expected = {
+        "select\n * from t": {"C4-01"}, "SELECT a FROM t WHERE DATE(ts) = '2024-01-01'": {"C4-03"},
+        "SELECT a.x FROM p.d.t a JOIN p.d.t AS b ON a.k = b.k": {"C4-04"},
+        "SELECT a.x FROM p.d.t a JOIN p.d.u b ON a.k = b.k": set(),
+        "SELECT 1 FROM a, b WHERE a.k = b.k": {"C4-05"}, "SELECT 1 FROM a, b, c": set(),
+        "SELECT a FROM t CROSS JOIN u": {"C4-05"}, "SELECT 1 FROM t WHERE k not in ( SELECT k FROM u)": {"C4-06"},
+        "SELECT COUNT( DISTINCT u) FROM t": {"C4-07"}, "SELECT current_date() FROM t": {"C4-08"},
+        "SELECT a FROM t ORDER BY a": {"C4-09"}, "SELECT a FROM t ORDER BY a LIMIT 5": set(), None: set(),
+    }
+    df = spark.createDataFrame([(str(i), s) for i, s in enumerate(expected)], "query_hash string, sample_preview string")
     got = {}
     for r in textmining.detect_sql_antipatterns(df).collect():
-        got.setdefault(r.query_hash, set()).add(r.rule_id)
-    for i, s in enumerate(samples):
-        expected = set()
-        if s is not None:
-            for rule, pattern, _ in textmining.ANTIPATTERNS:
-                flags = re.S if "(?is)" in pattern else 0
-                if re.search(pattern.replace("(?is)", "(?i)"), s, flags):
-                    expected.add(rule)
-            u = s.upper()
-            if "ORDER BY" in u and "LIMIT" not in u and "OVER" not in u:
-                expected.add("C4-09")
-        assert got.get(f"h{i}", set()) == expected, s
+        got.setdefault(int(r.query_hash), set()).add(r.rule_id)
+    assert [got.get(i, set()) for i in range(len(expected))] == list(expected.values())
 
 
 def test_readonly_audit(spark):
