@@ -39,14 +39,21 @@ def _words(data: np.ndarray) -> np.ndarray:
     return w
 
 
-def suffix_order(text: np.ndarray, words: np.ndarray, depth: int = LENGTH) -> np.ndarray:
-    """All places of ``text``, sorted by at least the first ``depth`` bytes from there on."""
+def suffix_order(text: np.ndarray, words: np.ndarray, wanted: np.ndarray | None = None, depth: int = LENGTH) -> np.ndarray:
+    """The ``wanted`` places of ``text`` (or all), sorted by at least the first ``depth`` bytes from there on."""
     n = len(text)
     if not n:
         return np.zeros(0, np.int64)
     turns = np.append(np.flatnonzero(text[1:] != text[:-1]), n - 1)
     rising = np.append(text[turns[:-1]] < text[turns[:-1] + 1], False)
     direct = np.repeat(rising, np.diff(turns, prepend=-1))
+    induced = ~direct
+    if wanted is not None:
+        # A wanted place whose order is induced needs its successors, up to the first that is sorted directly.
+        before = np.concatenate(([0], np.cumsum(direct)[:-1]))
+        latest = np.maximum.accumulate(np.where(wanted, np.arange(n), -1))
+        needed = (latest >= 0) & (before[latest] == before)
+        direct, induced = direct & needed, induced & needed
 
     # First stage: suffixes smaller than their successor, eight bytes at a time where still equal.
     order = np.flatnonzero(direct)
@@ -66,7 +73,8 @@ def suffix_order(text: np.ndarray, words: np.ndarray, depth: int = LENGTH) -> np
     # Second stage: a suffix greater than its successor follows in the successor's order.
     starts = np.searchsorted(text[order], np.arange(257))
     waiting: list[list[np.ndarray]] = [[] for _ in range(256)]
-    waiting[text[-1]].append(np.array([n - 1]))
+    if induced[-1]:
+        waiting[text[-1]].append(np.array([n - 1]))
     out = []
     for c in range(256):
         new = np.concatenate(waiting[c]) if waiting[c] else np.zeros(0, np.int64)
@@ -74,17 +82,18 @@ def suffix_order(text: np.ndarray, words: np.ndarray, depth: int = LENGTH) -> np
         while len(new):
             done.append(new)
             new = new[new > 0] - 1
-            new = new[(text[new] == c) & ~direct[new]]
+            new = new[(text[new] == c) & induced[new]]
         done = np.concatenate((*done, order[starts[c]:starts[c + 1]]))
         out.append(done)
         before = done[done > 0] - 1
-        before = before[(text[before] > c) & ~direct[before]]
+        before = before[(text[before] > c) & induced[before]]
         first = text[before]
         before = before[np.argsort(first, kind="stable")]
         ends = np.cumsum(np.bincount(first, minlength=256))
         for k in np.unique(first):
             waiting[k].append(before[ends[k - 1]:ends[k]])
-    return np.concatenate(out)
+    out = np.concatenate(out)
+    return out if wanted is None else out[wanted[out]]
 
 
 def _runs(marks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -134,8 +143,7 @@ def repeated_ranges(doc: np.ndarray, start: np.ndarray, length: np.ndarray, text
     whole = np.zeros(len(text) + 1, np.int64)
     np.add.at(whole, begin, 1)
     np.add.at(whole, begin + length - LENGTH + 1, -1)
-    order = suffix_order(text, words)
-    order = order[np.cumsum(whole)[order] > 0]
+    order = suffix_order(text, words, np.cumsum(whole[:-1]) > 0)
     equal = np.ones(max(0, len(order) - 1), bool)
     for at in (0, 8, 16, 24, 32, 40, LENGTH - 8):
         where = np.flatnonzero(equal)

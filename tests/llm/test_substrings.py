@@ -19,6 +19,9 @@ def test_suffix_order_equals_plain_sort():
         got = substrings.suffix_order(data, substrings._words(data)).tolist()
         key = lambda i: text[i:i + 50].ljust(50, b"\0")
         assert sorted(got) == list(range(len(text))) and [key(i) for i in got] == sorted(map(key, got))
+        wanted = np.array([rng.random() < 0.3 for _ in text])
+        some = substrings.suffix_order(data, substrings._words(data), wanted).tolist()
+        assert sorted(some) == np.flatnonzero(wanted).tolist() and [key(i) for i in some] == sorted(map(key, some))
 
 
 def expected(docs):
