@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from slotscope.functions.columns import TABLE_KEY, week_start_sunday
+from slotscope.functions.columns import TABLE_KEY, days_before, week_start_sunday
 from slotscope.operators.costing import latest_snapshot
 
+ANOMALY_DAYS = 62
+USUAL_DAYS = 28
+
 
 def latest_table_sizes(state: DataFrame) -> DataFrame:
     """max(total_logical_bytes) per table on the latest table snapshot."""
@@ -171,3 +174,23 @@ def expensive_query_families(families: DataFrame, jobs_28d_raw: DataFrame, min_c
             .select("query_hash", "est_cost_usd", "executions", "sample_preview", "billing_project",
                     "sample_region"))
 
+
+def spend_anomalies(costed: DataFrame, as_of, factor: float = 3.0, min_usd: float = 50.0) -> DataFrame:
+    """Days of the last ``ANOMALY_DAYS`` on which a project spent over ``factor`` times its usual level.
+
+    ``costed`` holds jobs of the judged days and the ``USUAL_DAYS`` before them. The usual level is the median of
+    the days before, idle days included. The family that cost most on the day is named with it.
+    """
+    families = (costed.groupBy("project_id", F.to_date("creation_time").alias("day"), "query_hash")
+                .agg(F.sum(F.coalesce("est_cost_usd", F.lit(0.0))).alias("usd")))
+    top = F.min(F.when(F.col("query_hash").isNotNull(), F.struct(-F.col("usd"), F.col("query_hash").alias("hash"))))
+    days = families.groupBy("project_id", "day").agg(F.sum("usd").alias("spend_usd"), top["hash"].alias("top_query_hash"))
+    before = Window.partitionBy("project_id").orderBy(F.unix_date("day")).rangeBetween(-USUAL_DAYS, -1)
+    spent = F.collect_list("spend_usd").over(before)
+    level = F.array_sort(F.concat("spent", F.array_repeat(F.lit(0.0), USUAL_DAYS - F.size("spent"))))
+    middle = USUAL_DAYS // 2
+    return (days.withColumn("spent", spent).withColumn("level", level)
+            .withColumn("usual_usd", (F.get("level", F.lit(middle - 1)) + F.get("level", F.lit(middle))) / 2)
+            .where((F.col("day") >= F.to_date(days_before(as_of, ANOMALY_DAYS))) & (F.col("spend_usd") >= min_usd)
+                   & (F.col("spend_usd") > factor * F.col("usual_usd")))
+            .select("project_id", "day", "spend_usd", "usual_usd", "top_query_hash"))

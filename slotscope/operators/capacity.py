@@ -212,10 +212,11 @@ def step_burst_hours(usage: DataFrame, sizing: DataFrame, profile: DataFrame) ->
 
 def price_options(df: DataFrame, cfg: DataFrame) -> DataFrame:
     """Commit-plus-autoscale vs pure-autoscale monthly cost against on-demand
-    cost. Needs columns baseline, slot_hours (measured monthly slot-hours),
-    autoscale_slot_hours, step_burst_hours, on_demand_cost."""
-    j = df.crossJoin(F.broadcast(cfg.select("slot_hour_usd_enterprise_1yr", "slot_hour_usd_enterprise")))
-    commit, payg = F.col("slot_hour_usd_enterprise_1yr"), F.col("slot_hour_usd_enterprise")
+    cost. Needs columns edition (NULL: ENTERPRISE), baseline, slot_hours (measured
+    monthly slot-hours), autoscale_slot_hours, step_burst_hours, on_demand_cost.
+    Adds the edition's payg_rate and commit_rate."""
+    j = edition_rates(df, cfg)
+    commit, payg = F.col("commit_rate"), F.col("payg_rate")
     base_h = F.col("baseline") * HOURS_PER_MONTH
     measured_burst = F.greatest(F.coalesce("slot_hours", F.lit(0.0)) - base_h, F.lit(0.0))
     burst = F.greatest(measured_burst * AUTOSCALE_OVERHEAD, F.coalesce("step_burst_hours", F.lit(0.0)))
@@ -230,8 +231,7 @@ def price_options(df: DataFrame, cfg: DataFrame) -> DataFrame:
                          "option2_savings_usd": s2})
     rec = F.when(F.col("option1_savings_usd") >= F.col("option2_savings_usd"), 1).otherwise(2)
     return out.withColumns({"recommended_option": rec,
-                            "gross_monthly_savings_usd": F.greatest("option1_savings_usd", "option2_savings_usd")}) \
-        .drop("slot_hour_usd_enterprise_1yr", "slot_hour_usd_enterprise")
+                            "gross_monthly_savings_usd": F.greatest("option1_savings_usd", "option2_savings_usd")})
 
 
 def commitment_coverage(objects: DataFrame, rates: DataFrame) -> DataFrame:
@@ -272,11 +272,12 @@ def pool_spend_30d(costed_30d: DataFrame) -> DataFrame:
 
 
 def capacity_price_options(profile: DataFrame, sizing: DataFrame, usage: DataFrame, spend: DataFrame,
-                           cfg: DataFrame) -> DataFrame:
-    """Both capacity options priced per pool against its on-demand(-equivalent)
-    monthly spend, with the better option picked."""
+                           rates: DataFrame, cfg: DataFrame) -> DataFrame:
+    """Both capacity options priced per pool, at the rates of its reservation's
+    edition, against its on-demand(-equivalent) monthly spend, with the better option picked."""
     burst = step_burst_hours(usage, sizing, profile)
-    j = (profile.join(sizing, "pool").join(burst, "pool", "left").join(spend, "pool", "left")
+    editions = reservation_pools(rates).groupBy("pool").agg(F.max("edition").alias("edition"))
+    j = (profile.join(sizing, "pool").join(burst, "pool", "left").join(spend, "pool", "left").join(editions, "pool", "left")
          .withColumn("on_demand_cost", F.coalesce("od_cost", "od_equivalent_cost", F.lit(0.0))))
     return price_options(j, cfg).select("pool", "baseline", "max_slots", "slot_hours", "autoscale_slot_hours",
                                         "step_burst_hours", "on_demand_cost", "option1_cost_usd", "option2_cost_usd",
@@ -310,7 +311,8 @@ def detect_capacity_fit(costed_180d: DataFrame, usage: DataFrame, profile: DataF
     j = (heavy.join(sizing, "pool", "left").join(profile.select("pool", "autoscale_slot_hours"), "pool", "left")
          .join(burst, "pool", "left")
          .withColumns({"baseline": F.coalesce("baseline", F.lit(DEFAULT_BASELINE)),
-                       "max_slots": F.coalesce("max_slots", F.lit(DEFAULT_MAX)), "slot_hours": F.col("slot_h_30d")}))
+                       "max_slots": F.coalesce("max_slots", F.lit(DEFAULT_MAX)), "slot_hours": F.col("slot_h_30d"),
+                       "edition": F.lit("ENTERPRISE")}))
     priced = price_options(j, cfg).where(F.col("gross_monthly_savings_usd") > 0)
     plausible = (F.col("slot_h_30d") / F.col("tib_30d")) >= MIN_PLAUSIBLE_SLOT_H_PER_TIB
     return priced.select(F.lit("W-01").alias("rule_id"), F.lit(3).alias("apply_class"),
@@ -330,7 +332,8 @@ def detect_reservation_rightsizing(rates: DataFrame, coverage: DataFrame, profil
     (recommended baseline below current by a gain >= min_gain), UNDER_PROVISIONED
     (p99 busy above the autoscale max), UNCOVERED_PAYG (baseline not covered by
     commitments), AUTOSCALE_CAP (peak at the autoscale max), else PROPERLY_SIZED.
-    STANDARD edition is capped at 1600 slots.
+    STANDARD edition is capped at 1600 slots. Slots that a commitment covers cost its
+    rate, all others the edition's pay-as-you-go rate.
     """
     pools = reservation_pools(rates)
     sizing = capacity_sizing(profile, extra_pools=pools)
@@ -346,8 +349,10 @@ def detect_reservation_rightsizing(rates: DataFrame, coverage: DataFrame, profil
         "current_max": F.coalesce("autoscale_max_slots", "baseline_slots", F.lit(0)),
     })
     priced = price_options(j, cfg)
-    payg = F.col("slot_hour_usd")
-    current_cost = F.round(F.col("current_baseline") * HOURS_PER_MONTH * payg
+    payg = F.col("payg_rate")
+    covered = F.least(F.coalesce("covered_slots", F.lit(0)), F.col("current_baseline"))
+    current_cost = F.round(covered * HOURS_PER_MONTH * F.col("commit_rate")
+                           + (F.col("current_baseline") - covered) * HOURS_PER_MONTH * payg
                            + F.greatest(F.coalesce("slot_hours", F.lit(0.0))
                                         - F.col("current_baseline") * HOURS_PER_MONTH, F.lit(0.0)) * payg, 2)
     recommended_cost = F.least("option1_cost_usd", "option2_cost_usd")

@@ -90,6 +90,13 @@ def compare_families(cs: DataFrame, costed: DataFrame, win_days: int = VERIFY_WI
                      min_execs: int = MIN_EXECS, thresh: float = REGRESSION_THRESHOLD) -> DataFrame:
     """Per applied set: families compared, monthly bytes and slot-ms saved,
     and families regressed (cost or p95 worse than ``thresh`` x baseline)."""
+    return _compared(cs, costed, win_days, min_execs, thresh).drop("od_bytes_delta", "resv_slot_usd_delta")
+
+
+def _compared(cs: DataFrame, costed: DataFrame, win_days: int, min_execs: int = MIN_EXECS,
+              thresh: float = REGRESSION_THRESHOLD) -> DataFrame:
+    """The comparison, and what was saved where it is billed: bytes of on-demand runs and
+    the price of slot time of reservation runs."""
     base = baseline_families(cs)
     sets = (cs.where(F.col("applied_at").isNotNull() & F.col("verification_plan_json").isNotNull())
             .select("change_set_id", "target_project", "target_dataset", "target_table",
@@ -105,24 +112,31 @@ def compare_families(cs: DataFrame, costed: DataFrame, win_days: int = VERIFY_WI
                    F.lit(0.0)).alias("bytes_delta"),
         F.coalesce(F.sum(F.when(comparable, (F.col("b_slot") - F.col("slot_ms_per_exec")) * F.col("execs") * scale)),
                    F.lit(0.0)).alias("slot_delta"),
+        F.sum(F.when(comparable & (F.col("od_execs") > 0), (F.col("b_bytes") - F.col("od_bytes_per_exec"))
+                     * F.col("od_execs") * scale)).alias("od_bytes_delta"),
+        F.sum(F.when(comparable & (F.col("resv_execs") > 0), (F.col("b_slot") - F.col("resv_slot_ms_per_exec"))
+                     * F.col("resv_execs") * scale / MS_PER_HOUR * F.col("resv_slot_rate_usd"))).alias("resv_slot_usd_delta"),
         F.count(F.when(comparable & ((F.col("bytes_per_exec") > F.col("b_bytes") * thresh)
                                      | (F.col("p95_ms") > F.col("b_p95") * thresh)), 1)).alias("regressed"))
     return sets.select("change_set_id").join(per, "change_set_id", "left").select(
         "change_set_id", F.coalesce("compared", F.lit(0)).cast("bigint").alias("compared"),
         F.coalesce("bytes_delta", F.lit(0.0)).alias("bytes_delta"),
         F.coalesce("slot_delta", F.lit(0.0)).alias("slot_delta"),
-        F.coalesce("regressed", F.lit(0)).cast("bigint").alias("regressed"))
+        F.coalesce("regressed", F.lit(0)).cast("bigint").alias("regressed"),
+        F.coalesce("od_bytes_delta", F.lit(0.0)).alias("od_bytes_delta"),
+        F.coalesce("resv_slot_usd_delta", F.lit(0.0)).alias("resv_slot_usd_delta"))
 
 
 def verify_change_sets(cs: DataFrame, costed: DataFrame, state: DataFrame, cfg: DataFrame, as_of,
                        win_days: int = VERIFY_WINDOW_DAYS, min_regressed: int = MIN_REGRESSED_FAMILIES) -> DataFrame:
     """Decide VERIFIED or REGRESSED for applied sets whose post window has
-    elapsed, with the realized monthly saving priced by the card's basis.
+    elapsed, with the realized monthly saving priced by the card's basis. On a mixed basis
+    each run counts once: by bytes if it ran on demand, by slot time if on a reservation.
     Realized stays NULL when nothing is comparable (never fabricated)."""
     from slotscope.operators.costing import latest_snapshot
     due = cs.where(F.col("state").isin("APPLIED", "VERIFYING") & F.col("applied_at").isNotNull()
                    & (F.timestamp_add("DAY", F.lit(win_days), F.col("applied_at")) <= ts_lit(as_of)))
-    cmp = compare_families(due, costed, win_days)
+    cmp = _compared(due, costed, win_days)
     sizes = (latest_snapshot(state).groupBy("project_id", "dataset_id", "table_id")
              .agg(F.max("total_logical_bytes").alias("cur_bytes")))
     j = (due.join(cmp, "change_set_id", "left")
@@ -138,8 +152,7 @@ def verify_change_sets(cs: DataFrame, costed: DataFrame, state: DataFrame, cfg:
     compute_realized = F.when(F.coalesce("compared", F.lit(0)) > 0, F.round(
         F.when(basis == "BYTES_ON_DEMAND", F.col("bytes_delta") / TIB * F.col("on_demand_usd_per_tib"))
         .when(basis == "SLOT_EDITIONS", F.col("slot_delta") / MS_PER_HOUR * F.col("slot_hour_usd_enterprise"))
-        .otherwise(F.col("bytes_delta") / TIB * F.col("on_demand_usd_per_tib")
-                   + F.col("slot_delta") / MS_PER_HOUR * F.col("slot_hour_usd_enterprise")), 2))
+        .otherwise(F.col("od_bytes_delta") / TIB * F.col("on_demand_usd_per_tib") + F.col("resv_slot_usd_delta")), 2))
     realized = F.when(basis == "STORAGE", storage_realized).otherwise(compute_realized)
     predicted = F.col("gross_monthly_savings_usd").cast("double")
     out = j.select("change_set_id", F.coalesce("compared", F.lit(0)).alias("families_compared"),
@@ -193,3 +206,34 @@ def write_receipts(cs: DataFrame, decisions: DataFrame, as_of, actor: str = "ver
         "realized_over_predicted": F.when(F.col("_result").isNotNull(), F.col("_ratio"))
         .otherwise(F.col("realized_over_predicted")),
     }).select(*cs.columns)
+
+
+def verify_storage_savings(cs: DataFrame, archive: DataFrame, state: DataFrame, cfg: DataFrame) -> DataFrame:
+    """Monthly storage saving that applied storage cards realized.
+
+    A table's last known size from before the day of the change is compared with its size on the latest
+    snapshot day, which is 0 if the table is gone by then. Without either size there is no result.
+    """
+    table = ["project_id", "dataset_id", "table_id"]
+    cards = cs.where(F.col("applied_at").isNotNull() & (F.col("savings_basis") == "STORAGE")
+                     & (F.coalesce("target_dataset", F.lit("")) != "queries"))
+    targets = cards.select("change_set_id", "applied_at", F.col("target_project").alias("project_id"),
+                           F.col("target_dataset").alias("dataset_id"), F.col("target_table").alias("table_id"))
+    rows = lambda df: df.select("snapshot_date", *table, "total_logical_bytes")
+    sizes = rows(archive).unionByName(rows(state)).groupBy("snapshot_date", *table).agg(F.max("total_logical_bytes").alias("size"))
+    latest = state.agg(F.max("snapshot_date").alias("latest"))
+    before = F.col("size").isNotNull() & (F.col("snapshot_date") < F.to_date("applied_at"))
+    now = F.col("snapshot_date") == F.col("latest")
+    measured = (targets.join(sizes, table).crossJoin(F.broadcast(latest)).groupBy("change_set_id")
+                .agg(F.max_by("size", F.when(before, F.col("snapshot_date"))).alias("base_bytes"),
+                     F.max(F.when(now, F.col("size"))).alias("size_now"), F.count_if(now).alias("rows_now")))
+    current = F.when((F.coalesce("rows_now", F.lit(0)) == 0) & F.col("base_bytes").isNotNull(), F.lit(0).cast("bigint")).otherwise(F.col("size_now"))
+    saved = F.greatest(F.lit(0), F.col("base_bytes") - F.col("current_bytes")) / GIB * F.col("storage_logical_active_usd_per_gib")
+    known = F.col("base_bytes").isNotNull() & F.col("current_bytes").isNotNull()
+    predicted = F.col("gross_monthly_savings_usd").cast("double")
+    return (cards.join(measured, "change_set_id", "left").withColumn("current_bytes", current)
+            .crossJoin(F.broadcast(cfg.select("storage_logical_active_usd_per_gib")))
+            .withColumn("realized_monthly_usd", F.when(known, F.round(saved, 2)))
+            .select("change_set_id", "base_bytes", "current_bytes", "realized_monthly_usd",
+                    F.when(known, F.when(predicted > 0, F.round(F.col("realized_monthly_usd") / predicted, 3)).otherwise(1.0))
+                    .alias("realized_over_predicted")))

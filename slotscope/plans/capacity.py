@@ -43,7 +43,7 @@ def capacity_price_options(spark: SparkSession, folder: str) -> DataFrame:
     profile = cap.slot_profile_minutes(run.t.jobs_timeline, run.as_of, PROFILE_DAYS)
     sizing = cap.capacity_sizing(profile, PROFILE_DAYS)
     spend = cap.pool_spend_30d(run.costed(30))
-    return cap.capacity_price_options(profile, sizing, usage, spend, run.cfg)
+    return cap.capacity_price_options(profile, sizing, usage, spend, run.rates, run.cfg)
 
 
 def commitment_coverage(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from slotscope.operators import capacity as cap
 from slotscope.operators import compile as comp
 from slotscope.operators import detectors as det
-from slotscope.operators import lifecycle, scoring, storage, textmining
+from slotscope.operators import lifecycle, rewrites, scoring, storage, textmining
 from slotscope.operators.collect import ingest_recommendations as ingest_recs
 from slotscope.plans.context import Run
 
@@ -134,7 +134,13 @@ def detect_sql_antipatterns(spark: SparkSession, folder: str) -> DataFrame:
 def suggest_rewrites(spark: SparkSession, folder: str) -> DataFrame:
     """Suggested rewritten SQL per anti-pattern finding."""
     run = Run(spark, folder)
-    return textmining.suggest_rewrites(_antipatterns(run), run.families)
+    return rewrites.suggest_rewrites(_antipatterns(run), run.families)
+
+
+def ingest_ast_findings(spark: SparkSession, folder: str) -> DataFrame:
+    """Findings of an external SQL analyzer, mapped to rules and priced."""
+    run = Run(spark, folder)
+    return textmining.price_analyzer_findings(run.t.ast_findings, run.families)
 
 
 def antipattern_savings(spark: SparkSession, folder: str) -> DataFrame:

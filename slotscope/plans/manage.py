@@ -267,3 +267,9 @@ def pending_refreshes(spark: SparkSession, folder: str) -> DataFrame:
     return comp.pending_refreshes(f, open_sets).select("change_set_id", "rule_id", "target_project",
                                                        "target_dataset", "target_table",
                                                        "gross_monthly_savings_usd")
+
+
+def verify_storage_savings(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly storage saving that applied storage cards realized."""
+    run = Run(spark, folder)
+    return verification.verify_storage_savings(run.t.change_sets, run.t.table_state_archive, run.t.table_state_daily, run.cfg)

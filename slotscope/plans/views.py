@@ -130,3 +130,9 @@ def latest_costed_jobs(spark: SparkSession, folder: str) -> DataFrame:
     """All costed query jobs with every job column (for ad-hoc analysis)."""
     return Run(spark, folder).costed()
 
+
+def spend_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    """Days on which a project's spend leapt above its usual level."""
+    run = Run(spark, folder)
+    costed = run.costed(attribution.ANOMALY_DAYS + attribution.USUAL_DAYS, costing.COSTED_CORE_COLUMNS)
+    return attribution.spend_anomalies(costed, run.as_of)

@@ -16,7 +16,7 @@ TELEMETRY_TABLES = (
     "jobs_events", "jobs_timeline", "table_state_daily", "columns_daily",
     "table_partitions_daily", "dataset_state_daily", "object_state_raw_daily",
     "recommender_recommendations", "employee_hierarchy", "service_account_owners",
-    "collector_config", "change_sets",
+    "collector_config", "change_sets", "ast_findings", "table_state_archive",
 )
 
 SNAPSHOT_TABLES = (
