@@ -164,10 +164,11 @@ def query_families_approx(costed_28d: DataFrame, accuracy: int = 10000, rsd: flo
 
 
 def expensive_query_families(families: DataFrame, jobs_28d_raw: DataFrame, min_cost: float = 5.0,
-                             top: int = 100) -> DataFrame:
-    """The costliest families (>= min_cost) with their most frequent region."""
-    top_fam = (families.where(F.col("est_cost_usd") >= min_cost)
-               .orderBy(F.col("est_cost_usd").desc(), F.col("query_hash").asc()).limit(top))
+                             top: int | None = 100) -> DataFrame:
+    """The costliest families (>= min_cost) with their most frequent region; all such families if ``top`` is None."""
+    top_fam = families.where(F.col("est_cost_usd") >= min_cost)
+    if top is not None:
+        top_fam = top_fam.orderBy(F.col("est_cost_usd").desc(), F.col("query_hash").asc()).limit(top)
     region = _most_frequent(jobs_28d_raw.where(F.col("query_hash").isNotNull()), "query_hash", "region",
                             "sample_region")
     return (top_fam.join(region, "query_hash", "left")

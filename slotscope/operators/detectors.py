@@ -103,10 +103,17 @@ def detect_native_partition_cluster(recs: DataFrame, table_costs: DataFrame, cfg
         priced.alias("verified"), F.lit(0.8).alias("confidence_hint"), "region")
 
 
+def first_rows(findings: DataFrame, top: int | None, by: str) -> DataFrame:
+    """The ``top`` findings with the greatest ``by``; all of them if ``top`` is None."""
+    if top is None:
+        return findings
+    return findings.orderBy(F.col(by).desc(), "target_project", "target_dataset", "target_table").limit(top)
+
+
 # --- C3-01 custom: unpartitioned scans -------------------------------------------
 
 def detect_unpartitioned_scans(targets: DataFrame, cfg: DataFrame, reduction: float = 0.85,
-                               min_monthly_usd: float = 5.0, top: int = 200) -> DataFrame:
+                               min_monthly_usd: float = 5.0, top: int | None = 200) -> DataFrame:
     """85 % of the monthly read cost of large unpartitioned scanned tables."""
     od = F.coalesce(F.col("est_od_usd_reads"), F.lit(0.0)) / 3
     rv = F.coalesce(F.col("est_resv_usd_reads"), F.lit(0.0)) / 3
@@ -119,8 +126,7 @@ def detect_unpartitioned_scans(targets: DataFrame, cfg: DataFrame, reduction: fl
                    (F.lit(reduction) * od + F.lit(reduction) * rv).alias("gross_monthly_savings_usd"),
                    (F.col("total_logical_bytes") / TIB * F.col("on_demand_usd_per_tib")).alias("one_time_apply_cost_usd"),
                    F.lit(0.75).alias("confidence_hint"), "region", (od + rv).alias("pool_spend_usd")))
-    return out.orderBy(F.col("gross_monthly_savings_usd").desc(), "target_project", "target_dataset",
-                       "target_table").limit(top)
+    return first_rows(out, top, "gross_monthly_savings_usd")
 
 
 # --- C1-02 partition filter guardrail ---------------------------------------------
@@ -236,7 +242,7 @@ def detect_date_shards(state: DataFrame, min_shards: int = 30) -> DataFrame:
 # --- C3-05 unused tables -----------------------------------------------------------
 
 def detect_unused_tables(state: DataFrame, rw: DataFrame, cfg: DataFrame, as_of, min_bytes: float = 10 * GIB,
-                         idle_days: int = 90, top: int = 100) -> DataFrame:
+                         idle_days: int = 90, top: int | None = 100) -> DataFrame:
     t = (latest_snapshot(state).where((F.col("table_type") == "BASE TABLE")
                                       & (F.col("total_logical_bytes") > min_bytes)
                                       & (F.col("storage_last_modified") < days_before(as_of, idle_days)))
@@ -248,11 +254,10 @@ def detect_unused_tables(state: DataFrame, rw: DataFrame, cfg: DataFrame, as_of,
          .crossJoin(F.broadcast(cfg.select("storage_logical_active_usd_per_gib", "storage_logical_lt_usd_per_gib"))))
     gross = (F.col("a") / GIB * F.col("storage_logical_active_usd_per_gib")
              + F.col("l") / GIB * F.col("storage_logical_lt_usd_per_gib"))
-    return (j.select(F.col("project_id").alias("target_project"), F.col("dataset_id").alias("target_dataset"),
-                     F.col("table_id").alias("target_table"), "total_logical_bytes", "storage_last_modified",
-                     gross.alias("gross_monthly_savings_usd"), F.lit(0.4).alias("confidence_hint"))
-            .orderBy(F.col("total_logical_bytes").desc(), "target_project", "target_dataset", "target_table")
-            .limit(top))
+    out = j.select(F.col("project_id").alias("target_project"), F.col("dataset_id").alias("target_dataset"),
+                   F.col("table_id").alias("target_table"), "total_logical_bytes", "storage_last_modified",
+                   gross.alias("gross_monthly_savings_usd"), F.lit(0.4).alias("confidence_hint"))
+    return first_rows(out, top, "total_logical_bytes")
 
 
 # --- C1-04 time travel ------------------------------------------------------------
@@ -331,12 +336,11 @@ def _split_cost(costed: DataFrame) -> DataFrame:
 # --- C2-01 MV rollup -----------------------------------------------------------------
 
 def detect_mv_rollup(costed_30d: DataFrame, min_jobs: int = 12, share: float = 0.75,
-                     recurring: float = 6.50, top: int = 3) -> DataFrame:
+                     recurring: float = 6.50, top: int | None = 3) -> DataFrame:
     gb = costed_30d.where(F.lower("query_preview").contains("group by"))
     per = _split_cost(gb).groupBy("target_project", "target_dataset", "target_table").agg(
         F.count(F.lit(1)).alias("group_by_jobs"), F.sum("cost_share").alias("cost"))
-    return (per.where(F.col("group_by_jobs") >= min_jobs)
-            .orderBy(F.col("cost").desc(), "target_project", "target_dataset", "target_table").limit(top)
+    return (first_rows(per.where(F.col("group_by_jobs") >= min_jobs), top, "cost")
             .select("target_project", "target_dataset", "target_table", "group_by_jobs",
                     (F.lit(share) * F.col("cost")).alias("gross_monthly_savings_usd"),
                     F.lit(recurring).alias("recurring_monthly_cost_usd"), F.lit(0.86).alias("confidence_hint")))
@@ -384,7 +388,7 @@ def _tables_at(state: DataFrame, snapshot_date=None) -> DataFrame:
 
 
 def detect_pk_fk_candidates(costed_30d: DataFrame, state: DataFrame, snapshot_date=None, min_jobs: int = 15,
-                            min_slot_hours: float = 2.0, share: float = 0.07, top: int = 10) -> DataFrame:
+                            min_slot_hours: float = 2.0, share: float = 0.07, top: int | None = 10) -> DataFrame:
     joins = costed_30d.where(F.lower("query_preview").contains(" join "))
     present = (_tables_at(state, snapshot_date).select(F.col("project_id").alias("target_project"),
                                                        F.col("dataset_id").alias("target_dataset"),
@@ -395,8 +399,7 @@ def detect_pk_fk_candidates(costed_30d: DataFrame, state: DataFrame, snapshot_da
         (F.sum("total_slot_ms") / MS_PER_HOUR).alias("slot_hours"),
         F.sum(F.when(F.col("billing_mode") == "RESERVATION", F.col("cost_share")).otherwise(F.lit(0.0)))
         .alias("resv_share_usd"))
-    return (per.where((F.col("join_jobs") >= min_jobs) & (F.col("slot_hours") > min_slot_hours))
-            .orderBy(F.col("resv_share_usd").desc(), "target_project", "target_dataset", "target_table").limit(top)
+    return (first_rows(per.where((F.col("join_jobs") >= min_jobs) & (F.col("slot_hours") > min_slot_hours)), top, "resv_share_usd")
             .select("target_project", "target_dataset", "target_table", "join_jobs", "slot_hours",
                     (F.lit(share) * F.col("resv_share_usd")).alias("gross_monthly_savings_usd"),
                     F.lit(0.70).alias("confidence_hint")))
@@ -406,7 +409,7 @@ def detect_pk_fk_candidates(costed_30d: DataFrame, state: DataFrame, snapshot_da
 
 def detect_search_index(costed_30d: DataFrame, state: DataFrame, snapshot_date=None, min_bytes: float = 5 * GIB,
                         min_jobs: int = 10, share: float = 0.40, recurring: float = 5.0,
-                        top: int = 5) -> DataFrame:
+                        top: int | None = 5) -> DataFrame:
     p = F.lower("query_preview")
     lookups = costed_30d.where(p.contains("where") & (p.contains("search(") | F.col("query_preview").contains(" = ")))
     big = (_tables_at(state, snapshot_date).where(F.col("total_logical_bytes") > min_bytes)
@@ -415,8 +418,7 @@ def detect_search_index(costed_30d: DataFrame, state: DataFrame, snapshot_date=N
     s = _split_cost(lookups).join(big, ["target_project", "target_dataset", "target_table"], "left_semi")
     per = s.groupBy("target_project", "target_dataset", "target_table").agg(
         F.count(F.lit(1)).alias("lookup_jobs"), F.sum("cost_share").alias("cost"))
-    return (per.where(F.col("lookup_jobs") >= min_jobs)
-            .orderBy(F.col("cost").desc(), "target_project", "target_dataset", "target_table").limit(top)
+    return (first_rows(per.where(F.col("lookup_jobs") >= min_jobs), top, "cost")
             .select("target_project", "target_dataset", "target_table", "lookup_jobs",
                     (F.lit(share) * F.col("cost")).alias("gross_monthly_savings_usd"),
                     F.lit(recurring).alias("recurring_monthly_cost_usd"), F.lit(0.75).alias("confidence_hint")))
@@ -426,7 +428,7 @@ def detect_search_index(costed_30d: DataFrame, state: DataFrame, snapshot_date=N
 
 def detect_partition_granularity(partitions: DataFrame, columns: DataFrame, snapshot_date=None,
                                  min_partitions: int = 1000, max_avg_bytes: float = 25 * MIB,
-                                 top: int = 5) -> DataFrame:
+                                 top: int | None = 5) -> DataFrame:
     """Tables with many tiny partitions. Partition rows are aggregated per
     table before the column lookup joins, so columns never multiply counts."""
     parts = _tables_at(partitions, snapshot_date).where(~F.col("dataset_id").contains("billing"))
@@ -442,11 +444,11 @@ def detect_partition_granularity(partitions: DataFrame, columns: DataFrame, snap
         F.max(F.when(F.upper("data_type").isin(TIME_TYPES) & ~F.col("column_name").startswith("_"),
                      F.col("column_name"))).alias("_t"))
     j = per.join(pick, TABLE_KEY, "left")
-    return (j.select(F.col("project_id").alias("target_project"), F.col("dataset_id").alias("target_dataset"),
-                     F.col("table_id").alias("target_table"), "partitions", "avg_partition_bytes",
-                     F.coalesce("_p", "_t", F.lit("_PARTITIONTIME")).alias("partition_column"),
-                     F.lit(0.70).alias("confidence_hint"))
-            .orderBy(F.col("partitions").desc(), "target_project", "target_dataset", "target_table").limit(top))
+    out = j.select(F.col("project_id").alias("target_project"), F.col("dataset_id").alias("target_dataset"),
+                   F.col("table_id").alias("target_table"), "partitions", "avg_partition_bytes",
+                   F.coalesce("_p", "_t", F.lit("_PARTITIONTIME")).alias("partition_column"),
+                   F.lit(0.70).alias("confidence_hint"))
+    return first_rows(out, top, "partitions")
 
 
 # --- common finding schema ------------------------------------------------------------

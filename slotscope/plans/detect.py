@@ -25,9 +25,9 @@ def detect_native_partition_cluster(spark: SparkSession, folder: str) -> DataFra
     return det.detect_native_partition_cluster(_recs(run), run.table_costs, run.cfg).drop("region")
 
 
-def _unpartitioned(run: Run) -> DataFrame:
+def _unpartitioned(run: Run, **limit: int | None) -> DataFrame:
     targets = storage.unpartitioned_scan_targets(run.t.table_state_daily, run.t.columns_daily, run.rw, run.cfg)
-    return det.detect_unpartitioned_scans(targets, run.cfg)
+    return det.detect_unpartitioned_scans(targets, run.cfg, **limit)
 
 
 def detect_unpartitioned_scans(spark: SparkSession, folder: str) -> DataFrame:
@@ -120,9 +120,9 @@ def detect_partition_granularity(spark: SparkSession, folder: str) -> DataFrame:
     return det.detect_partition_granularity(run.t.table_partitions_daily, run.t.columns_daily)
 
 
-def _antipatterns(run: Run) -> DataFrame:
+def _antipatterns(run: Run, **limit: int | None) -> DataFrame:
     from slotscope.operators.attribution import expensive_query_families
-    top = expensive_query_families(run.families, run.raw_jobs(28))
+    top = expensive_query_families(run.families, run.raw_jobs(28), **limit)
     return textmining.detect_sql_antipatterns(top)
 
 
@@ -151,8 +151,12 @@ def antipattern_savings(spark: SparkSession, folder: str) -> DataFrame:
                       "tables")
 
 
-def all_findings(run: Run) -> DataFrame:
-    """Every detector's output on the common finding schema."""
+def all_findings(run: Run, as_reported: bool = False) -> DataFrame:
+    """Every detector's output on the common finding schema.
+
+    ``as_reported`` keeps to the number of rows that each single detector reports.
+    """
+    limit = {} if as_reported else {"top": None}
     f = det.as_findings
     storage_pool = F.concat(F.lit("storage:"), F.col("target_project"), F.lit("."), F.col("target_dataset"))
     native = det.detect_native_partition_cluster(_recs(run), run.table_costs, run.cfg)
@@ -160,12 +164,12 @@ def all_findings(run: Run) -> DataFrame:
     profile = run.slot_profile(30)
     coverage = cap.commitment_coverage(run.t.object_state_raw_daily, run.rates)
     spend = cap.pool_spend_30d(run.costed(30))
-    aps = textmining.antipattern_savings(_antipatterns(run), run.families, run.costed(28)).select(
+    aps = textmining.antipattern_savings(_antipatterns(run, **limit), run.families, run.costed(28)).select(
         "*", F.col("billing_project").alias("target_project"), F.lit("queries").alias("target_dataset"),
         F.col("query_hash").alias("target_table"), F.lit(0.55).alias("confidence_hint"))
     parts = [
         f(native, F.col("rule_id"), F.col("apply_class"), source="NATIVE_RECOMMENDER"),
-        f(_unpartitioned(run), "C3-01", 3),
+        f(_unpartitioned(run, **limit), "C3-01", 3),
         f(det.detect_partition_filter_guardrail(run.t.table_state_daily, run.t.columns_daily, run.costed(90)),
           "C1-02", 1, observation_days=90),
         f(det.detect_staging_expiry(run.t.table_state_daily, run.rw, run.cfg, run.as_of), "C1-03", 1,
@@ -176,7 +180,7 @@ def all_findings(run: Run) -> DataFrame:
           pool_key=storage_pool),
         f(det.detect_date_shards(run.t.table_state_daily).withColumn("target_table", F.col("family_prefix")),
           "C3-02", 3),
-        f(det.detect_unused_tables(run.t.table_state_daily, run.rw, run.cfg, run.as_of), "C3-05", 3,
+        f(det.detect_unused_tables(run.t.table_state_daily, run.rw, run.cfg, run.as_of, **limit), "C3-05", 3,
           spend_kind="storage", savings_basis="STORAGE", pool_key=storage_pool),
         f(det.detect_time_travel_waste(run.t.table_state_daily, run.t.dataset_state_daily, run.cfg), "C1-04", 1,
           spend_kind="storage", savings_basis="STORAGE", pool_key=storage_pool),
@@ -184,11 +188,11 @@ def all_findings(run: Run) -> DataFrame:
           pool_key=F.concat(F.lit("billing:"), F.col("target_project"))),
         f(det.detect_human_byte_cap(run.costed(30), run.cfg), "W-02", 1, savings_basis="BYTES_ON_DEMAND",
           pool_key=F.concat(F.lit("billing:"), F.col("target_project"))),
-        f(det.detect_mv_rollup(run.costed(30)), "C2-01", 2),
+        f(det.detect_mv_rollup(run.costed(30), **limit), "C2-01", 2),
         f(det.detect_zombie_writers(run.costed(30), run.raw_jobs(30)), "C1-08", 1),
-        f(det.detect_pk_fk_candidates(run.costed(30), run.t.table_state_daily), "C1-10", 1),
-        f(det.detect_search_index(run.costed(30), run.t.table_state_daily), "C2-02", 2),
-        f(det.detect_partition_granularity(run.t.table_partitions_daily, run.t.columns_daily), "C3-03", 3),
+        f(det.detect_pk_fk_candidates(run.costed(30), run.t.table_state_daily, **limit), "C1-10", 1),
+        f(det.detect_search_index(run.costed(30), run.t.table_state_daily, **limit), "C2-02", 2),
+        f(det.detect_partition_granularity(run.t.table_partitions_daily, run.t.columns_daily, **limit), "C3-03", 3),
         f(cap.detect_capacity_fit(run.costed(180), usage, profile, run.cfg, run.as_of), "W-01", 3,
           savings_basis="SLOT_EDITIONS", pool_key=F.concat(F.lit("billing:"), F.col("target_project"))),
         f(cap.detect_reservation_rightsizing(run.rates, coverage, profile, usage, spend, run.cfg), "W-03", 3,
@@ -207,7 +211,7 @@ def dedupe_against_open(spark: SparkSession, folder: str) -> DataFrame:
     """New findings not already covered by an open change set."""
     run = Run(spark, folder, shared=True)
     open_sets = lifecycle.open_change_sets(run.t.change_sets, run.as_of)
-    return comp.dedupe_against_open(all_findings(run), open_sets).select("rule_id", "target_project",
+    return comp.dedupe_against_open(all_findings(run, as_reported=True), open_sets).select("rule_id", "target_project",
                                                                          "target_dataset", "target_table")
 
 

@@ -8,6 +8,9 @@ import pytest
 
 from slotscope.operators import compile as comp
 from slotscope.operators import config, detectors, verification
+from slotscope.plans import detect
+from slotscope.plans.context import Run
+from tests.conftest import data_dir
 
 NOW = dt.datetime(2026, 7, 1)
 SCORED = ("rule_id string, apply_class int, source string, target_project string, target_dataset string, "
@@ -72,3 +75,17 @@ def test_settings_in_force(spark):
     ], "change_id string, key string, action string, value_json string, changed_at timestamp").selectExpr(
         "*", "'me' changed_by", "'' note")
     assert {r.key: r.value_json for r in config.settings_in_force(log).collect()} == {"k": "3", "null": "null"}
+
+
+def test_union_of_findings_has_no_report_limits(spark, monkeypatch):
+    limits = []
+    monkeypatch.setattr(detectors, "first_rows", lambda found, top, by: limits.append(top) or found)
+    detect.all_findings(Run(spark, data_dir("sf0.001"), shared=True))
+    assert limits == [None] * 6
+
+
+def test_no_limit_means_every_row(spark):
+    found = spark.createDataFrame([("p", "d", f"t{k}", float(k)) for k in range(9)],
+                                  "target_project string, target_dataset string, target_table string, cost double")
+    assert detectors.first_rows(found, None, "cost").count() == 9
+    assert [r.cost for r in detectors.first_rows(found, 2, "cost").collect()] == [8.0, 7.0]
