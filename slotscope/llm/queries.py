@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from slotscope.llm import (language, licenses, lines, metric_tree, mixing, near_duplicates, packing, quality,
-                           sentences, substrings)
+                           sentences, substrings, whitening)
 
 
 def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -28,6 +28,16 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return metric_tree.top_k(_read(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0, k=20, scale=64)
 
 
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector in its first 16 principal components, each with a variance of 1."""
+    vectors = whitening.quantised(_read(spark, folder, "embeddings"), scale=64, offset=1_000_000)
+    model = whitening.fit(vectors, n_components=16)
+    shares = F.array(*(F.lit(float(v / model.total_variance)) for v in model.variances)).cast("array<double>")
+    return (model.apply(vectors).select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+            .select("vec_id", (F.col("place") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation",
+                    "whitened", F.get(shares, "place").alias("explained"), F.lit(model.identity_error).alias("identity_error")))
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """What the mix takes of every document, and when, in training order."""
     docs = _read(spark, folder, "documents").select("doc_id", "source", mixing.word_count("text").alias("words"))
