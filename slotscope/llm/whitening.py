@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
+PART_BYTES = 16 << 20
 LEAST_DEVIATION = 1e-8  # of the total deviation; what lies below is rounding
 
 
@@ -125,29 +126,23 @@ def fit(vectors: DataFrame, n_components: int = 16) -> Whitening:
 
     Fewer components come back if the vectors span fewer dimensions, none if there are no two different ones.
     """
-    width = vectors.agg(F.max(F.size("x"))).first()[0] or 0
+    rows, width = vectors.agg(F.count("*"), F.max(F.size("x"))).first()
+    if not rows or not width:
+        return Whitening(0, np.zeros(width or 0, np.int64), np.zeros((width or 0, 0)), np.zeros(0), 0.0, 0.0)
 
     def pack(batches):
         for batch in batches:
             yield pa.RecordBatch.from_arrays([pa.array([_matrix(batch.column("x"), width).tobytes()])], names=["block"])
 
-    blocks = vectors.select("x").distinct().mapInArrow(pack, "block binary").checkpoint()
+    # Every step starts a task for each part, so parts are few and large.
+    parts = 1 + rows * width * 8 // PART_BYTES
+    blocks = vectors.select("x").distinct().coalesce(parts).mapInArrow(pack, "block binary").checkpoint().rdd
 
-    def total(part: Callable[[np.ndarray], np.ndarray], kind: str = "double") -> np.ndarray:
+    def total(part: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
         """Sum over all blocks of what ``part`` makes of each."""
-        def work(batches):
-            parts = [part(np.frombuffer(block.as_buffer(), np.int64).reshape(-1, width))
-                     for batch in batches for block in batch.column("block")]
-            if parts:
-                value = np.sum(parts, axis=0)
-                yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(value), dtype=np.int32)), pa.array(value)], names=["place", "value"])
-
-        rows = blocks.mapInArrow(work, f"place int, value {kind}").groupBy("place").agg(F.sum("value").alias("value")).collect()
-        return np.array([r.value for r in sorted(rows)])
-
-    counted = total(lambda x: np.append(x.sum(axis=0), len(x)), "long") if width else np.zeros(0)
-    if not len(counted):
-        return Whitening(0, np.zeros(width, np.int64), np.zeros((width, 0)), np.zeros(0), 0.0, 0.0)
+        return blocks.map(lambda row: part(np.frombuffer(row.block, np.int64).reshape(-1, width))).treeReduce(np.add)
+
+    counted = total(lambda x: np.append(x.sum(axis=0), len(x)))
     sums, n = counted[:-1], int(counted[-1])
     floor, rest = sums // n, sums % n / n
 
