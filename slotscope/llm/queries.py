@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from slotscope.llm import (language, licenses, lines, metric_tree, mixing, near_duplicates, packing, quality,
-                           sentences, substrings, whitening)
+from slotscope.llm import (language, licenses, lines, metric_tree, mixing, near_duplicates, packing,
+                           pivot_index, quality, sentences, substrings, whitening)
 
 
 def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -38,6 +38,11 @@ def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
                     "whitened", F.get(shares, "place").alias("explained"), F.lit(model.identity_error).alias("identity_error")))
 
 
+def linked_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Links of every vector to others of nearly the same direction, and the group that they form."""
+    return pivot_index.link_vectors(_read(spark, folder, "embeddings"))
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """What the mix takes of every document, and when, in training order."""
     docs = _read(spark, folder, "documents").select("doc_id", "source", mixing.word_count("text").alias("words"))
