@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from slotscope.functions.columns import days_before, lower_trim, ts_lit
 
 OPEN_STATES = ["PENDING_REVIEW", "APPROVED", "SCHEDULED", "PR_HANDED_OFF", "APPLYING", "APPLIED", "VERIFYING"]
+REVIEWED_STATES = ["PENDING_REVIEW", "APPROVED", "SCHEDULED"]
 RECEIPT_STATES = ["VERIFYING", "VERIFIED", "REGRESSED", "ROLLING_BACK", "ROLLED_BACK"]
 TWO_PERSON_NOTE = "REQUIRES_TWO_PERSON_APPROVAL"
 
@@ -31,6 +32,18 @@ FINOPS_DATASETS = ["PROJECT_WIDE_BILLING", "RESERVATION_CAPACITY", "HUMAN_ADHOC_
 FINOPS_ACTIONS = ["CAPACITY_PRICING_MIGRATION", "RESIZE_RESERVATION", "SET_STORAGE_BILLING_MODEL",
                   "APPLY_HUMAN_COST_GUARDRAIL", "ENABLE_ADAPTIVE_OPTIMIZATION"]
 
+# States that a change set may come from, by the state it moves to. Other states can be reached from any.
+PERMITTED_MOVES = {
+    "PENDING_REVIEW": ["REJECTED", "ROLLED_BACK", "FAILED", "EXPIRED", "APPROVED", "SCHEDULED"],
+    "APPROVED": ["PENDING_REVIEW"],
+    "REJECTED": ["PENDING_REVIEW", "APPROVED", "PR_HANDED_OFF"],
+    "EXPIRED": ["PENDING_REVIEW", "APPROVED"],
+    "RETIRED": ["PENDING_REVIEW"],
+    "ROLLED_BACK": ["APPLIED", "VERIFYING", "VERIFIED", "REGRESSED", "ROLLING_BACK"],
+}
+# Requests that return a change set to the review queue, and the states that allow them.
+REOPEN_REQUESTS = {"UNSNOOZE": ["REJECTED", "ROLLED_BACK", "FAILED", "EXPIRED"], "SEND_BACK": ["APPROVED", "SCHEDULED"]}
+
 HISTORY_ENTRY = "struct<state:string,at:timestamp,actor:string,note:string>"
 
 
@@ -66,25 +79,76 @@ def open_change_sets(cs: DataFrame, as_of, verified_days: int = 30) -> DataFrame
         F.coalesce(F.size("approvals"), F.lit(0)).cast("int").alias("n_approvals"))
 
 
+def permitted(state: str | F.Column, new_state: str | F.Column) -> F.Column:
+    """Whether a change set in ``state`` may move to ``new_state``."""
+    old, new = (F.col(c) if isinstance(c, str) else c for c in (state, new_state))
+    bad = F.lit(False)
+    for target, sources in PERMITTED_MOVES.items():
+        bad = bad | ((new == target) & ~F.coalesce(old.isin(sources), F.lit(False)))
+    return ~F.coalesce(bad, F.lit(False))
+
+
+def refused_moves(cs: DataFrame, events: DataFrame) -> DataFrame:
+    """The events (change_set_id, new_state) that ``transition`` won't carry out, with the reason."""
+    j = events.join(cs.select("change_set_id", "state"), "change_set_id", "left")
+    reason = F.when(F.col("state").isNull(), "UNKNOWN_CHANGE_SET").when(~permitted("state", "new_state"), "NOT_ALLOWED_IN_STATE")
+    return j.select("change_set_id", "new_state", "state", reason.alias("reason")).where("reason is not null")
+
+
+def _with_entry(state: str | F.Column, as_of, actor: str | F.Column, note: str | F.Column) -> F.Column:
+    """The history with one entry appended."""
+    lit = lambda v: F.lit(v) if isinstance(v, str) else v
+    entry = F.struct(lit(state).alias("state"), ts_lit(as_of).alias("at"), lit(actor).alias("actor"), lit(note).cast("string").alias("note"))
+    return F.concat(F.coalesce("state_history", F.array().cast(f"array<{HISTORY_ENTRY}>")), F.array(entry))
+
+
 def transition(cs: DataFrame, events: DataFrame, as_of, actor: str = "system",
                note: str | F.Column = "") -> DataFrame:
     """Next version of the change-set table after moving the sets listed in
     ``events`` (change_set_id, new_state[, note]) to their new state, each with
-    one history entry appended. Sets not in ``events`` are unchanged."""
+    one history entry appended. Sets not in ``events`` and sets whose state doesn't
+    permit the move (see ``refused_moves``) are unchanged."""
     ev = events.select(F.col("change_set_id"), F.col("new_state").alias("_new_state"),
                        (F.col("note") if "note" in events.columns else
                         (F.lit(note) if isinstance(note, str) else note)).cast("string").alias("_note"))
     j = cs.join(ev, "change_set_id", "left")
-    entry = F.struct(F.col("_new_state").alias("state"), ts_lit(as_of).alias("at"),
-                     F.lit(actor).alias("actor"), F.col("_note").alias("note"))
-    moved = F.col("_new_state").isNotNull()
-    history = F.when(moved, F.concat(F.coalesce("state_history", F.array().cast(f"array<{HISTORY_ENTRY}>")),
-                                     F.array(entry))).otherwise(F.col("state_history"))
+    moved = F.col("_new_state").isNotNull() & permitted("state", "_new_state")
     out = j.withColumns({"state": F.when(moved, F.col("_new_state")).otherwise(F.col("state")),
-                         "state_history": history})
+                         "state_history": F.when(moved, _with_entry(F.col("_new_state"), as_of, actor, F.col("_note")))
+                         .otherwise(F.col("state_history"))})
     return out.select(*cs.columns)
 
 
+def reopen(cs: DataFrame, requests: DataFrame, as_of, actor: str = "reviewer") -> DataFrame:
+    """Change sets as each request (change_set_id, request) leaves them, with ``request``, ``accepted`` and ``reason``.
+
+    Every request is judged alone against ``cs``. An accepted one returns its set to review without
+    approvals; UNSNOOZE also clears the snooze. A refused one changes nothing and says why."""
+    j = requests.select("change_set_id", "request").join(cs, "change_set_id", "left")
+    allowed = F.lit(False)
+    for request, states in REOPEN_REQUESTS.items():
+        allowed = allowed | ((F.col("request") == request) & F.col("state").isin(states))
+    j = j.withColumn("accepted", F.coalesce(allowed, F.lit(False)))
+    reason = (F.when(F.col("accepted"), F.lit(None).cast("string")).when(F.col("state").isNull(), "UNKNOWN_CHANGE_SET")
+              .when(~F.coalesce(F.col("request").isin(*REOPEN_REQUESTS), F.lit(False)), "UNKNOWN_REQUEST").otherwise("NOT_ALLOWED_IN_STATE"))
+
+    def change(column: str, value: F.Column, when: F.Column = F.col("accepted")) -> F.Column:
+        return F.when(when, value).otherwise(F.col(column))
+
+    return j.withColumn("reason", reason).withColumns({
+        "state_history": change("state_history", _with_entry("PENDING_REVIEW", as_of, actor, F.lower("request"))),
+        "approvals": change("approvals", F.array().cast(cs.schema["approvals"].dataType)),
+        "snooze_until": change("snooze_until", F.lit(None).cast("timestamp"), F.col("accepted") & (F.col("request") == "UNSNOOZE")),
+        "state": change("state", F.lit("PENDING_REVIEW")),
+    }).select("request", "accepted", "reason", *cs.columns)
+
+
+def with_reopened(cs: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Next version of the change-set table: sets with an accepted request as ``reopen`` left them."""
+    accepted = outcomes.where("accepted").select(*cs.columns).dropDuplicates(["change_set_id"])
+    return cs.join(accepted.select("change_set_id"), "change_set_id", "left_anti").select(*cs.columns).unionByName(accepted)
+
+
 def expire_stale(cs: DataFrame, as_of, actor: str = "system") -> DataFrame:
     """Pending sets whose expiry passed become EXPIRED (next table version)."""
     due = cs.where((F.col("state") == "PENDING_REVIEW") & (F.col("expires_at") <= ts_lit(as_of))) \
@@ -115,15 +179,6 @@ def reject_and_snooze(cs: DataFrame, as_of, actor: str = "reviewer") -> DataFram
     return out.select(*cs.columns)
 
 
-def unsnooze(cs: DataFrame, ids: DataFrame, as_of, actor: str = "reviewer") -> DataFrame:
-    """Clear the snooze of the listed sets and send them back to review."""
-    events = ids.select("change_set_id", F.lit("PENDING_REVIEW").alias("new_state"), F.lit("unsnoozed").alias("note"))
-    moved = transition(cs, events, as_of, actor)
-    marked = moved.join(ids.select("change_set_id", F.lit(True).alias("_u")), "change_set_id", "left")
-    return marked.withColumn("snooze_until", F.when(F.col("_u"), F.lit(None).cast("timestamp"))
-                             .otherwise(F.col("snooze_until"))).select(*cs.columns)
-
-
 def approval_decisions(cs: DataFrame) -> DataFrame:
     """Two-person rule for pending sets: class 3 or a two-person risk note
     needs two distinct approvers (case and spacing ignored)."""
@@ -275,21 +330,6 @@ def review_queue(pending: DataFrame, apply_class: int | None = None, min_net: fl
                      F.col("_net").alias("net_monthly_value_usd"), F.col("_conf").alias("confidence"))
 
 
-def send_back(cs: DataFrame, ids: DataFrame, as_of, actor: str = "reviewer") -> DataFrame:
-    """Return rejected, expired, failed or rolled-back sets to review: snooze
-    cleared, approvals cleared (a new cycle needs fresh sign-off), history kept."""
-    eligible = cs.where(F.col("state").isin("REJECTED", "ROLLED_BACK", "FAILED", "EXPIRED")).select("change_set_id")
-    targets = ids.select("change_set_id").join(eligible, "change_set_id", "left_semi")
-    events = targets.select("change_set_id", F.lit("PENDING_REVIEW").alias("new_state"),
-                            F.lit(f"sent back for re-evaluation by {actor}").alias("note"))
-    moved = transition(cs, events, as_of, actor)
-    marked = moved.join(targets.withColumn("_b", F.lit(True)), "change_set_id", "left")
-    return marked.withColumns({
-        "snooze_until": F.when(F.col("_b"), F.lit(None).cast("timestamp")).otherwise(F.col("snooze_until")),
-        "approvals": F.when(F.col("_b"), F.array().cast(cs.schema["approvals"].dataType)).otherwise(F.col("approvals")),
-    }).select(*cs.columns)
-
-
 def recent_rollbacks(cs: DataFrame, k: int = 10) -> DataFrame:
     """The latest rolled-back change sets with the note of their rollback entry."""
     rb = cs.where(F.col("state").isin("ROLLED_BACK", "ROLLING_BACK"))

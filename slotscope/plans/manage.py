@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotscope.operators import lifecycle, reporting, scoring, verification
+from slotscope.operators import lifecycle, lineage, reporting, scoring, verification
 from slotscope.plans.context import Run
 from slotscope.session import new_table_dir
 
@@ -273,3 +273,22 @@ def verify_storage_savings(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly storage saving that applied storage cards realized."""
     run = Run(spark, folder)
     return verification.verify_storage_savings(run.t.change_sets, run.t.table_state_archive, run.t.table_state_daily, run.cfg)
+
+
+def blast_radius(spark: SparkSession, folder: str) -> DataFrame:
+    """What each open change set could break; the next table version keeps it with the set."""
+    run = Run(spark, folder)
+    cs = run.t.change_sets
+    found = lineage.blast_radius(cs, run.jobs(180), run.t.object_state_raw_daily).checkpoint()
+    as_json = found.select("change_set_id", F.to_json(F.struct(*found.columns[1:])).alias("_found"))
+    _write_version(run, cs.join(as_json, "change_set_id", "left").withColumn(
+        "blast_radius_json", F.coalesce("_found", "blast_radius_json")).select(*cs.columns), "change_sets")
+    return found
+
+
+def reopen_change_sets(run: Run, requests: DataFrame) -> DataFrame:
+    """The change set after each request to return it to review; refused requests are kept with their reason."""
+    outcomes = lifecycle.reopen(run.t.change_sets, requests, run.as_of).checkpoint()
+    _write_version(run, lifecycle.with_reopened(run.t.change_sets, outcomes), "change_sets")
+    _write_version(run, outcomes.where("not accepted").select("change_set_id", "request", "state", "reason"), "refused_requests")
+    return outcomes

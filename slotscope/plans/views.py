@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from slotscope.operators import attribution, costing, directory, storage
+from slotscope.operators import attribution, costing, directory, lineage, storage
 from slotscope.operators import config as config_ops
 from slotscope.plans.context import Run
 
@@ -136,3 +136,15 @@ def spend_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     run = Run(spark, folder)
     costed = run.costed(attribution.ANOMALY_DAYS + attribution.USUAL_DAYS, costing.COSTED_CORE_COLUMNS)
     return attribution.spend_anomalies(costed, run.as_of)
+
+
+def dead_table_chains(spark: SparkSession, folder: str) -> DataFrame:
+    """Tables written in the last 30 days that never lead to a use, with their cost."""
+    run = Run(spark, folder)
+    return lineage.dead_table_chains(run.jobs(30), run.costed(30))
+
+
+def repeated_query_waste(spark: SparkSession, folder: str) -> DataFrame:
+    """Query texts run again although no table they read had changed, with the money spent on it."""
+    run = Run(spark, folder)
+    return lineage.repeated_query_waste(run.costed(30), run.t.jobs_events, run.as_of)

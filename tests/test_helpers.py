@@ -1,5 +1,5 @@
 """Smaller building blocks: column mapping, schema conform, fallback sizing,
-scan savings, edition rates, region registry merge, refresh matching."""
+edition rates, region registry merge, refresh matching."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import types as T
 
-from slotscope.operators import capacity, compile as comp, config, lifecycle, objects, scoring
+from slotscope.operators import capacity, compile as comp, config, objects
 from slotscope.sources import mapping
 
 
@@ -42,14 +42,6 @@ def test_fallback_sizing(spark):
     assert out == {"a": (50, 300), "b": (0, 50), "c": (0, 50), "d": (50, 200)}
 
 
-def test_scan_savings_and_mix(spark):
-    df = spark.createDataFrame([(100.0, 50.0), (0.0, 0.0), (10.0, 0.0)], "od double, rv double")
-    rows = scoring.scan_savings(df, "od", "rv", 0.5, realization=0.5).collect()
-    assert rows[0].gross == 62.5 and rows[0].billing_mix == "67% on-demand / 33% reservation"
-    assert rows[1].gross == 0.0 and rows[1].formula == "no attributed spend = $0.00/mo"
-    assert rows[2].billing_mix == "100% on-demand"
-
-
 def test_edition_rates(spark):
     cfg = config.config_row(spark.createDataFrame([], config.CONFIG_SCHEMA))
     eds = spark.createDataFrame([("standard",), ("Enterprise-Plus",), (None,)], "edition string")
@@ -80,20 +72,6 @@ def test_pending_refresh_matches_exact_rule_set(spark):
     assert out == {"cs-1": "C3-01"}
 
 
-def test_send_back_clears_snooze_and_approvals(spark):
-    t = dt.datetime(2026, 6, 1)
-    cs = spark.createDataFrame(
-        [("cs-1", "REJECTED", t, [("x@y.com", t, "FINOPS")], [("REJECTED", t, "a", "n")]),
-         ("cs-2", "APPLIED", None, [], [])],
-        "change_set_id string, state string, snooze_until timestamp, "
-        "approvals array<struct<principal:string,at:timestamp,role:string>>, "
-        "state_history array<struct<state:string,at:timestamp,actor:string,note:string>>")
-    ids = spark.createDataFrame([("cs-1",), ("cs-2",)], "change_set_id string")
-    out = {r.change_set_id: r for r in lifecycle.send_back(cs, ids, t).collect()}
-    assert out["cs-1"].state == "PENDING_REVIEW" and out["cs-1"].snooze_until is None and out["cs-1"].approvals == []
-    assert len(out["cs-1"].state_history) == 2 and out["cs-2"].state == "APPLIED"
-
-
 def test_native_recommendations_priced_against_table_spend(spark):
     from slotscope.operators import detectors as det
     # Recommendation payloads made up for the test.

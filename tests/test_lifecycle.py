@@ -83,3 +83,45 @@ def test_card_buckets_take_latest_matching_note(spark):
     ).withColumn("snooze_until", F.lit(None).cast("timestamp"))
     out = {r.change_set_id: (r.bucket, r.last_note) for r in lifecycle.card_buckets(cs, AS_OF).collect()}
     assert out == {"cs-1": ("failed", "second"), "cs-2": ("rolled_back", "late")}
+
+
+STATES = ["PENDING_REVIEW", "APPROVED", "SCHEDULED", "REJECTED", "ROLLED_BACK", "FAILED", "EXPIRED", "APPLIED", "RETIRED", "approved", None]
+
+
+def test_reopen_requests(spark):
+    t = dt.datetime(2026, 6, 1)
+    rows = [(f"cs-{i}", s, t, [("x@y.com", t, "FINOPS")] if i % 2 else None, [("OLD", t, "a", "n")] if i % 3 else None) for i, s in enumerate(STATES)]
+    cs = spark.createDataFrame(rows, "change_set_id string, state string, snooze_until timestamp, "
+                               "approvals array<struct<principal:string,at:timestamp,role:string>>, "
+                               "state_history array<struct<state:string,at:timestamp,actor:string,note:string>>")
+    asked = [(r[0], q) for r in rows for q in ("UNSNOOZE", "SEND_BACK")] + [("cs-0", "DELETE"), ("cs-0", None), ("cs-99", "UNSNOOZE")]
+    requests = spark.createDataFrame(asked, "change_set_id string, request string")
+    out = {(r.change_set_id, r.request): r for r in lifecycle.reopen(cs, requests, AS_OF).collect()}
+    assert len(out) == len(asked)
+    assert {k for k, r in out.items() if r.accepted} == {
+        ("cs-1", "SEND_BACK"), ("cs-2", "SEND_BACK"), *((f"cs-{i}", "UNSNOOZE") for i in (3, 4, 5, 6))}
+    for (cs_id, request), r in out.items():
+        old = next((x for x in rows if x[0] == cs_id), None)
+        if r.accepted:
+            entry = r.state_history[-1]
+            assert r.state == "PENDING_REVIEW" and r.approvals == [] and len(r.state_history) == len(old[4] or []) + 1 and r.reason is None
+            assert entry.state == "PENDING_REVIEW" and entry.at == AS_OF.replace(tzinfo=None)
+            assert r.snooze_until == (None if request == "UNSNOOZE" else t)
+        elif old:
+            assert (r.state, r.snooze_until, len(r.approvals or []), len(r.state_history or [])) == (old[1], t, len(old[3] or []), len(old[4] or []))
+            assert r.reason in ("NOT_ALLOWED_IN_STATE", "UNKNOWN_REQUEST", "UNKNOWN_CHANGE_SET")
+    assert out["cs-99", "UNSNOOZE"].reason == "UNKNOWN_CHANGE_SET" and out["cs-0", "DELETE"].reason == "UNKNOWN_REQUEST"
+
+    after = lifecycle.with_reopened(cs, lifecycle.reopen(cs, requests, AS_OF)).checkpoint()
+    assert after.count() == len(rows)
+    assert lifecycle.reopen(after, requests.where("request in ('UNSNOOZE', 'SEND_BACK')"), AS_OF).where("accepted").count() == 0
+
+
+def test_illegal_moves_are_refused(spark):
+    cs = spark.createDataFrame([("a", "PENDING_REVIEW", None), ("b", "APPLIED", None), ("c", "RETIRED", None)],
+                               "change_set_id string, state string, state_history array<struct<state:string,at:timestamp,actor:string,note:string>>")
+    events = spark.createDataFrame([("a", "APPROVED"), ("b", "APPROVED"), ("c", "PENDING_REVIEW"), ("d", "EXPIRED")], "change_set_id string, new_state string")
+    moved = {r.change_set_id: (r.state, len(r.state_history or [])) for r in lifecycle.transition(cs, events, AS_OF).collect()}
+    assert moved == {"a": ("APPROVED", 1), "b": ("APPLIED", 0), "c": ("RETIRED", 0)}
+    refused = {r.change_set_id: r.reason for r in lifecycle.refused_moves(cs, events).collect()}
+    assert refused == {"b": "NOT_ALLOWED_IN_STATE", "c": "NOT_ALLOWED_IN_STATE", "d": "UNKNOWN_CHANGE_SET"}
