@@ -453,7 +453,7 @@ def detect_partition_granularity(partitions: DataFrame, columns: DataFrame, snap
 
 # --- common finding schema ------------------------------------------------------------
 
-FINDING_COLUMNS = ["rule_id", "apply_class", "source", "target_project", "target_dataset", "target_table",
+FINDING_COLUMNS = ["rule_id", "apply_class", "source", "target_project", "target_dataset", "target_table", "target_region",
                    "gross_monthly_savings_usd", "recurring_monthly_cost_usd", "one_time_apply_cost_usd",
                    "confidence_hint", "observation_days", "pool_key", "pool_spend_usd", "spend_kind",
                    "savings_basis", "evidence"]
@@ -462,12 +462,12 @@ FINDING_COLUMNS = ["rule_id", "apply_class", "source", "target_project", "target
 def as_findings(df: DataFrame, rule_id: str | F.Column, apply_class: int | F.Column, source: str = "CUSTOM_RULE",
                 observation_days: int = 30, spend_kind: str = "compute", savings_basis: str = "MIXED",
                 pool_key: F.Column | None = None, evidence_cols: list[str] | None = None) -> DataFrame:
-    """Map a detector's output onto the common finding schema."""
+    """Map a detector's output onto the common finding schema; its ``region`` is the target's."""
     def col_or(name, default):
         return F.col(name) if name in df.columns else default
 
     ev_cols = evidence_cols or [c for c in df.columns if c not in FINDING_COLUMNS
-                                and c not in ("target_project", "target_dataset", "target_table")]
+                                and c != "region"]
     evidence = (F.map_from_arrays(F.array(*[F.lit(c) for c in ev_cols]),
                                   F.array(*[F.col(c).cast("string") for c in ev_cols]))
                 if ev_cols else F.create_map().cast("map<string,string>"))
@@ -480,6 +480,7 @@ def as_findings(df: DataFrame, rule_id: str | F.Column, apply_class: int | F.Col
         col_or("target_project", F.lit(None)).cast("string").alias("target_project"),
         col_or("target_dataset", F.lit(None)).cast("string").alias("target_dataset"),
         col_or("target_table", F.lit(None)).cast("string").alias("target_table"),
+        F.lower(col_or("region", F.lit(None)).cast("string")).alias("target_region"),
         col_or("gross_monthly_savings_usd", F.lit(0.0)).cast("double").alias("gross_monthly_savings_usd"),
         col_or("recurring_monthly_cost_usd", F.lit(0.0)).cast("double").alias("recurring_monthly_cost_usd"),
         col_or("one_time_apply_cost_usd", F.lit(0.0)).cast("double").alias("one_time_apply_cost_usd"),
@@ -490,3 +491,10 @@ def as_findings(df: DataFrame, rule_id: str | F.Column, apply_class: int | F.Col
         F.lit(spend_kind).alias("spend_kind"), F.lit(savings_basis).alias("savings_basis"),
         evidence.alias("evidence"))
 
+
+def fill_regions(findings: DataFrame, state: DataFrame) -> DataFrame:
+    """Findings on a dataset without a region take the dataset's (the least, if its name is used in several)."""
+    regions = (latest_snapshot(state).groupBy(F.col("project_id").alias("target_project"), F.col("dataset_id").alias("target_dataset"))
+               .agg(F.lower(F.min("region")).alias("_region")))
+    return (findings.join(regions, ["target_project", "target_dataset"], "left")
+            .withColumn("target_region", F.coalesce("target_region", "_region")).select(*findings.columns))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from slotscope.functions.columns import GIB, MS_PER_HOUR, TIB, is_service_account, lower_trim
+from slotscope.operators.costing import latest_snapshot
 
 HR_COLUMNS = ["user_email", "user_name", "department", "manager_email", "director_email",
               "director_name", "cost_center"]
@@ -195,6 +196,27 @@ def resolve_owners(change_sets: DataFrame, jobs_90d: DataFrame, sa: DataFrame,
     return j.select("change_set_id", owner.alias("owner_principal"), source.alias("owner_source"))
 
 
+# Keys of a table label that name who answers for the table, in order of preference.
+OWNER_LABELS = ["owner", "data_owner", "team", "contact"]
+
+
+def accountable_owners(cards: DataFrame, jobs_90d: DataFrame, sa: DataFrame, state: DataFrame, code_owner: str | None = None) -> DataFrame:
+    """(change_set_id, owner_principal, owner_source): the first of the target table's owner label, the code
+    owner for changes that are handed over as a pull request, the table's top writer, and the default owner."""
+    latest = latest_snapshot(state).where(F.col("ddl").contains("labels"))
+    # OPTIONS(labels=[("owner", "someone"), ...]) in the table's definition.
+    label = F.coalesce(*[F.nullif(F.regexp_extract("ddl", rf"""\(\s*["']{k}["']\s*,\s*["']([^"']+)["']\s*\)""", 1), F.lit("")) for k in OWNER_LABELS])
+    labels = (latest.groupBy(F.col("project_id").alias("target_project"), F.col("dataset_id").alias("target_dataset"),
+                             F.col("table_id").alias("target_table")).agg(F.min(label).alias("_label")))
+    by_writer = resolve_owners(cards, jobs_90d, sa)
+    handed_over = (F.col("execution_route") == "PR_HANDOFF") & F.lit(code_owner is not None)
+    return (cards.select("change_set_id", *labels.columns[:3], "execution_route").join(labels, labels.columns[:3], "left").join(by_writer, "change_set_id")
+            .select("change_set_id", F.when(F.col("_label").isNotNull(), F.col("_label")).when(handed_over, F.lit(code_owner))
+                    .otherwise(F.col("owner_principal")).alias("owner_principal"),
+                    F.when(F.col("_label").isNotNull(), "LABEL").when(handed_over, "CODE_OWNER")
+                    .otherwise(F.col("owner_source")).alias("owner_source")))
+
+
 def annotate_runners(query_cards: DataFrame, families: DataFrame, sa: DataFrame) -> DataFrame:
     """Query-family cards with the principal who answers for the family's
     spend: its most frequent runner, or that runner's owner when the runner is

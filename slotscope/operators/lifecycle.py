@@ -68,13 +68,18 @@ def receipts(cs: DataFrame) -> DataFrame:
         realized.alias("realized_usd"), "realized_over_predicted", "state", "applied_at")
 
 
-def open_change_sets(cs: DataFrame, as_of, verified_days: int = 30) -> DataFrame:
+def open_rows(cs: DataFrame, as_of, verified_days: int = 30) -> DataFrame:
     """Sets that block new cards on the same rule and target."""
     now = ts_lit(as_of)
     is_open = (F.col("state").isin(OPEN_STATES)
                | (F.col("state").isin("REJECTED", "ROLLED_BACK") & (F.col("snooze_until") > now))
                | ((F.col("state") == "VERIFIED") & (F.col("applied_at") > days_before(as_of, verified_days))))
-    return cs.where(is_open).select(
+    return cs.where(is_open)
+
+
+def open_change_sets(cs: DataFrame, as_of, verified_days: int = 30) -> DataFrame:
+    """Identity, rules and target of the open sets."""
+    return open_rows(cs, as_of, verified_days).select(
         "change_set_id", "rule_ids", "apply_class", "state", "target_project", "target_dataset", "target_table",
         F.coalesce(F.size("approvals"), F.lit(0)).cast("int").alias("n_approvals"))
 
@@ -95,7 +100,7 @@ def refused_moves(cs: DataFrame, events: DataFrame) -> DataFrame:
     return j.select("change_set_id", "new_state", "state", reason.alias("reason")).where("reason is not null")
 
 
-def _with_entry(state: str | F.Column, as_of, actor: str | F.Column, note: str | F.Column) -> F.Column:
+def with_entry(state: str | F.Column, as_of, actor: str | F.Column, note: str | F.Column) -> F.Column:
     """The history with one entry appended."""
     lit = lambda v: F.lit(v) if isinstance(v, str) else v
     entry = F.struct(lit(state).alias("state"), ts_lit(as_of).alias("at"), lit(actor).alias("actor"), lit(note).cast("string").alias("note"))
@@ -114,7 +119,7 @@ def transition(cs: DataFrame, events: DataFrame, as_of, actor: str = "system",
     j = cs.join(ev, "change_set_id", "left")
     moved = F.col("_new_state").isNotNull() & permitted("state", "_new_state")
     out = j.withColumns({"state": F.when(moved, F.col("_new_state")).otherwise(F.col("state")),
-                         "state_history": F.when(moved, _with_entry(F.col("_new_state"), as_of, actor, F.col("_note")))
+                         "state_history": F.when(moved, with_entry(F.col("_new_state"), as_of, actor, F.col("_note")))
                          .otherwise(F.col("state_history"))})
     return out.select(*cs.columns)
 
@@ -136,7 +141,7 @@ def reopen(cs: DataFrame, requests: DataFrame, as_of, actor: str = "reviewer") -
         return F.when(when, value).otherwise(F.col(column))
 
     return j.withColumn("reason", reason).withColumns({
-        "state_history": change("state_history", _with_entry("PENDING_REVIEW", as_of, actor, F.lower("request"))),
+        "state_history": change("state_history", with_entry("PENDING_REVIEW", as_of, actor, F.lower("request"))),
         "approvals": change("approvals", F.array().cast(cs.schema["approvals"].dataType)),
         "snooze_until": change("snooze_until", F.lit(None).cast("timestamp"), F.col("accepted") & (F.col("request") == "UNSNOOZE")),
         "state": change("state", F.lit("PENDING_REVIEW")),
@@ -198,14 +203,22 @@ def apply_approvals(cs: DataFrame, as_of, actor: str = "system") -> DataFrame:
     return transition(cs, decided, as_of, actor)
 
 
-def money_losing(cs: DataFrame, min_net: float = 0.0) -> DataFrame:
-    """Unsigned pending sets below min_net that are not deliberate no-ops."""
+def unsigned() -> F.Column:
+    return F.coalesce(F.size("approvals"), F.lit(0)) <= 0
+
+
+def losing(net: F.Column, min_net: float = 0.0) -> F.Column:
+    """Whether a card worth ``net`` a month loses money without being a deliberate no-op."""
     no_op = F.coalesce(F.get_json_object("proposed_change_json", "$.no_op") == "true", F.lit(False))
     properly = F.coalesce(F.get_json_object("evidence_json", "$.diagnosis_kind") == "PROPERLY_SIZED", F.lit(False))
-    unsigned = F.coalesce(F.size("approvals"), F.lit(0)) <= 0
-    return cs.where((F.col("state") == "PENDING_REVIEW") & unsigned
-                    & (F.col("net_monthly_value_usd").cast("double") < min_net) & ~no_op & ~properly) \
-        .select("change_set_id", F.col("net_monthly_value_usd").cast("double").alias("net_monthly_value_usd"))
+    return F.coalesce(net.cast("double") < min_net, F.lit(False)) & ~no_op & ~properly
+
+
+def money_losing(cs: DataFrame, min_net: float = 0.0) -> DataFrame:
+    """Unsigned pending sets below min_net that are not deliberate no-ops."""
+    net = F.col("net_monthly_value_usd")
+    return cs.where((F.col("state") == "PENDING_REVIEW") & unsigned() & losing(net, min_net)) \
+        .select("change_set_id", net.cast("double").alias("net_monthly_value_usd"))
 
 
 def retire_money_losing(cs: DataFrame, as_of, min_net: float = 0.0, actor: str = "system") -> DataFrame:

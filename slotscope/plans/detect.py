@@ -10,9 +10,13 @@ from pyspark.sql import functions as F
 from slotscope.operators import capacity as cap
 from slotscope.operators import compile as comp
 from slotscope.operators import detectors as det
-from slotscope.operators import lifecycle, rewrites, scoring, storage, textmining
+from slotscope.operators import collect, directory, lifecycle, rewrites, scoring, storage, textmining
 from slotscope.operators.collect import ingest_recommendations as ingest_recs
 from slotscope.plans.context import Run
+from slotscope.session import new_table_dir
+
+# Spark setting naming who answers for changes that go through a code review.
+CODE_OWNER_CONF = "slotscope.codeOwner"
 
 
 def _recs(run: Run) -> DataFrame:
@@ -199,7 +203,7 @@ def all_findings(run: Run, as_reported: bool = False) -> DataFrame:
           savings_basis="SLOT_EDITIONS", pool_key=F.concat(F.lit("reservation:"), F.col("pool"))),
         f(aps, F.col("rule_id"), 4, pool_key=F.col("pool_key")),
     ]
-    return reduce(DataFrame.unionByName, parts)
+    return det.fill_regions(reduce(DataFrame.unionByName, parts), run.t.table_state_daily)
 
 
 def run_all_detectors(spark: SparkSession, folder: str) -> DataFrame:
@@ -225,8 +229,34 @@ def scored_findings(run: Run) -> DataFrame:
 def compile_change_sets(spark: SparkSession, folder: str) -> DataFrame:
     """New pending change sets compiled from today's findings."""
     run = Run(spark, folder, shared=True)
-    open_sets = lifecycle.open_change_sets(run.t.change_sets, run.as_of)
-    return comp.compile_change_sets(scored_findings(run), open_sets, run.as_of)
+    new = comp.compile_change_sets(scored_findings(run), lifecycle.open_rows(run.t.change_sets, run.as_of), run.as_of)
+    return _with_owners(run, new)
+
+
+def _with_owners(run: Run, cards: DataFrame) -> DataFrame:
+    """The cards with an accountable owner each."""
+    cards = cards.checkpoint()
+    owners = directory.accountable_owners(cards, run.jobs(90), run.t.service_account_owners, run.t.table_state_daily,
+                                          run.spark.conf.get(CODE_OWNER_CONF, None))
+    return cards.drop("owner_principal", "owner_source").join(owners, "change_set_id", "left").select(*cards.columns)
+
+
+def nightly_recommendation_run(spark: SparkSession, folder: str, target_dataset: str | None = None) -> DataFrame:
+    """The change-set store brought up to date with today's findings; writes the next version of the table.
+
+    ``target_dataset`` limits findings and retirements to one dataset and to those tied to none."""
+    run = Run(spark, folder, shared=True)
+    findings = comp.in_dataset(scored_findings(run), target_dataset).checkpoint()
+    kept = comp.update_cards(run.t.change_sets, findings, run.as_of, target_dataset).checkpoint()
+    added = comp.compile_change_sets(findings, lifecycle.open_rows(kept, run.as_of), run.as_of)
+    added = comp.as_store_rows(_with_owners(run, added), run.t.change_sets.schema).withColumn("outcome", F.lit("ADDED"))
+    path = new_table_dir(spark, "change_sets")
+    kept.unionByName(added).write.mode("overwrite").parquet(path)
+    after = spark.read.parquet(path)
+    audit = new_table_dir(spark, "collector_audit")
+    for outcome, n in after.groupBy("outcome").count().orderBy("outcome").collect():
+        collect.append_audit(spark, audit, "nightly_recommendation_run", outcome, n, run_at=run.as_of)
+    return after.select("change_set_id", "state", "outcome", "target_region", "net_monthly_value_usd")
 
 
 def corroborate_findings(spark: SparkSession, folder: str) -> DataFrame:

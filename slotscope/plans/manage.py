@@ -262,11 +262,10 @@ def pending_refreshes(spark: SparkSession, folder: str) -> DataFrame:
     from slotscope.operators import compile as comp
     from slotscope.plans.detect import all_findings
     run = Run(spark, folder, shared=True)
-    open_sets = lifecycle.open_change_sets(run.t.change_sets, run.as_of)
-    f = all_findings(run).withColumn("rule_ids", F.array("rule_id"))
-    return comp.pending_refreshes(f, open_sets).select("change_set_id", "rule_id", "target_project",
-                                                       "target_dataset", "target_table",
-                                                       "gross_monthly_savings_usd")
+    f = comp.every_rule_set(all_findings(run).withColumn("net", F.col("gross_monthly_savings_usd")))
+    return comp.pending_refreshes(f, run.t.change_sets).select(
+        "change_set_id", F.element_at("rule_ids", 1).alias("rule_id"), "target_project", "target_dataset", "target_table",
+        "gross_monthly_savings_usd")
 
 
 def verify_storage_savings(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,26 +3,29 @@
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from slotscope.operators import compile as comp
-from slotscope.operators import config, detectors, verification
+from slotscope.operators import config, detectors, directory, lifecycle, verification
 from slotscope.plans import detect
 from slotscope.plans.context import Run
+from slotscope.sources.tables import read_table
 from tests.conftest import data_dir
 
 NOW = dt.datetime(2026, 7, 1)
 SCORED = ("rule_id string, apply_class int, source string, target_project string, target_dataset string, "
           "target_table string, gross_monthly_savings_usd double, net double, pool_spend_usd double, pool_key string, "
           "spend_kind string, recurring_monthly_cost_usd double, one_time_apply_cost_usd double, confidence double, "
-          "score double, evidence map<string,string>")
+          "score double, evidence map<string,string>, target_region string, observation_days int, savings_basis string")
 OPEN = ("change_set_id string, rule_ids array<string>, apply_class bigint, target_project string, "
         "target_dataset string, target_table string")
 
 
-def finding(rule, target, gross, spend=None, source="CUSTOM_RULE", apply_class=3):
-    return (rule, apply_class, source, *target, gross, gross, spend, "pool", "compute", 0.0, 0.0, 0.5, 1.0, {})
+def finding(rule, target, gross, spend=None, source="CUSTOM_RULE", apply_class=3, region="us", **evidence):
+    return (rule, apply_class, source, *target, gross, gross, spend, "pool", "compute", 0.0, 0.0, 0.5, 1.0, evidence, region, 30, "MIXED")
 
 
 def test_compile_keeps_every_level_and_folds_clustering(spark):
@@ -89,3 +92,80 @@ def test_no_limit_means_every_row(spark):
                                   "target_project string, target_dataset string, target_table string, cost double")
     assert detectors.first_rows(found, None, "cost").count() == 9
     assert [r.cost for r in detectors.first_rows(found, 2, "cost").collect()] == [8.0, 7.0]
+
+
+def stored(spark, rows):
+    """The change-set table with these sets: (id, rules, class, target, region, net, other columns)."""
+    schema = read_table(spark, data_dir("odd"), "change_sets").schema
+    base = {"state": "PENDING_REVIEW", "expires_at": dt.datetime(2026, 8, 1), "created_at": NOW, "approvals": [], "state_history": []}
+    out = []
+    for i, rules, cls, target, region, net, more in rows:
+        row = base | dict(zip(("target_project", "target_dataset", "target_table"), target)) | {
+            "change_set_id": i, "rule_ids": rules, "apply_class": cls, "target_region": region, "net_monthly_value_usd": Decimal(net),
+            "gross_monthly_savings_usd": Decimal(net)} | more
+        out.append(tuple(row.get(f.name) for f in schema))
+    return spark.createDataFrame(out, schema)
+
+
+def night(cs, scored, dataset=None):
+    found = comp.in_dataset(scored, dataset)
+    kept = comp.update_cards(cs, found, NOW, dataset)
+    added = comp.compile_change_sets(found, lifecycle.open_rows(kept, NOW), NOW)
+    return kept.unionByName(comp.as_store_rows(added, cs.schema).withColumn("outcome", F.lit("ADDED"))).checkpoint()
+
+
+def test_nightly_update_gives_each_set_one_outcome(spark):
+    signed = [{"principal": "a@x.com", "at": NOW, "role": "OWNER"}]
+    cs = stored(spark, [
+        ("expired", ["W-02"], 1, ("p1", None, None), "us", 5, {"expires_at": NOW}),
+        ("again", ["W-02"], 1, ("p2", None, None), "us", 5, {}),
+        ("signed", ["W-02"], 1, ("p3", None, None), "us", 5, {"approvals": signed}),
+        ("loses", ["C2-01"], 2, ("p", "d", "l"), "us", -1, {}),
+        ("saved", ["C2-01"], 2, ("p", "d", "s"), "us", -1, {}),
+        ("no-op", ["W-03"], 3, ("p", "R", "r"), "us", -1, {"proposed_change_json": '{"no_op": true}'}),
+        ("folded", ["C1-01", "C3-01"], 3, ("p", "d", "t"), "us", 1, {}),
+        ("applied", ["C3-05"], 3, ("p", "d", "a"), "us", -7, {"state": "APPLIED"}),
+        ("old", ["C3-02"], 3, ("p", "d", "o"), None, 3, {})])
+    scored = spark.createDataFrame([
+        finding("W-02", ("p1", None, None), 6.0), finding("W-02", ("p2", None, None), 7.0), finding("W-02", ("p2", None, None), 8.0, region="eu"),
+        finding("W-02", ("p3", None, None), 9.0), finding("C2-01", ("p", "d", "s"), 4.0, apply_class=2),
+        finding("C3-01", ("p", "d", "t"), 60.0, 100.0), finding("C1-01", ("p", "d", "t"), 20.0, 100.0, apply_class=1),
+        finding("C3-02", ("p", "d", "o"), 11.0, region="eu"), finding("W-03", ("p", "R", "q"), -2.0, diagnosis_kind="PROPERLY_SIZED"),
+        finding("W-03", ("p", "R", "z"), -2.0)], SCORED)
+    after = night(cs, scored)
+    out = {r.change_set_id: (r.outcome, r.state, float(r.net_monthly_value_usd), len(r.state_history)) for r in after.collect()}
+    pending = "PENDING_REVIEW"
+    assert {k: v for k, v in out.items() if not k.startswith("cs-")} == {
+        "expired": ("EXPIRED", "EXPIRED", 5, 1), "again": ("REPRICED", pending, 7, 1), "signed": ("UNCHANGED", pending, 5, 0),
+        "loses": ("RETIRED", "RETIRED", -1, 1), "saved": ("REPRICED", pending, 4, 1), "no-op": ("UNCHANGED", pending, -1, 0),
+        "folded": ("REPRICED", pending, pytest.approx(68), 1), "applied": ("UNCHANGED", "APPLIED", -7, 0), "old": ("REPRICED", pending, 11, 1)}
+    added = {(r.target_project, r.target_table, r.target_region, float(r.net_monthly_value_usd)) for r in after.where("outcome = 'ADDED'").collect()}
+    assert added == {("p1", None, "us", 6.0), ("p2", None, "eu", 8.0), ("p", "q", "us", -2.0)}
+    new = after.where("target_project = 'p1' and outcome = 'ADDED'").first()
+    assert new.finding_summary and new.execution_route and new.proposed_change_json and new.expires_at > NOW and new.rule_ids == ["W-02"]
+
+    once_more = night(after.drop("outcome"), scored)
+    assert {r.outcome for r in once_more.collect()} == {"REPRICED", "UNCHANGED"} and once_more.count() == after.count()
+
+
+def test_nightly_update_of_one_dataset(spark):
+    cs = stored(spark, [("here", ["C2-01"], 2, ("p", "d", "t"), "us", -1, {}), ("there", ["C2-01"], 2, ("p", "e", "t"), "us", -1, {}),
+                        ("nowhere", ["W-02"], 2, ("p", None, None), "us", -1, {})])
+    scored = spark.createDataFrame([finding("C3-05", ("p", d, "x"), 5.0) for d in ("d", "e", None)], SCORED)
+    out = night(cs, scored, "d")
+    assert {(r.change_set_id, r.outcome) for r in out.where("outcome != 'ADDED'").collect()} == {
+        ("here", "RETIRED"), ("there", "UNCHANGED"), ("nowhere", "RETIRED")}
+    assert {r.target_dataset for r in out.where("outcome = 'ADDED'").collect()} == {"d", None}
+
+
+def test_owner_label_and_code_owner_come_first(spark):
+    day = dt.date(2026, 7, 1)
+    state = spark.createDataFrame([(day, "p", "d", "t", 'CREATE TABLE x OPTIONS(labels=[("cost", "1"), ("team", "growth")])'), (day, "p", "d", "u", None)],
+                                  "snapshot_date date, project_id string, dataset_id string, table_id string, ddl string")
+    cards = spark.createDataFrame([("a", "p", "d", "t", "PR_HANDOFF"), ("b", "p", "d", "u", "PR_HANDOFF"), ("c", "p", "d", "u", "AUTO")],
+                                  "change_set_id string, target_project string, target_dataset string, target_table string, execution_route string")
+    jobs = spark.createDataFrame([("ann@x.com", ("p", "d", "u"))],
+                                 "user_email string, destination_table struct<project_id:string,dataset_id:string,table_id:string>")
+    sa = read_table(spark, data_dir("odd"), "service_account_owners")
+    out = {r.change_set_id: (r.owner_principal, r.owner_source) for r in directory.accountable_owners(cards, jobs, sa, state, "code@x.com").collect()}
+    assert out == {"a": ("growth", "LABEL"), "b": ("code@x.com", "CODE_OWNER"), "c": ("ann@x.com", "TOP_WRITER")}

@@ -1,5 +1,5 @@
 """Smaller building blocks: column mapping, schema conform, fallback sizing,
-edition rates, region registry merge, refresh matching."""
+edition rates, region registry merge."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import types as T
 
-from slotscope.operators import capacity, compile as comp, config, objects
+from slotscope.operators import capacity, config, objects
 from slotscope.sources import mapping
 
 
@@ -59,19 +59,6 @@ def test_region_registry_merge(spark):
     assert not out["us"].included and out["us"].dataset_count == 0 and not out["us"].is_new_alert
 
 
-def test_pending_refresh_matches_exact_rule_set(spark):
-    findings = spark.createDataFrame([(["C3-01", "C1-01"], "C3-01", "p", "d", "t"), (["C2-01"], "C2-01", "p", "d", "t")],
-                                     "rule_ids array<string>, rule_id string, target_project string, "
-                                     "target_dataset string, target_table string")
-    open_sets = spark.createDataFrame([("cs-1", "PENDING_REVIEW", 0, ["C1-01", "C3-01"], "p", "d", "t"),
-                                       ("cs-2", "PENDING_REVIEW", 1, ["C2-01"], "p", "d", "t"),
-                                       ("cs-3", "APPROVED", 0, ["C2-01"], "p", "d", "t")],
-                                      "change_set_id string, state string, n_approvals int, rule_ids array<string>, "
-                                      "target_project string, target_dataset string, target_table string")
-    out = {r.change_set_id: r.rule_id for r in comp.pending_refreshes(findings, open_sets).collect()}
-    assert out == {"cs-1": "C3-01"}
-
-
 def test_native_recommendations_priced_against_table_spend(spark):
     from slotscope.operators import detectors as det
     # Recommendation payloads made up for the test.
