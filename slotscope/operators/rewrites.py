@@ -21,15 +21,17 @@ def day_as_range(text: Column) -> Column:
                             "($1 >= TIMESTAMP($2) AND $1 < TIMESTAMP(DATE_ADD($2, INTERVAL 1 DAY)))")
 
 
-def join_on_shared_column(text: Column) -> Column:
-    """Two tables combined without a condition, joined on the first column that the text takes from both."""
-    pair = rf"(?i)\bFROM\s+({TABLE}\s+(?:AS\s+)?(\w+))(?:\s*,\s*|\s+CROSS\s+JOIN\s+)({TABLE}\s+(?:AS\s+)?(\w+))"
+def join_on_condition(text: Column) -> Column:
+    """Two tables combined without a condition, joined on the equality of their columns that WHERE asks for.
+
+    Without one, or where OR or NOT may lift it, there is nothing to suggest."""
+    pair = rf"(?i)\bFROM\s+({TABLE}\s+(?:AS\s+)?(\w+))(?:\s*,\s*|\s+CROSS\s+JOIN\s+)({TABLE}\s+(?:AS\s+)?(\w+))\s+(WHERE\b{BALANCED})"
     part = lambda k: F.regexp_extract(text, pair, k)
-    plain = F.regexp_replace(text, "`[^`]*`", "")
-    columns = lambda alias: F.regexp_extract_all(plain, F.concat(F.lit(r"\b"), alias, F.lit(r"\.(\w+)")), F.lit(1))
-    shared = F.get(F.array_intersect(columns(part(2)), columns(part(4))), F.lit(0))
-    joined = F.concat(F.lit("FROM "), part(1), F.lit(" INNER JOIN "), part(3), F.lit(" ON "),
-                      part(2), F.lit("."), shared, F.lit(" = "), part(4), F.lit("."), shared)
+    side = lambda k: F.concat(part(k), F.lit(r"\.\w+\b"))
+    equality = F.concat(F.lit(r"(?i)\b(?:"), side(2), F.lit(r"\s*=\s*"), side(4), F.lit("|"), side(4), F.lit(r"\s*=\s*"), side(2),
+                        F.lit(r")(?!\s*[-+*/|(.])"))
+    condition = F.regexp_substr(F.when(~part(5).rlike(r"(?i)\b(?:OR|NOT)\b"), part(5)), equality)
+    joined = F.concat(F.lit("FROM "), part(1), F.lit(" INNER JOIN "), part(3), F.lit(" ON "), condition, F.lit(" "), part(5))
     return F.when(part(0) != "", F.replace(text, part(0), joined))
 
 
@@ -57,7 +59,7 @@ def without_final_sort(text: Column) -> Column:
 
 REWRITES = {
     "C4-03": day_as_range,
-    "C4-05": join_on_shared_column,
+    "C4-05": join_on_condition,
     "C4-06": not_in_as_not_exists,
     "C4-07": approximate_distinct,
     "C4-08": volatile_calls_as_parameters,

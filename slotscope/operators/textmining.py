@@ -26,6 +26,9 @@ RATIOS = {
 DATE_FUNCTIONS = ["DATE", "TIMESTAMP_TRUNC", "DATETIME", "EXTRACT"]
 VOLATILE_CALLS = ["CURRENT_TIMESTAMP()", "CURRENT_DATE()", "NOW()", "RAND()", "SESSION_USER()"]
 DEFAULT_RATIO = 0.25
+NAME = r"[\w.`]+"
+# Words that can follow a table without an alias.
+AFTER_TABLE = r"(?:JOIN|INNER|LEFT|RIGHT|FULL|CROSS|ON|USING|WHERE|GROUP|ORDER|HAVING|LIMIT|UNION)\b"
 
 
 def rule_ratios() -> dict:
@@ -39,18 +42,11 @@ def ratio_of(rule: F.Column) -> F.Column:
 
 def _joins_itself(flat: F.Column) -> F.Column:
     """A table with an alias after FROM comes up again, with an alias, after a later JOIN."""
-    uses = F.regexp_extract_all(flat, F.lit(r"\b((?:FROM|JOIN) [\w.`]+) (?:AS )?\w+"), F.lit(1))
+    uses = F.regexp_extract_all(flat, F.lit(rf"\b((?:FROM|JOIN) {NAME})(?= (?:AS )?(?!{AFTER_TABLE})\w)"), F.lit(1))
     return F.exists(F.transform(uses, lambda use, i: use.startswith("FROM ") & F.array_contains(
         F.slice(uses, i + 1, F.size(uses)), F.concat(F.lit("JOIN "), F.substring_index(use, " ", -1)))), lambda x: x)
 
 
-def _lists_two_tables(flat: F.Column) -> F.Column:
-    """A FROM clause that is just two names with a comma between them."""
-    clauses = F.slice(F.split(flat, "FROM "), 2, F.length(flat) + 1)
-    names = lambda clause: F.split(F.trim(F.element_at(F.split(clause, "WHERE|GROUP|ORDER"), 1)), " ?, ?")
-    return F.exists(clauses, lambda c: (F.size(names(c)) == 2) & F.forall(names(c), lambda n: n.rlike(r"^[\w.`]+$")))
-
-
 def antipattern_matches(text: F.Column) -> F.Column:
     """Array of (rule_id, reduction_ratio) structs for every anti-pattern in the text."""
     upper = F.upper(text)
@@ -61,7 +57,7 @@ def antipattern_matches(text: F.Column) -> F.Column:
         "C4-01": flat.rlike(r"\bSELECT \*"),
         "C4-03": F.arrays_overlap(filtered_by, F.array(*map(F.lit, DATE_FUNCTIONS))),
         "C4-04": _joins_itself(flat),
-        "C4-05": upper.contains("CROSS JOIN") | _lists_two_tables(flat),
+        "C4-05": upper.contains("CROSS JOIN") | flat.rlike(rf"\bFROM {NAME} ?, ?{NAME}(?: (?:WHERE|GROUP|ORDER)\b| ?$)"),
         "C4-06": tight.contains("NOT IN(SELECT"),
         "C4-07": tight.rlike(r"\bCOUNT\(DISTINCT\b"),
         "C4-08": reduce(or_, (upper.contains(call) for call in VOLATILE_CALLS)),

@@ -12,8 +12,12 @@ CASES = [
     ("C4-03", "SELECT a FROM t WHERE DATE(ts) = CURRENT_DATE() GROUP BY a",
      "SELECT a FROM t WHERE (ts >= TIMESTAMP(CURRENT_DATE()) AND ts < TIMESTAMP(DATE_ADD(CURRENT_DATE(), INTERVAL 1 DAY))) GROUP BY a"),
     ("C4-03", "SELECT a FROM t WHERE EXTRACT(ts) = 4", None),
-    ("C4-05", "SELECT x.k, y.k FROM `p.d.t` x, `p.d.u` AS y WHERE x.n > 1",
-     "SELECT x.k, y.k FROM `p.d.t` x INNER JOIN `p.d.u` AS y ON x.k = y.k WHERE x.n > 1"),
+    ("C4-05", "SELECT x.k, y.k FROM `p.d.t` x, `p.d.u` AS y WHERE x.n > 1", None),
+    ("C4-05", "SELECT x.name, y.name FROM t x CROSS JOIN u y WHERE x.n > 1 AND x.id = y.ref",
+     "SELECT x.name, y.name FROM t x INNER JOIN u y ON x.id = y.ref WHERE x.n > 1 AND x.id = y.ref"),
+    ("C4-05", "SELECT 1 FROM t x, u AS y WHERE y.ref=x.id GROUP BY 1", "SELECT 1 FROM t x INNER JOIN u AS y ON y.ref=x.id WHERE y.ref=x.id GROUP BY 1"),
+    ("C4-05", "SELECT 1 FROM t x, u y WHERE x.id = y.ref OR x.n = 1", None),
+    ("C4-05", "SELECT 1 FROM t x, u y WHERE x.id = y.ref + 1", None),
     ("C4-05", "SELECT n FROM `p.d.t` CROSS JOIN `p.d.u`", None),
     ("C4-06", "SELECT k FROM t WHERE k NOT IN (SELECT k FROM u WHERE f(z) = 1) AND k > 0",
      "SELECT k FROM t WHERE NOT EXISTS (SELECT 1 FROM (SELECT k AS listed_value FROM u WHERE f(z) = 1) AS listed "

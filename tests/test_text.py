@@ -104,6 +104,8 @@ def test_antipattern_rules(spark):
         "SELECT a.x FROM p.d.t a JOIN p.d.t AS b ON a.k = b.k": {"C4-04"},
         "SELECT a.x FROM p.d.t a JOIN p.d.u b ON a.k = b.k": set(),
         "SELECT 1 FROM a, b WHERE a.k = b.k": {"C4-05"}, "SELECT 1 FROM a, b, c": set(),
+        "SELECT 1 FROM orders, lineitem WHERE a=1": {"C4-05"}, "SELECT 1 FROM d.user_groups, u": {"C4-05"}, "SELECT 1 FROM a , b\n": {"C4-05"},
+        "SELECT 1 FROM a, b_ORDER_x c": set(), "SELECT 1 FROM t a JOIN u JOIN t b": {"C4-04"}, "SELECT 1 FROM t JOIN t ON x = y": set(),
         "SELECT a FROM t CROSS JOIN u": {"C4-05"}, "SELECT 1 FROM t WHERE k not in ( SELECT k FROM u)": {"C4-06"},
         "SELECT COUNT( DISTINCT u) FROM t": {"C4-07"}, "SELECT current_date() FROM t": {"C4-08"},
         "SELECT a FROM t ORDER BY a": {"C4-09"}, "SELECT a FROM t ORDER BY a LIMIT 5": set(), None: set(),
