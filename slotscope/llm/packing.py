@@ -1,10 +1,10 @@
 """Best-fit packing of documents into training sequences of several permitted lengths.
 
 Documents are measured in words. Those longer than the longest sequence are cut.
-From the longest piece on, each new sequence is filled with the largest pieces that
-still fit. This is tried for every permitted length, and the one with the least cost
-for each word it holds is opened. In the end each sequence shrinks to
-the shortest permitted length that holds its contents.
+From the longest piece on, each goes to the open sequence that it fills best. If it
+fits in none, a new one is opened. How well the waiting pieces could fill it is tried for every
+permitted length, and the length with the least cost for each word is taken. In the end each
+sequence shrinks to the shortest permitted length that holds its contents.
 
 Documents are packed with their neighbours in the table, some megabytes of text at a
 time, so a training order survives and no task holds more than that.
@@ -14,13 +14,15 @@ Documents without words (null, empty) have nothing to pack. Every other word is
 
 from __future__ import annotations
 
-from bisect import bisect_left, bisect_right
+from bisect import bisect_left, bisect_right, insort
+from collections import Counter
 from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, functions as F
 
 from slotscope.llm import textblocks as tb
 
@@ -31,36 +33,56 @@ SEQUENCE_COST = 16
 
 def pack(lengths: Sequence[int], capacities: Sequence[int] = CAPACITIES, sequence_cost: float = SEQUENCE_COST,
          ) -> list[tuple[int, list[int]]]:
-    """(capacity, members) of each sequence; members are indexes of ``lengths``."""
+    """(capacity, members) of each sequence; members are indexes of ``lengths``. Sequences and members are in order."""
     capacities = sorted(capacities)
-    waiting: dict[int, list[int]] = {}
-    for i in sorted(range(len(lengths)), key=lambda i: -i):
-        waiting.setdefault(lengths[i], []).append(i)
+    waiting = Counter(lengths)
     sizes = sorted(waiting)
-    out = []
-    while sizes:
+    gaps: list[int] = []  # of the open sequences, each once
+    open_: dict[int, list[list[int]]] = {}
+
+    def cheapest(size: int) -> int:
         best = None
-        for capacity in capacities[bisect_left(capacities, sizes[-1]):]:
-            chosen, gap = [], capacity
-            at = len(sizes)
+        for capacity in capacities[bisect_left(capacities, size):]:
+            gap, at = capacity, len(sizes)
             while (at := bisect_right(sizes, gap, 0, at)) > 0:
-                size = sizes[at - 1]
-                n = min(len(waiting[size]), gap // size)
-                chosen.append((size, n))
-                gap -= n * size
+                gap -= min(waiting[sizes[at - 1]], gap // sizes[at - 1]) * sizes[at - 1]
                 at -= 1
-            filled = capacity - gap
-            cost = (capacity + sequence_cost) / filled
+            cost = (capacity + sequence_cost) / (capacity - gap)
             if best is None or cost <= best[0]:
-                best = cost, filled, chosen
-        _, filled, chosen = best
-        members = []
-        for size, n in chosen:
-            members += [waiting[size].pop() for _ in range(n)]
-            if not waiting[size]:
-                del sizes[bisect_left(sizes, size)]
-        out.append((capacities[bisect_left(capacities, filled)], members))
-    return out
+                best = cost, capacity
+        return best[1]
+
+    for i in sorted(range(len(lengths)), key=lambda i: (-lengths[i], i)):
+        size = lengths[i]
+        at = bisect_left(gaps, size)
+        if at < len(gaps):
+            gap = gaps[at]
+            members = open_[gap].pop()
+            if not open_[gap]:
+                del gaps[at], open_[gap]
+        else:
+            gap, members = cheapest(size), []
+        waiting[size] -= 1
+        if not waiting[size]:
+            sizes.pop()  # pieces come from the longest on
+        members.append(i)
+        if gap - size not in open_:
+            insort(gaps, gap - size)
+        open_.setdefault(gap - size, []).append(members)
+    done = [sorted(members) for group in open_.values() for members in group]
+    return [(capacities[bisect_left(capacities, sum(lengths[i] for i in members))], members) for members in sorted(done)]
+
+
+def in_written_order(docs: DataFrame) -> DataFrame:
+    """The rows of a Parquet table in the order in which Spark wrote them; reading alone takes large files first.
+
+    Tables that don't come from files stay as they are."""
+    part = F.regexp_extract("_metadata.file_name", r"part-(\d+)", 1).try_cast("long")
+    try:
+        placed = docs.select("*", F.struct(part, "_metadata.file_name", "_metadata.row_index").alias("_place"))
+    except AnalysisException:
+        return docs
+    return placed.orderBy("_place").select(docs.columns)
 
 
 def pack_documents(docs: DataFrame, capacities: Sequence[int] = CAPACITIES, sequence_cost: float = SEQUENCE_COST) -> DataFrame:

@@ -93,3 +93,40 @@ def test_pack_odd_rows(table):
     out = packing.pack_documents(table(rows)).collect()
     assert sorted(p.doc_id or -1 for r in out for p in r.pieces) == [-1, 3, 3, 4, 5, 6, 7, 8]
     assert packing.pack_documents(table([])).count() == 0
+
+
+def best_fit(lengths, capacity):
+    """Plain best-fit from the longest piece on, for one permitted length."""
+    bins = []
+    for i in sorted(range(len(lengths)), key=lambda i: (-lengths[i], i)):
+        fits = [b for b in bins if sum(lengths[j] for j in b) + lengths[i] <= capacity]
+        if fits:
+            max(fits, key=lambda b: sum(lengths[j] for j in b)).append(i)
+        else:
+            bins.append([i])
+    return sorted(sum(lengths[j] for j in b) for b in bins)
+
+
+def test_pack_is_best_fit():
+    rng = random.Random(4)
+    for _ in range(60):
+        lengths = [rng.randrange(1, 101) for _ in range(rng.randrange(120))]
+        assert sorted(sum(lengths[i] for i in m) for _, m in packing.pack(lengths, (100,), 1)) == best_fit(lengths, 100)
+
+
+def test_written_order_survives(spark, table, tmp_path):
+    sizes = [5, 900, 20, 300, 1, 700, 40, 8]  # rows per file; large files are read first
+    docs = table([(i, " ".join(prose(i, 30))) for i in range(sum(sizes))]).coalesce(1)
+    start = 0
+    for k, n in enumerate(sizes):
+        docs.where(f"doc_id >= {start} and doc_id < {start + n}").write.parquet(f"{tmp_path}/{k}")
+        for f in (tmp_path / str(k)).glob("part-*.parquet"):
+            (tmp_path / "all").mkdir(exist_ok=True)
+            f.rename(tmp_path / "all" / f"part-{k + 99997:05d}-x.parquet")  # also where numbers grow longer
+        start += n
+    read = spark.read.parquet(f"{tmp_path}/all")
+    assert [r.doc_id for r in packing.in_written_order(read).collect()] == list(range(start))
+    assert packing.in_written_order(read).columns == read.columns
+    firsts = [min(p.doc_id for p in r.pieces) for r in packing.pack_documents(packing.in_written_order(read), (64, 128)).collect()]
+    assert sum(a > b for a, b in zip(firsts, firsts[1:])) == 0
+    assert packing.in_written_order(docs.limit(3).checkpoint()).count() == 3
