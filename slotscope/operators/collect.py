@@ -10,6 +10,7 @@ never rewritten.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from slotscope.functions.columns import JOB_KEY, TABLE_KEY, lower_trim, to_instant, ts_lit
+from slotscope.sources.slices import SlicedTable, load_isolated
 
 MUTABLE_JOB_COLUMNS = ["state", "end_time", "duration_ms", "total_bytes_billed", "total_slot_ms", "error_json",
                        "collected_at"]
@@ -47,8 +49,11 @@ def read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 def write_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> None:
-    """Dynamic partition overwrite: only the partitions present in ``df`` are replaced."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    """Dynamic partition overwrite: only the partitions present in ``df`` are replaced.
+
+    Rows are gathered by partition first, so that tasks don't each write a small file into every one; large
+    partitions are split."""
+    (df.hint("rebalance", *partition_cols).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_cols).parquet(path))
 
 
@@ -189,15 +194,92 @@ def snapshot_tables_slice(source: DataFrame, snapshot_date, ops_dataset: str, te
     return rows
 
 
-def replace_slices(df: DataFrame, path: str, keys: list[str]) -> None:
-    """Atomically replace the (date, region[, kind]) slices present in ``df``."""
-    write_partitions(df, path, keys)
-
-
-def expire_partitions(df: DataFrame, as_of_date, retention_days: int) -> DataFrame:
-    """Rows of snapshot dates within retention (d >= as_of - retention)."""
-    cutoff = F.date_sub(F.lit(as_of_date).cast("date"), retention_days)
-    return df.where(F.col("snapshot_date") >= cutoff)
+def expired(slices: list[dict], as_of_date: dt.date, retention_days: int) -> list[dict]:
+    """The slices whose snapshot_date is older than the retention (d < as_of - retention)."""
+    return [s for s in slices if dt.date.fromisoformat(str(s["snapshot_date"])) < as_of_date - dt.timedelta(days=retention_days)]
+
+
+PARTITION_SOURCE = ["region", "project_id", "dataset_id"]
+
+
+def snapshot_partitions(sources: DataFrame, read: Callable[[list[str]], DataFrame], table: SlicedTable, snapshot_date, audit: str,
+                        run_at=None) -> DataFrame:
+    """Snapshot the partitions of many datasets, each of which may fail on its own.
+
+    ``sources`` (region, project_id, dataset_id, source) lists the datasets and ``read`` returns the rows of
+    those named, with their ``source``. All are read together; a broken one is found by
+    halving, is audited and keeps what ``table`` has of it for this date. Returns the sources with their ``status``
+    and the tables, partitions and bytes that the snapshot gained."""
+    spark = sources.sparkSession
+    parts, broken = [], []
+
+    def skip(source: str, error: Exception) -> None:
+        broken.append(source)
+        append_audit(spark, audit, f"table_partitions_daily {source}", "SKIPPED", 0, str(error), run_at)
+
+    load_isolated([r.source for r in sources.select("source").distinct().orderBy("source").toLocalIterator()],
+                  lambda names: parts.append(read(names).dropDuplicates().checkpoint()), skip)
+    columns = table.read().columns
+    empty = table.read().limit(0).withColumn("source", F.lit(""))
+    rows = reduce(DataFrame.unionByName, [p.withColumn("snapshot_date", F.lit(snapshot_date).cast("date")).select(*columns, "source") for p in parts], empty)
+    skipped = sources.where(F.col("source").isin(broken))
+    earlier = table.read().where(F.col("snapshot_date") == F.lit(snapshot_date)).join(skipped.select(*PARTITION_SOURCE), PARTITION_SOURCE, "left_semi")
+    regions = [r.region for r in sources.select("region").distinct().collect()]
+    table.replace(rows.select(columns).unionByName(earlier.select(columns)), [{"snapshot_date": snapshot_date, "region": r} for r in regions])
+    gained = rows.groupBy("source").agg(
+        F.count_distinct("table_id").alias("tables"), F.count_distinct("table_id", "partition_id").alias("partitions"),
+        F.sum(F.coalesce("total_logical_bytes", F.lit(0))).alias("total_logical_bytes"))
+    status = F.when(F.col("source").isin(broken), "SKIPPED").otherwise("OK")
+    return sources.join(gained, "source", "left").select(
+        *PARTITION_SOURCE, status.alias("status"), *[F.coalesce(c, F.lit(0)).alias(c) for c in gained.columns[1:]])
+
+
+LEDGER_SCHEMA = "region string, window_start timestamp, window_end timestamp, load_run int, rows_read bigint, jobs_loaded bigint"
+
+
+def backfill_jobs(spark: SparkSession, regions: list[str], read: Callable[[DataFrame], DataFrame], target: str, ledger: str, audit: str,
+                  as_of, load_run: int, days: int = MAX_LOOKBACK_DAYS) -> None:
+    """Load the job history of each region in windows of 24 hours, oldest first, and note every loaded window.
+
+    ``read`` returns the feed's rows for a table of windows (region, window_start, window_end). Windows in the
+    ledger are never read again. All others are loaded together and committed by a row in the ledger. If that
+    fails, halves are tried until the failing windows are alone. Nothing of such a window is kept, and
+    its region stops there until the next run, while the other regions go on."""
+    end = to_instant(as_of)
+    starts = [end - dt.timedelta(days=d) for d in range(days, 0, -1)]
+    before = read_or_none(spark, ledger)
+    done = {(r.region, r.at) for r in before.select("region", F.unix_seconds("window_start").alias("at")).collect()} if before is not None else set()
+    windows = [(region, s) for s in starts for region in sorted(regions) if (region, int(s.timestamp())) not in done]
+    stopped = set()
+
+    def load(group: list) -> None:
+        at = spark.createDataFrame([(r, int(s.timestamp())) for r, s in group], "region string, at long").select(
+            "region", F.timestamp_seconds("at").alias("window_start"), F.timestamp_seconds(F.col("at") + 86400).alias("window_end"))
+        rows = read(at)
+        jobs = latest_versions(conform_jobs(rows.drop("window_start", "window_end"))).withColumn("creation_date", F.to_date("creation_time"))
+        window = F.date_format(F.timestamp_seconds(F.lit(int(starts[0].timestamp())) + F.floor(
+            (F.unix_micros("creation_time") - int(starts[0].timestamp()) * 1_000_000) / 86_400_000_000) * 86400), "yyyyMMdd-HHmm")
+        write_partitions(jobs.withColumns({"load_window": window, "load_region": F.col("region")}), target, ["load_region", "load_window"])
+        read_ = rows.groupBy("region", "window_start").agg(F.count("*").alias("rows_read"), F.count_distinct("project_id", "job_id").alias("jobs_loaded"))
+        loaded = at.join(read_, ["region", "window_start"], "left").select(
+            "region", "window_start", "window_end", F.lit(load_run).alias("load_run"), F.coalesce("rows_read", F.lit(0)).alias("rows_read"),
+            F.coalesce("jobs_loaded", F.lit(0)).alias("jobs_loaded"))
+        loaded.coalesce(1).write.mode("append").parquet(ledger)
+
+    def stop(window: tuple, error: Exception) -> None:
+        stopped.add(window[0])
+        append_audit(spark, audit, f"backfill_jobs {window[0]} {window[1].isoformat()}", "FAILED", 0, str(error), as_of)
+
+    load_isolated(windows, load, stop, lambda window: window[0] not in stopped)
+
+
+def rows_in_windows(feed: DataFrame, windows: DataFrame) -> DataFrame:
+    """The feed's rows created in the windows of their region, with the window."""
+    span = windows.agg(F.min("window_start"), F.max("window_end")).first()
+    near = feed.where((F.col("creation_time") >= F.lit(span[0])) & (F.col("creation_time") < F.lit(span[1])))
+    day = lambda at: F.floor((F.unix_micros(at) - F.unix_micros(F.lit(span[0]))) / 86_400_000_000)
+    return (near.withColumn("_day", day("creation_time")).join(windows.withColumn("_day", day("window_start")), ["region", "_day"])
+            .drop("_day"))
 
 
 def dataset_options_snapshot(schemata: DataFrame, options: DataFrame | None = None) -> DataFrame:

@@ -7,6 +7,8 @@ folder itself is only read.
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,11 +16,13 @@ from pyspark.sql import functions as F
 
 from slotscope.operators import collect as col
 from slotscope.operators import maintenance as mnt
+from slotscope.operators import objects as obj
 from slotscope.functions.columns import OPS_DATASET, TEMP_INFIX, ts_lit
 from slotscope.operators.costing import latest_snapshot
 from slotscope.operators.detectors import detect_date_shards
 from slotscope.plans.context import Run
 from slotscope.session import new_table_dir, shared_dir
+from slotscope.sources.slices import SlicedTable
 from slotscope.sources.tables import SNAPSHOT_TABLES
 
 JOB_OUTPUT = ["region", "project_id", "job_id", "state", "creation_time", "end_time", "duration_ms",
@@ -50,23 +54,33 @@ def collect_hourly_slots(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(path).drop("run_id")
 
 
+def _snapshot_table(run: Run, name: str, keys: list[str], schema=None) -> SlicedTable:
+    """A new, empty table for snapshots of this kind, partitioned by ``keys``."""
+    table = SlicedTable(run.spark, f"{name}_{uuid.uuid4().hex[:12]}", keys)
+    return table.create(schema or getattr(run.t, name).schema)
+
+
+def _covered(source: DataFrame, keys: list[str]) -> list[dict]:
+    """The slices of the latest snapshot that a load of ``source`` stands for: all that any date has."""
+    day = source.select(F.max("snapshot_date")).first()[0]
+    return [{"snapshot_date": day} | r.asDict() for r in source.select(*keys[1:]).distinct().collect()]
+
+
 def collect_table_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    """Today's table-state slice per region written twice (replace, not append)."""
+    """Today's table-state slice of every region; regions without tables any more are emptied."""
     run = Run(spark, folder)
-    src = latest_snapshot(run.t.table_state_daily)
-    snap_date = src.select(F.max("snapshot_date")).first()[0]
-    path, audit = new_table_dir(spark, "table_state_daily"), new_table_dir(spark, "collector_audit")
-    rows = col.snapshot_tables_slice(src.drop("snapshot_date"), snap_date, OPS_DATASET, TEMP_INFIX)
+    keys = ["snapshot_date", "region"]
+    table, audit = _snapshot_table(run, "table_state_daily", keys), new_table_dir(spark, "collector_audit")
     try:
-        for _ in range(2):
-            col.replace_slices(rows, path, ["snapshot_date", "region"])
+        src = latest_snapshot(run.t.table_state_daily)
+        rows = col.snapshot_tables_slice(src.drop("snapshot_date"), src.select(F.max("snapshot_date")).first()[0], OPS_DATASET, TEMP_INFIX)
+        table.replace(rows, _covered(run.t.table_state_daily, keys))
     except Exception as exc:  # an unavailable source is audited as SKIPPED, earlier slices stay
-        col.append_audit(spark, audit, "table_state_daily", "SKIPPED", 0, str(exc)[:500], run_at=run.as_of)
+        col.append_audit(spark, audit, "table_state_daily", "SKIPPED", 0, str(exc), run_at=run.as_of)
         raise
-    col.append_audit(spark, audit, "table_state_daily", "OK", spark.read.parquet(path).count(), run_at=run.as_of)
-    return spark.read.parquet(path).select("snapshot_date", "region", "project_id", "dataset_id", "table_id",
-                                           "table_type", "total_logical_bytes", "total_physical_bytes",
-                                           "time_travel_physical_bytes")
+    col.append_audit(spark, audit, "table_state_daily", "OK", table.read().count(), run_at=run.as_of)
+    return table.read().select("snapshot_date", "region", "project_id", "dataset_id", "table_id", "table_type",
+                               "total_logical_bytes", "total_physical_bytes", "time_travel_physical_bytes")
 
 
 def collect_metadata_snapshots(spark: SparkSession, folder: str) -> DataFrame:
@@ -78,25 +92,31 @@ def collect_metadata_snapshots(spark: SparkSession, folder: str) -> DataFrame:
                        ("table_partitions_daily", ["snapshot_date", "region"]),
                        ("dataset_state_daily", ["snapshot_date", "region"]),
                        ("object_state_raw_daily", ["snapshot_date", "region", "kind"])):
-        path = new_table_dir(spark, name)
         try:
+            table = _snapshot_table(run, name, keys)
             rows = latest_snapshot(getattr(run.t, name)).dropDuplicates()
             if name == "dataset_state_daily":
                 rows = col.dataset_options_snapshot(rows)
-            col.replace_slices(rows, path, keys)
-            written = spark.read.parquet(path)
+            table.replace(rows, _covered(getattr(run.t, name), keys))
+            written = table.read()
             kind = F.col("kind") if name == "object_state_raw_daily" else F.lit(None).cast("string")
             counts = (written.groupBy(kind.alias("kind")).agg(F.count(F.lit(1)).alias("rows"))
                       .select(F.lit(name).alias("target"), "kind", "rows", F.lit("OK").alias("status")))
             results.append(counts)
             col.append_audit(spark, audit, name, "OK", written.count(), run_at=run.as_of)
         except Exception as exc:  # one failing source must not stop the others
-            col.append_audit(spark, audit, name, "SKIPPED", 0, str(exc)[:500], run_at=run.as_of)
+            col.append_audit(spark, audit, name, "SKIPPED", 0, str(exc), run_at=run.as_of)
             results.append(spark.createDataFrame([(name, None, 0, "SKIPPED")],
                                                  "target string, kind string, rows bigint, status string"))
     return reduce(DataFrame.unionByName, results)
 
 
+def collect_dataset_partitions(run: Run, sources: DataFrame, read: Callable[[list[str]], DataFrame]) -> DataFrame:
+    """Snapshot of the partitions of all datasets in ``sources``, with what each one added."""
+    table = _snapshot_table(run, "table_partitions_daily", ["snapshot_date", "region"])
+    return col.snapshot_partitions(sources, read, table, run.as_of.date(), new_table_dir(run.spark, "collector_audit"), run.as_of)
+
+
 def ingest_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     """The recommendation feed upserted into one row per recommendation."""
     run = Run(spark, folder)
@@ -125,16 +145,14 @@ def hydrate_query_previews(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def expire_snapshot_partitions(spark: SparkSession, folder: str) -> DataFrame:
-    """Each snapshot table rewritten as a new version holding only the dates
-    within its retention (partitioned by snapshot_date, rows unchanged); the
-    kept dates with their row counts."""
+    """The dates left in each snapshot table, with their rows, after those past its retention are dropped."""
     run = Run(spark, folder)
     frames = []
     for name in SNAPSHOT_TABLES:
-        kept = col.expire_partitions(getattr(run.t, name), run.as_of.date(), col.RETENTION_DAYS[name])
-        path = new_table_dir(spark, name)
-        col.write_partitions(kept, path, ["snapshot_date"])
-        frames.append(spark.read.parquet(path).groupBy("snapshot_date").agg(F.count(F.lit(1)).alias("rows"))
+        table = _snapshot_table(run, name, ["snapshot_date"])
+        table.replace(getattr(run.t, name))
+        table.drop(col.expired(table.slices(), run.as_of.date(), col.RETENTION_DAYS[name]))
+        frames.append(table.read().groupBy("snapshot_date").agg(F.count(F.lit(1)).alias("rows"))
                       .select(F.lit(name).alias("target"), "snapshot_date", "rows"))
     return reduce(DataFrame.unionByName, frames)
 
@@ -247,3 +265,10 @@ def build_daily_rollup(spark: SparkSession, folder: str) -> DataFrame:
     mnt.write_daily_rollup(costed, path, (run.as_of - dt.timedelta(days=7)).date())
     return spark.read.parquet(path).select("day", "project_id", "billing_mode", "jobs", "bytes_billed", "slot_ms",
                                            "est_cost_usd")
+
+
+def object_settings_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every setting of reservations, commitments, views and other objects, with the dates on which each value held."""
+    objects = Run(spark, folder).t.object_state_raw_daily
+    obj.broken_objects(objects).write.mode("overwrite").parquet(new_table_dir(spark, "broken_objects"))
+    return obj.settings_history(objects)

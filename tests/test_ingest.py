@@ -5,11 +5,14 @@ from __future__ import annotations
 
 import datetime as dt
 import tempfile
+import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
-from slotscope.functions.columns import JOB_KEY
-from slotscope.operators import collect, maintenance
+from slotscope.functions.columns import JOB_KEY, pool_of
+from slotscope.operators import collect, maintenance, objects
+from slotscope.sources.slices import SlicedTable
 from slotscope.sources.tables import read_table
 from slotscope.streaming import streams
 from tests.conftest import data_dir
@@ -54,18 +57,119 @@ def test_hourly_merge_is_monotone(spark):
     assert {(r.region, r.project_id): (r.total_slot_ms, r.jobs) for r in again.collect()} == out
 
 
+def sliced(spark, schema, keys):
+    return SlicedTable(spark, f"t_{uuid.uuid4().hex}", keys).create(schema)
+
+
+def test_slices_are_replaced_emptied_and_dropped_without_touching_others(spark):
+    day = lambda n: dt.date(2026, 1, n)
+    df = spark.createDataFrame([(1, day(1), "us e'ü:%/x"), (2, day(1), "eu"), (3, day(2), "eu")], "v int, snapshot_date date, region string")
+    table = sliced(spark, df.schema, ["snapshot_date", "region"])
+    table.replace(df)
+    files = lambda: {r.v: r.f for r in table.read().select("v", F.col("_metadata.file_path").alias("f")).collect()}
+    first = files()
+    assert set(first) == {1, 2, 3}
+    table.replace(df.where("v = 2").withColumn("v", F.lit(20)), [{"snapshot_date": day(1), "region": r} for r in ("us e'ü:%/x", "eu")])
+    assert set(files()) == {20, 3} and files()[3] == first[3]  # the region without rows is empty now
+    table.drop(collect.expired(table.slices(), dt.date(2026, 1, 11), 9))
+    assert files() == {3: first[3]}
+    assert spark.read.parquet(first[2]).count() == 1  # files stay for readers that still use them
+    table.replace(df.limit(0), [{"snapshot_date": day(2), "region": "eu"}])
+    assert not files() and not table.slices()
+
+
 def test_snapshot_slice_replaces_not_appends(spark):
     state = read_table(spark, data_dir("odd"), "table_state_daily")
     last = state.select(F.max("snapshot_date")).first()[0]
     src = state.where(F.col("snapshot_date") == last).drop("snapshot_date")
-    path = fresh("snap") + "/t"
     rows = collect.snapshot_tables_slice(src, last, "ops", "__tmp_")
-    collect.replace_slices(rows, path, ["snapshot_date", "region"])
-    collect.replace_slices(rows, path, ["snapshot_date", "region"])
-    out = spark.read.parquet(path)
-    assert out.count() == src.dropDuplicates().count()
-    assert out.groupBy("region", "project_id", "dataset_id", "table_id").count().where("count > 1").count() == \
-        src.dropDuplicates().groupBy("region", "project_id", "dataset_id", "table_id").count().where("count > 1").count()
+    table = sliced(spark, state.schema, ["snapshot_date", "region"])
+    table.replace(rows)
+    table.replace(rows)
+    assert table.read().count() == src.dropDuplicates().count()
+
+
+def test_broken_items_are_found_by_halving():
+    loads, broken = [], []
+
+    def load(group):
+        loads.append(list(group))
+        if set(group) & {7, 40}:
+            raise OSError("broken")
+
+    collect.load_isolated(list(range(64)), load, lambda item, error: broken.append(item))
+    good = [i for g in loads if not set(g) & {7, 40} for i in g]
+    assert broken == [7, 40] and sorted(good) == [i for i in range(64) if i not in (7, 40)] and len(loads) < 30
+
+
+def test_broken_dataset_keeps_its_earlier_rows(spark):
+    schema = "snapshot_date date, region string, project_id string, dataset_id string, table_id string, partition_id string, total_logical_bytes bigint"
+    day = dt.date(2026, 1, 5)
+    row = lambda d, t, p, b: (None, "us", "p", d, t, p, b)
+    first = spark.createDataFrame([row("a", "t", "1", 5), row("a", "t", "1", 5), row("a", "t", "2", None), row("b", "t", "1", 7)], schema)
+    second = spark.createDataFrame([row("a", "t", "9", 1), row("b", "t", "8", 1)], schema)
+    sources = spark.createDataFrame([("us", "p", d, d) for d in "abc"], "region string, project_id string, dataset_id string, source string")
+    table, audit = sliced(spark, first.schema, ["snapshot_date", "region"]), fresh("audit")
+
+    def reader(rows, broken=()):
+        def read(names):
+            if set(names) & set(broken):
+                raise OSError("broken")
+            return rows.withColumn("source", F.col("dataset_id")).where(F.col("source").isin(names))
+        return read
+
+    take = lambda read: {r.dataset_id: tuple(r)[3:] for r in collect.snapshot_partitions(sources, read, table, day, audit).collect()}
+    assert take(reader(first)) == {"a": ("OK", 1, 2, 5), "b": ("OK", 1, 1, 7), "c": ("OK", 0, 0, 0)}
+    for _ in range(2):
+        assert take(reader(second, "b")) == {"a": ("OK", 1, 1, 1), "b": ("SKIPPED", 0, 0, 0), "c": ("OK", 0, 0, 0)}
+        assert {(r.dataset_id, r.partition_id) for r in table.read().collect()} == {("a", "9"), ("b", "1")}
+    assert spark.read.parquet(audit).where("status = 'SKIPPED'").count() == 2
+
+
+def test_backfill_goes_on_where_it_stopped(spark):
+    feed = read_table(spark, data_dir("odd"), "jobs_events")
+    regions = sorted(r.region for r in feed.select("region").distinct().collect())
+    target, ledger, audit, whole, other = (fresh(n) for n in ("jobs", "ledger", "audit", "whole", "ledger2"))
+    seen = []
+
+    def read(windows, fails=True):
+        group = {(r.region, r.window_start) for r in windows.collect()}
+        seen.append(group)
+        if fails and (regions[0], dt.datetime(2026, 6, 26)) in group:
+            raise OSError("broken")
+        return collect.rows_in_windows(feed, windows)
+
+    collect.backfill_jobs(spark, regions, read, target, ledger, audit, AS_OF, 1, days=12)
+    first = spark.read.parquet(ledger)
+    per_region = {r.region: r.n for r in first.groupBy("region").agg(F.count("*").alias("n")).collect()}
+    assert per_region == {r: 7 if r == regions[0] else 12 for r in regions}
+    assert spark.read.parquet(audit).where("status = 'FAILED'").count() == 1
+    seen.clear()
+    collect.backfill_jobs(spark, regions, lambda w: read(w, False), target, ledger, audit, AS_OF, 2, days=12)
+    assert len(seen) == 1 and seen[0] == {(regions[0], dt.datetime(2026, 6, 26) + dt.timedelta(days=d)) for d in range(5)}
+    collect.backfill_jobs(spark, regions, read, target, ledger, audit, AS_OF, 3, days=12)
+    assert len(seen) == 1  # nothing is left to read
+
+    collect.backfill_jobs(spark, regions, lambda w: read(w, False), whole, other, audit, AS_OF, 1, days=12)
+    a, b = (maintenance.table_checksum(spark.read.parquet(p)).first() for p in (target, whole))
+    assert tuple(a) == tuple(b)
+    assert spark.read.parquet(ledger).agg(F.sum("rows_read")).first()[0] == feed.where("creation_time >= '2026-06-19' and creation_time < '2026-07-01'").count()
+    assert spark.read.parquet(target).groupBy("region", "project_id", "job_id").count().where("count > 1").isEmpty()
+
+
+def test_settings_history(spark):
+    day = lambda n: dt.date(2026, 1, n)
+    rows = [(day(1), "r", '{"a": 1, "b": {"c": ["x", true, null, [], {}]}, "new": "5"}'), (day(2), "r", '{"a": "1", "b": {"c": ["y", true]}, "new": 5}'),
+            (day(3), "r", "{broken"), (day(4), "r", '{"a": 1, "b": {"c": ["x"]}}'), (day(4), "r", '{"a": 2}'), (day(4), "r", "{"),
+            (day(1), "s", '{"a": "A"}'), (day(2), "s", '{"a": "a"}'), (day(4), "s", '{"a": "a"}'), (day(1), "t", "{"), (day(2), "t", '{"k": 0}')]
+    df = spark.createDataFrame([(d, "us", "VIEW", "p", None, o, j) for d, o, j in rows],
+                               "snapshot_date date, region string, kind string, project_id string, dataset_id string, object_id string, raw_json string")
+    got = sorted((r.object_id, r.field, r.value, r.valid_from.day, r.valid_to.day, r.is_current) for r in objects.settings_history(df).collect())
+    assert got == [
+        ("r", "a", "1", 1, 4, True), ("r", "b.c.0", "x", 1, 1, False), ("r", "b.c.0", "x", 4, 4, True), ("r", "b.c.0", "y", 2, 3, False),
+        ("r", "b.c.1", "true", 1, 3, False), ("r", "new", "5", 1, 3, False), ("s", "a", "A", 1, 1, False), ("s", "a", "a", 2, 2, False),
+        ("s", "a", "a", 4, 4, True), ("t", "k", "0", 2, 2, False)]
+    assert objects.broken_objects(df).count() == 3
 
 
 def test_checksum_is_order_independent_and_sees_duplicates(spark):
@@ -96,7 +200,7 @@ def test_job_stream_equals_batch_upsert(spark):
     streams.job_upsert_stream(spark, f"{folder}/jobs_events.parquet", src.schema, stream_target, ckpt)
     # A restart from the checkpoint processes nothing new and changes nothing.
     streams.job_upsert_stream(spark, f"{folder}/jobs_events.parquet", src.schema, stream_target, ckpt)
-    streamed = spark.read.parquet(stream_target)
+    streamed = streams.current_jobs(spark.read.parquet(stream_target))
     batch = collect.latest_versions(collect.conform_jobs(src))
     cols = [*JOB_KEY, "state", "end_time", "total_slot_ms"]
     assert sorted(map(tuple, streamed.select(*cols).collect())) == sorted(map(tuple, batch.select(*cols).collect()))
@@ -114,14 +218,31 @@ def test_timeline_streams_equal_batch_rollups(spark):
         "region", F.date_trunc("hour", "period_start").alias("h"), "project_id",
         F.coalesce("reservation_id", F.lit("(on-demand)")).alias("rid")).agg(F.sum("period_slot_ms").alias("ms")).collect()}
     assert got == want
-    raw, minute, ckpt2 = fresh("raw") + "/r", fresh("minute") + "/m", fresh("ckpt") + "/c"
-    streams.minute_busy_slots_stream(spark, src, tl.schema, raw, minute, ckpt2)
-    from slotscope.functions.columns import pool_of
-    rows = (tl.where((F.col("job_type") == "QUERY") & (F.col("statement_type").isNull() | (F.col("statement_type") != "SCRIPT")))
-            .dropDuplicates())
-    want_m = {(r.pool, r.minute): r.slots for r in rows.groupBy(
+
+
+def test_late_and_repeated_rows_and_restarts_give_the_batch_result(spark):
+    folder = data_dir("odd")
+    jobs = read_table(spark, folder, "jobs_events").where("creation_time >= '2026-06-26'")
+    usage = read_table(spark, folder, "jobs_timeline").where("period_start >= '2026-06-28'")
+    source, target, ckpt = fresh("source"), fresh("stream"), fresh("ckpt")
+    written = []
+    for part in (0, 1, 2):  # versions of one job come apart, and the last part repeats rows of the first
+        for name, df in (("jobs", jobs), ("usage", usage)):
+            mine = df.where(F.pmod(F.hash("job_id", "collected_at" if name == "jobs" else "period_start"), F.lit(4)).isin(part, part + 1))
+            mine.coalesce(1).write.mode("append").parquet(f"{source}/{name}")
+        streams.job_upsert_stream(spark, f"{source}/jobs", jobs.schema, f"{target}/jobs", f"{ckpt}/jobs")
+        streams.minute_busy_slots_stream(spark, f"{source}/usage", usage.schema, f"{target}/minutes", f"{ckpt}/minutes", "400 days")
+        files = set(spark.read.parquet(f"{target}/jobs").inputFiles())
+        assert all(files > before for before in written)  # nothing that was written is written again
+        written.append(files)
+    cols = [*JOB_KEY, "state", "end_time", "total_slot_ms"]
+    whole = collect.latest_versions(collect.conform_jobs(jobs))
+    got = streams.current_jobs(spark.read.parquet(f"{target}/jobs"))
+    assert sorted(map(tuple, got.select(*cols).collect()), key=str) == sorted(map(tuple, whole.select(*cols).collect()), key=str)
+
+    rows = usage.where((F.col("job_type") == "QUERY") & (F.col("statement_type").isNull() | (F.col("statement_type") != "SCRIPT"))).dropDuplicates()
+    want = {(r.pool, r.minute): r.slots for r in rows.groupBy(
         pool_of("reservation_id", "project_id", "region").alias("pool"),
         F.date_trunc("minute", "period_start").alias("minute")).agg((F.sum("period_slot_ms") / 60000.0).alias("slots")).collect()}
-    got_m = {(r.pool, r.minute): r.slots for r in spark.read.parquet(minute).collect()}
-    assert got_m.keys() == want_m.keys()
-    assert all(abs(got_m[k] - want_m[k]) < 1e-9 for k in want_m)
+    got = {(r.pool, r.minute): r.slots for r in streams.current_minutes(spark.read.parquet(f"{target}/minutes")).collect()}
+    assert got == pytest.approx(want)
