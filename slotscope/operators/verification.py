@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from slotscope.functions.columns import GIB, JOB_KEY, MS_PER_HOUR, TIB, in_window, ts_lit
 
 FAMILY_SCHEMA = ("array<struct<query_hash:string,execs:bigint,bytes_per_exec:double,"
-                 "slot_ms_per_exec:double,p95_ms:bigint>>")
+                 "slot_ms_per_exec:double,p95_ms:bigint,od_bytes_per_exec:double,resv_slot_ms_per_exec:double>>")
 VERIFY_WINDOW_DAYS = 14
 MIN_EXECS = 3
 REGRESSION_THRESHOLD = 1.15
@@ -73,7 +73,7 @@ def freeze_baselines(cs: DataFrame, costed: DataFrame, as_of, window_days: int =
     window = costed.where(in_window("creation_time", as_of, window_days))
     m = family_metrics(target_jobs(sets, window))
     return m.select("change_set_id", "query_hash", "execs", "bytes_per_exec", "slot_ms_per_exec", "p95_ms",
-                    ts_lit(as_of).alias("frozen_at"))
+                    ts_lit(as_of).alias("frozen_at"), "od_bytes_per_exec", "resv_slot_ms_per_exec")
 
 
 def baseline_families(cs: DataFrame) -> DataFrame:
@@ -83,7 +83,10 @@ def baseline_families(cs: DataFrame) -> DataFrame:
             .select("change_set_id", F.explode(plan).alias("b"))
             .select("change_set_id", F.col("b.query_hash").alias("query_hash"), F.col("b.execs").alias("b_execs"),
                     F.col("b.bytes_per_exec").alias("b_bytes"), F.col("b.slot_ms_per_exec").alias("b_slot"),
-                    F.col("b.p95_ms").alias("b_p95")))
+                    F.col("b.p95_ms").alias("b_p95"),
+                    # Runs of one billing mode are compared with runs of the same mode; older plans have only the mean of all.
+                    F.coalesce("b.od_bytes_per_exec", "b.bytes_per_exec").alias("b_od_bytes"),
+                    F.coalesce("b.resv_slot_ms_per_exec", "b.slot_ms_per_exec").alias("b_resv_slot")))
 
 
 def compare_families(cs: DataFrame, costed: DataFrame, win_days: int = VERIFY_WINDOW_DAYS,
@@ -112,9 +115,9 @@ def _compared(cs: DataFrame, costed: DataFrame, win_days: int, min_execs: int =
                    F.lit(0.0)).alias("bytes_delta"),
         F.coalesce(F.sum(F.when(comparable, (F.col("b_slot") - F.col("slot_ms_per_exec")) * F.col("execs") * scale)),
                    F.lit(0.0)).alias("slot_delta"),
-        F.sum(F.when(comparable & (F.col("od_execs") > 0), (F.col("b_bytes") - F.col("od_bytes_per_exec"))
+        F.sum(F.when(comparable & (F.col("od_execs") > 0), (F.col("b_od_bytes") - F.col("od_bytes_per_exec"))
                      * F.col("od_execs") * scale)).alias("od_bytes_delta"),
-        F.sum(F.when(comparable & (F.col("resv_execs") > 0), (F.col("b_slot") - F.col("resv_slot_ms_per_exec"))
+        F.sum(F.when(comparable & (F.col("resv_execs") > 0), (F.col("b_resv_slot") - F.col("resv_slot_ms_per_exec"))
                      * F.col("resv_execs") * scale / MS_PER_HOUR * F.col("resv_slot_rate_usd"))).alias("resv_slot_usd_delta"),
         F.count(F.when(comparable & ((F.col("bytes_per_exec") > F.col("b_bytes") * thresh)
                                      | (F.col("p95_ms") > F.col("b_p95") * thresh)), 1)).alias("regressed"))
@@ -130,8 +133,8 @@ def _compared(cs: DataFrame, costed: DataFrame, win_days: int, min_execs: int =
 def verify_change_sets(cs: DataFrame, costed: DataFrame, state: DataFrame, cfg: DataFrame, as_of,
                        win_days: int = VERIFY_WINDOW_DAYS, min_regressed: int = MIN_REGRESSED_FAMILIES) -> DataFrame:
     """Decide VERIFIED or REGRESSED for applied sets whose post window has
-    elapsed, with the realized monthly saving priced by the card's basis. On a mixed basis
-    each run counts once: by bytes if it ran on demand, by slot time if on a reservation.
+    elapsed, with the realized monthly saving. Each run counts as it was billed, by bytes on demand and by slot
+    time on a reservation, and only in the mode that the card's basis names, if it names one.
     Realized stays NULL when nothing is comparable (never fabricated)."""
     from slotscope.operators.costing import latest_snapshot
     due = cs.where(F.col("state").isin("APPLIED", "VERIFYING") & F.col("applied_at").isNotNull()
@@ -150,9 +153,8 @@ def verify_change_sets(cs: DataFrame, costed: DataFrame, state: DataFrame, cfg:
                               F.round(F.greatest(F.lit(0.0), (base_storage - F.col("cur_bytes")) / GIB)
                                       * F.col("storage_logical_active_usd_per_gib"), 2))
     compute_realized = F.when(F.coalesce("compared", F.lit(0)) > 0, F.round(
-        F.when(basis == "BYTES_ON_DEMAND", F.col("bytes_delta") / TIB * F.col("on_demand_usd_per_tib"))
-        .when(basis == "SLOT_EDITIONS", F.col("slot_delta") / MS_PER_HOUR * F.col("slot_hour_usd_enterprise"))
-        .otherwise(F.col("od_bytes_delta") / TIB * F.col("on_demand_usd_per_tib") + F.col("resv_slot_usd_delta")), 2))
+        F.when(basis == "SLOT_EDITIONS", 0.0).otherwise(F.col("od_bytes_delta") / TIB * F.col("on_demand_usd_per_tib"))
+        + F.when(basis == "BYTES_ON_DEMAND", 0.0).otherwise(F.col("resv_slot_usd_delta")), 2))
     realized = F.when(basis == "STORAGE", storage_realized).otherwise(compute_realized)
     predicted = F.col("gross_monthly_savings_usd").cast("double")
     out = j.select("change_set_id", F.coalesce("compared", F.lit(0)).alias("families_compared"),

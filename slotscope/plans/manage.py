@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from slotscope.functions.columns import to_instant
 from slotscope.operators import lifecycle, lineage, reporting, scoring, verification
 from slotscope.plans.context import Run
 from slotscope.session import new_table_dir
@@ -190,13 +191,19 @@ def freeze_baselines(spark: SparkSession, folder: str) -> DataFrame:
     base = verification.freeze_baselines(run.t.change_sets, run.costed(verification.VERIFY_WINDOW_DAYS), run.as_of)
     path = new_table_dir(spark, "baselines")
     base.write.mode("append").parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.parquet(path).drop("od_bytes_per_exec", "resv_slot_ms_per_exec")
+
+
+def _costed_since_applied(run: Run) -> DataFrame:
+    """Costed jobs created since the first change was applied; older ones can't be in any window after a change."""
+    first = run.t.change_sets.select(F.min("applied_at").cast("string")).first()[0]
+    return run.costed(max(0.0, (run.as_of - to_instant(first)).total_seconds() / 86400)) if first else run.costed(0)
 
 
 def compare_families(spark: SparkSession, folder: str) -> DataFrame:
     """Post-change family metrics compared with frozen baselines."""
     run = Run(spark, folder)
-    return verification.compare_families(run.t.change_sets, run.costed())
+    return verification.compare_families(run.t.change_sets, _costed_since_applied(run))
 
 
 def verify_change_sets(spark: SparkSession, folder: str) -> DataFrame:
@@ -204,7 +211,7 @@ def verify_change_sets(spark: SparkSession, folder: str) -> DataFrame:
     (state, result JSON, realized-over-predicted) go into the next change-set
     version."""
     run = Run(spark, folder)
-    decisions = verification.verify_change_sets(run.t.change_sets, run.costed(), run.t.table_state_daily,
+    decisions = verification.verify_change_sets(run.t.change_sets, _costed_since_applied(run), run.t.table_state_daily,
                                                 run.cfg, run.as_of).checkpoint(eager=True)
     _write_version(run, verification.write_receipts(run.t.change_sets, decisions, run.as_of), "change_sets")
     return decisions

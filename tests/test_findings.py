@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 from decimal import Decimal
 
 import pytest
@@ -169,3 +170,24 @@ def test_owner_label_and_code_owner_come_first(spark):
     sa = read_table(spark, data_dir("odd"), "service_account_owners")
     out = {r.change_set_id: (r.owner_principal, r.owner_source) for r in directory.accountable_owners(cards, jobs, sa, state, "code@x.com").collect()}
     assert out == {"a": ("growth", "LABEL"), "b": ("code@x.com", "CODE_OWNER"), "c": ("ann@x.com", "TOP_WRITER")}
+
+
+def test_moving_to_a_reservation_is_no_saving_by_itself(spark):
+    applied = dt.datetime(2026, 6, 1)
+    family = {"query_hash": "q", "execs": 10, "bytes_per_exec": 60.0, "slot_ms_per_exec": 60.0, "p95_ms": 5,
+              "od_bytes_per_exec": 100.0 * 2 ** 40, "resv_slot_ms_per_exec": 3.6e6}
+    plan = json.dumps({"families": [family]})
+    cs = stored(spark, [(basis, ["C4-01"], 4, ("p", "queries", "q"), "us", 5, {
+        "state": "APPLIED", "applied_at": applied, "verification_plan_json": plan, "savings_basis": basis}) for basis in ("BYTES_ON_DEMAND", "SLOT_EDITIONS", "MIXED")])
+    # After the change five runs bill half the bytes on demand, five as much slot time as before on a reservation.
+    runs = [("us", "p", f"j{k}", "q", dt.datetime(2026, 6, 2), "ON_DEMAND" if k < 5 else "RESERVATION", 50 * 2 ** 40 if k < 5 else 7, 3_600_000, 5, 0.06, None)
+            for k in range(10)]
+    jobs = spark.createDataFrame(runs, "region string, project_id string, job_id string, query_hash string, creation_time timestamp, billing_mode string, "
+                                 "total_bytes_billed bigint, total_slot_ms bigint, duration_ms bigint, slot_rate_usd double, "
+                                 "referenced_tables array<struct<project_id:string,dataset_id:string,table_id:string>>")
+    cfg = config.config_row(spark.createDataFrame([], config.CONFIG_SCHEMA))
+    state = read_table(spark, data_dir("odd"), "table_state_daily")
+    out = {r.change_set_id: r.realized_monthly_usd for r in verification.verify_change_sets(cs, jobs, state, cfg, NOW).collect()}
+    price = cfg.first().on_demand_usd_per_tib
+    saved = round(50 * 5 * 30 / 14 * float(price), 2)
+    assert out == {"BYTES_ON_DEMAND": pytest.approx(saved), "SLOT_EDITIONS": 0.0, "MIXED": pytest.approx(saved)}
