@@ -10,6 +10,9 @@ least 1 - 0.75**BANDS. The share of the notice's runs that the window really hol
 A band can only match through a run that a notice has, so windows without one aren't hashed. Texts
 without any of the notices' telling words can't hold enough runs of one and aren't split at all.
 
+Notices of different licenses or versions can share most of their words. Where the places of two
+matches overlap, only the better one counts.
+
 Only DataFrame functions are used. Null and empty texts hold no notice.
 """
 
@@ -35,6 +38,22 @@ NOTICES = [
     ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
             "that the following conditions are met"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
+    ("GPL-2.0", "This program is free software; you can redistribute it and/or modify it under the terms of the GNU "
+                "General Public License as published by the Free Software Foundation; either version 2 of the License"),
+    ("LGPL-2.1", "This library is free software; you can redistribute it and/or modify it under the terms of the GNU "
+                 "Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License"),
+    ("LGPL-3.0", "This library is free software: you can redistribute it and/or modify it under the terms of the GNU "
+                 "Lesser General Public License as published by the Free Software Foundation, either version 3 of the License"),
+    ("AGPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
+                 "Affero General Public License as published by the Free Software Foundation, either version 3 of the License"),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+            "granted, provided that the above copyright notice and this permission notice appear in all copies"),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    ("EPL-2.0", "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0"),
+    ("BSL-1.0", "Distributed under the Boost Software License, Version 1.0."),
+    ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work."),
+    ("CC-BY-4.0", "Licensed under a Creative Commons Attribution 4.0 International License."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-SA-4.0", "Licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
 ]
@@ -69,7 +88,7 @@ def _signature(runs: Column) -> Column:
     """Band number and least run after each of ``BANDS`` reorderings of the hash space."""
     rng = random.Random(20240229)
     least = lambda mask: F.array_min(F.transform(runs, lambda x: x.bitwiseXOR(F.lit(mask))))
-    return F.array(*(F.struct(F.lit(k).alias("band"), least(rng.getrandbits(63)).alias("least")) for k in range(BANDS)))
+    return F.array(*(F.struct(F.lit(k).alias("band"), least(rng.getrandbits(64) - (1 << 63)).alias("least")) for k in range(BANDS)))
 
 
 def _telling_words(words: list[str], runs: list[int], containment: float) -> set[str]:
@@ -113,8 +132,12 @@ def scan(docs: DataFrame, templates: DataFrame, containment: float = CONTAINMENT
                        F.slice("all", F.col("window.start") + 1, F.pow(F.lit(2), F.col("window.level") + 1).cast("int")).alias("own")))
     bands = known.select("license", "runs", "level", F.explode(_signature(F.col("runs"))).alias("band"))
     share = F.size(F.array_intersect("own", "runs")) / F.size("runs")
-    return (windows.select("*", F.explode(_signature(F.col("own"))).alias("band"))
-            .join(F.broadcast(bands), ["level", "band"])
-            .withColumn("containment", share).where(F.col("containment") >= containment)
-            .groupBy("doc_id", "license")
-            .agg(F.max("containment").alias("containment"), F.min_by("start", F.struct(-F.col("containment"), "start")).alias("first_word")))
+    best = F.max_by(F.struct("license", "containment", "start", (F.col("start") + F.size("own")).alias("end")), F.struct("containment", -F.col("start")))
+    found = (windows.select("*", F.explode(_signature(F.col("own"))).alias("band"))
+             .join(F.broadcast(bands), ["level", "band"])
+             .withColumn("containment", share).where(F.col("containment") >= containment)
+             .groupBy("doc_id", "license").agg(best.alias("match"))
+             .groupBy("doc_id").agg(F.collect_list("match").alias("matches")))  # one for each license at most
+    beaten = lambda m: F.exists("matches", lambda o: (o["containment"] > m["containment"]) & (o["start"] < m["end"]) & (m["start"] < o["end"]))
+    return (found.select("doc_id", F.inline(F.filter("matches", lambda m: ~beaten(m))))
+            .select("doc_id", "license", "containment", F.col("start").alias("first_word")))
