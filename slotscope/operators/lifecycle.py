@@ -310,8 +310,12 @@ def card_buckets(cs: DataFrame, as_of) -> DataFrame:
 def review_queue(pending: DataFrame, apply_class: int | None = None, min_net: float | None = None,
                  region: str | None = None, project: str | None = None, dataset: str | None = None,
                  confidence_band: str | None = None, two_person: bool | None = None,
-                 text: str | None = None) -> DataFrame:
-    """Filter and rank the review queue; every given criterion must hold."""
+                 text: str | None = None, director: str | None = None, directors: DataFrame | None = None,
+                 order_by: str = "net_monthly_value_usd") -> DataFrame:
+    """Filter and rank the review queue; every given criterion must hold.
+
+    ``director`` needs ``directors`` (change_set_id, director_name). ``order_by`` names the column
+    whose greatest values come first, or ``expires_at`` for what expires first."""
     df = pending.withColumns({"_net": F.col("net_monthly_value_usd").cast("double"),
                               "_conf": F.col("confidence").cast("double")})
     if apply_class is not None:
@@ -338,7 +342,10 @@ def review_queue(pending: DataFrame, apply_class: int | None = None, min_net: fl
                                   "target_dataset", "target_table", "target_region", "finding_summary",
                                   "owner_principal", "execution_route", "savings_basis", "source"))
         df = df.where(hay.contains(text.lower()))
-    w = Window.orderBy(F.col("_net").desc_nulls_last(), F.col("change_set_id").asc())
+    if director is not None:
+        df = df.join(directors.where(F.col("director_name") == director).select("change_set_id"), "change_set_id", "left_semi")
+    first = F.col(order_by).asc_nulls_last() if order_by == "expires_at" else F.col(order_by).desc_nulls_last()
+    w = Window.orderBy(first, F.col("change_set_id").asc())
     return df.select(F.row_number().over(w).cast("int").alias("rank"), "change_set_id",
                      F.col("_net").alias("net_monthly_value_usd"), F.col("_conf").alias("confidence"))
 

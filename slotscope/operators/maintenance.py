@@ -3,6 +3,8 @@ append, checksums, Parquet archive, shard consolidation and daily rollups."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -119,13 +121,17 @@ def append_delta(src: DataFrame, target_path: str, delta_col: str, since) -> tup
     return n, marker
 
 
-def archive(df: DataFrame, uri: str) -> dict:
-    """Write ``df`` as Parquet to ``uri``, read it back and compare count and
-    checksums. The caller may drop the source only when ``checksum_match``."""
+def archive(df: DataFrame, uri: str, drop: Callable[[], None] | None = None) -> dict:
+    """Write ``df`` as Parquet to ``uri``, read it back and compare count and checksums.
+
+    ``drop`` removes the source. It is only called if both copies are equal."""
     df.write.mode("errorifexists").parquet(uri)
     back = df.sparkSession.read.parquet(uri).select(*df.columns)
     a, b = table_checksum(df).first(), table_checksum(back).first()
-    return {"rows_source": a["rows"], "rows_archive": b["rows"], "checksum_match": tuple(a) == tuple(b)}
+    match = tuple(a) == tuple(b)
+    if drop is not None and match:
+        drop()
+    return {"rows_source": a["rows"], "rows_archive": b["rows"], "checksum_match": match, "dropped": drop is not None and match}
 
 
 def consolidate_shards(shards: DataFrame, out_path: str | None = None,

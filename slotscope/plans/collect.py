@@ -232,13 +232,15 @@ def append_delta_rows(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame([(n,)], "appended bigint")
 
 
-def archive_table(spark: SparkSession, folder: str) -> DataFrame:
-    """The table-state snapshot archived to Parquet and verified (source kept)."""
+def archive_table(spark: SparkSession, folder: str, table: str | None = None, drop: bool = False) -> DataFrame:
+    """A table archived to Parquet and verified: ``table`` of the catalog, or else the folder's table-state snapshots.
+
+    ``drop`` takes a verified ``table`` out of the catalog."""
     run = Run(spark, folder)
-    uri = new_table_dir(spark, "archive") + "/table_state_daily"
-    r = mnt.archive(run.t.table_state_daily, uri)
-    return spark.createDataFrame([(r["rows_source"], r["rows_archive"], r["checksum_match"], False)],
-                                 "rows_source bigint, rows_archive bigint, checksum_match boolean, dropped boolean")
+    source = spark.table(table) if table else run.t.table_state_daily
+    remove = (lambda: spark.sql(f"DROP TABLE {table}")) if table and drop else None
+    r = mnt.archive(source, new_table_dir(spark, "archive") + "/table", remove)
+    return spark.createDataFrame([tuple(r.values())], "rows_source bigint, rows_archive bigint, checksum_match boolean, dropped boolean")
 
 
 def consolidate_date_shards(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from slotscope.functions.columns import to_instant
 from slotscope.operators import lifecycle, lineage, reporting, scoring, verification
 from slotscope.plans.context import Run
+from slotscope.plans.views import director_recommendations
 from slotscope.session import new_table_dir
 
 # Spark setting listing (comma-separated) the approvers allowed to sign change
@@ -118,10 +119,11 @@ def card_buckets(spark: SparkSession, folder: str) -> DataFrame:
     return lifecycle.card_buckets(run.t.change_sets, run.as_of)
 
 
-def review_queue_filter(spark: SparkSession, folder: str) -> DataFrame:
-    """The review queue ranked by net value (no filters given)."""
+def review_queue_filter(spark: SparkSession, folder: str, director: str | None = None, **criteria) -> DataFrame:
+    """The review queue, by default whole and ranked by net value; see ``lifecycle.review_queue`` for the criteria."""
     run = Run(spark, folder)
-    return lifecycle.review_queue(lifecycle.pending_review(run.t.change_sets, run.as_of))
+    teams = director_recommendations(spark, folder) if director else None
+    return lifecycle.review_queue(lifecycle.pending_review(run.t.change_sets, run.as_of), director=director, directors=teams, **criteria)
 
 
 def score_findings(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from slotscope.functions.columns import JOB_KEY, pool_of
 from slotscope.operators import collect, maintenance, objects
+from slotscope.plans.collect import archive_table
 from slotscope.sources.slices import SlicedTable
 from slotscope.sources.tables import read_table
 from slotscope.streaming import streams
@@ -89,6 +90,17 @@ def test_snapshot_slice_replaces_not_appends(spark):
     assert table.read().count() == src.dropDuplicates().count()
 
 
+def test_archive_drops_only_what_it_verified(spark):
+    df = spark.createDataFrame([(1, "a"), (1, "a"), (2, None)], "k int, region string")
+    table = sliced(spark, df.schema, ["region"])
+    table.replace(df)
+    out = archive_table(spark, data_dir("odd"), table.name, drop=True).first()
+    assert tuple(out) == (3, 3, True, True) and not spark.catalog.tableExists(table.name)
+    dropped = []
+    kept = maintenance.archive(df.withColumn("r", F.current_timestamp()), fresh("arch") + "/a", lambda: dropped.append(1))
+    assert not kept["checksum_match"] and not kept["dropped"] and not dropped  # the source isn't the same twice
+
+
 def test_broken_items_are_found_by_halving():
     loads, broken = [], []
 

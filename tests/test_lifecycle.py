@@ -125,3 +125,12 @@ def test_illegal_moves_are_refused(spark):
     assert moved == {"a": ("APPROVED", 1), "b": ("APPLIED", 0), "c": ("RETIRED", 0)}
     refused = {r.change_set_id: r.reason for r in lifecycle.refused_moves(cs, events).collect()}
     assert refused == {"b": "NOT_ALLOWED_IN_STATE", "c": "NOT_ALLOWED_IN_STATE", "d": "UNKNOWN_CHANGE_SET"}
+
+
+def test_review_queue_by_director_and_expiry(spark):
+    cs = store(spark).where("state = 'PENDING_REVIEW'")
+    ids = sorted(r.change_set_id for r in cs.collect())
+    teams = spark.createDataFrame([(i, "Ann" if k % 2 else "Bob") for k, i in enumerate(ids)], "change_set_id string, director_name string")
+    mine = lifecycle.review_queue(cs, director="Ann", directors=teams, order_by="expires_at").orderBy("rank").collect()
+    expiry = {r.change_set_id: r.expires_at for r in cs.collect()}
+    assert [r.change_set_id for r in mine] == sorted(ids[1::2], key=lambda i: (expiry[i], i)) and mine[0]["rank"] == 1
