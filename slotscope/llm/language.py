@@ -77,12 +77,13 @@ def learn_profiles(labelled: DataFrame, size: int = PROFILE_SIZE) -> DataFrame:
 
 
 def identify(docs: DataFrame, profiles: DataFrame, size: int = PROFILE_SIZE) -> DataFrame:
-    """Each row of ``docs`` (with ``text``) and its ``lang_pred`` and ``score``.
+    """Each row of ``docs`` (with ``text``) and its ``lang_pred`` and ``score``, which replace columns of these names.
 
     The score is one less the distance as a share of the greatest possible one. Null
     texts and those without a letter are undetermined and score zero. Profiles hold
     ``size`` n-grams for each language, so they go to all tasks.
     """
+    docs = docs.drop("lang_pred", "score")
     learned: dict[str, list[tuple[int, int]]] = {}
     for r in profiles.orderBy("lang", "rank").toLocalIterator():
         learned.setdefault(r.lang, []).append((r.ngram, r.rank - 1))

@@ -39,6 +39,8 @@ def test_language_odd_rows(table):
     profiles = language.learn_profiles(docs)
     got = {r.doc_id: (r.lang_pred, r.score) for r in language.identify(docs, profiles).collect()}
     assert got[0] == got[1] == got[2] == got[4] == ("und", 0.0) and got[3][0] == "en"
+    clash = language.identify(docs.selectExpr("*", "1 score", "2 lang_pred"), profiles)
+    assert clash.columns[-2:] == ["lang_pred", "score"] and clash.where("doc_id = 3").first().lang_pred == "en"
     nothing = language.identify(docs, language.learn_profiles(table([])))
     assert {r.lang_pred for r in nothing.collect()} == {"und"}
     assert language.identify(table([]), profiles).count() == 0
