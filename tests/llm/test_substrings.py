@@ -1,8 +1,10 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from slotscope.llm import substrings
@@ -54,3 +56,15 @@ def test_odd_rows(table):
     out = [(r.doc_id, sum(s.end - s.start for s in r.spans)) for r in substrings.remove_repeated_bytes(docs).collect()]
     assert len(out) == 12 and [x for x in out if x[1]] == [(20, 60)]
     assert substrings.remove_repeated_bytes(table([])).count() == 0
+
+
+def test_cutting_takes_little_memory_beside_the_text():
+    texts = pa.table({"doc_id": list(range(400)), "text": [" ".join(prose(i, 3000)) for i in range(400)]})
+    tracemalloc.start()
+    try:
+        n_pieces = sum(len(key) for *_, key, _, _ in substrings.pieces_of(texts))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert texts.nbytes > 6 << 20 and n_pieces > texts.nbytes // 30
+    assert peak < 5 * texts.nbytes
