@@ -170,14 +170,23 @@ def cost_watchdogs(cs: DataFrame, costed_win: DataFrame, win_days: int = 7) -> D
     """One watchdog per verified set on 'dataset.table': alert when the
     monthly spend of jobs whose preview mentions it exceeds the limit.
 
-    Jobs are summed per distinct text first. Sets without a dataset or table
-    watch nothing."""
+    Jobs are summed per distinct text first. A target stands in a text where one of the text's
+    dots is the target's first dot, so around each dot the strings as long as a target are cut out and
+    joined with the targets. Sets without a dataset or table watch nothing."""
     w = (cs.where(F.col("state") == "VERIFIED")
          .select("change_set_id", F.concat("target_dataset", F.lit("."), "target_table").alias("target"),
                  F.col("gross_monthly_savings_usd").cast("double").alias("monthly_limit_usd")))
     texts = (costed_win.where(F.col("query_preview").isNotNull()).groupBy("query_preview")
              .agg(F.count(F.lit(1)).alias("jobs"), F.sum("est_cost_usd").alias("cost")))
-    j = texts.join(w.where(F.col("target").isNotNull()), F.instr(F.col("query_preview"), F.col("target")) > 0)
+    w = w.where(F.col("target").isNotNull())
+    shapes = w.agg(F.collect_set(F.struct(F.instr("target", ".").alias("dot"), F.length("target").alias("size"))).alias("shapes"))
+    dots = F.transform(F.sequence(F.lit(1), F.size(F.split("query_preview", "[.]")) - 1),
+                       lambda k: F.length(F.call_function("substring_index", F.col("query_preview"), F.lit("."), k)) + 1)
+    around = F.flatten(F.transform(dots, lambda at: F.transform(
+        F.filter("shapes", lambda s: s["dot"] <= at), lambda s: F.substring("query_preview", at - s["dot"] + 1, s["size"]))))
+    named = (texts.where(F.contains("query_preview", F.lit("."))).crossJoin(F.broadcast(shapes))
+             .select(F.explode(F.array_distinct(around)).alias("target"), "jobs", "cost"))
+    j = named.join(w, "target")
     per = j.groupBy("change_set_id", "target", "monthly_limit_usd").agg(
         F.sum("jobs").alias("matches"),
         (F.coalesce(F.sum("cost"), F.lit(0.0)) * 30.0 / win_days).alias("monthly_usd"))
