@@ -232,6 +232,22 @@ def test_timeline_streams_equal_batch_rollups(spark):
     assert got == want
 
 
+def test_hourly_stream_never_rewrites_earlier_hours(spark):
+    usage = read_table(spark, data_dir("odd"), "jobs_timeline").where("period_start >= '2026-06-28'")
+    source, target, ckpt = fresh("source"), fresh("hourly"), fresh("ckpt")
+    files = set()
+    for part in (0, 1):
+        usage.where(F.pmod(F.hash("job_id", "period_start"), F.lit(2)) == part).coalesce(1).write.mode("append").parquet(source)
+        streams.hourly_slots_stream(spark, source, usage.schema, target, ckpt, "400 days")
+        now = set(spark.read.parquet(target).inputFiles())
+        assert now > files
+        files = now
+    got = {tuple(r)[:4]: r.total_slot_ms for r in streams.current_hours(spark.read.parquet(target)).collect()}
+    want = usage.groupBy("region", F.date_trunc("hour", "period_start").alias("h"), "project_id",
+                         F.coalesce("reservation_id", F.lit("(on-demand)")).alias("rid")).agg(F.sum("period_slot_ms").alias("ms"))
+    assert got == {tuple(r)[:4]: r.ms for r in want.collect()}
+
+
 def test_late_and_repeated_rows_and_restarts_give_the_batch_result(spark):
     folder = data_dir("odd")
     jobs = read_table(spark, folder, "jobs_events").where("creation_time >= '2026-06-26'")
