@@ -1,7 +1,10 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
+from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -95,6 +98,22 @@ def test_pack_odd_rows(table):
     assert packing.pack_documents(table([])).count() == 0
 
 
+def test_packing_needs_little_more_memory_than_its_texts(monkeypatch):
+    class Docs:
+        """Stands for a table and keeps the function that Spark would run."""
+        select = lambda self, *columns: self
+        mapInArrow = lambda self, run, schema: run
+
+    monkeypatch.setattr(packing, "TaskContext", SimpleNamespace(get=lambda: SimpleNamespace(partitionId=lambda: 0)))
+    text = " ".join(prose(1, 2000))
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(1200)), "text": [text] * 1200})
+    tracemalloc.start()
+    words = sum(sum(out.column("n_words").to_pylist()) for out in packing.pack_documents(Docs())(iter([batch])))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert words == 1200 * 2000 and peak < 2 * 1200 * len(text)
+
+
 def best_fit(lengths, capacity):
     """Plain best-fit from the longest piece on, for one permitted length."""
     bins = []
