@@ -3,6 +3,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from slotscope.llm import near_duplicates as nd
@@ -97,6 +98,39 @@ def test_pairs_behind_a_common_template_are_found(table):
     assert len(set(got.values())) >= 150
 
 
+def test_few_links_within_a_large_group_are_found(table):
+    """Copies that are each alike to a few others only, while all share most of their runs."""
+    rng, base = random.Random(6), prose(4242, 200)
+    docs = [(i, " ".join(scattered(base, 0.115, rng))) for i in range(90)]
+    texts = pa.array([t for _, t in docs])
+    found, hashes = nd._normal_words(texts)
+    words = [hashes[found.first[i]:found.first[i + 1]] for i in range(90)]
+    pairs = [set(p) for p in nd.sketch(texts)[2].tolist()]
+    root = list(range(90))
+    for i in range(90):
+        for j in range(i):
+            if pairs[i] & pairs[j] and nd.alike(words[i], words[j], nd.SIMILARITY):
+                low, high = sorted((root[i], root[j]))
+                root = [low if r == high else r for r in root]
+    assert 1 < len(set(root)) < 60
+    got = {r.doc_id: r.group_id for r in nd.near_duplicate_groups(table(docs)).collect()}
+    assert got == dict(enumerate(root))
+
+
+def test_word_counts_rule_out_no_alike_pair(table):
+    rng, texts = random.Random(7), []
+    for k in range(60):
+        words = prose(k, rng.choice([5, 40, 300])) if k % 4 else ["same"] * 40 * k + prose(k, 9)
+        texts += [" ".join(words), " ".join(scattered(words, 0.2 * rng.random(), rng))]
+    rows = sorted(nd._word_counts(table(list(enumerate(texts)))).collect())
+    counts = np.array([np.frombuffer(r.counts, np.uint8) for r in rows])
+    words = [np.array([hash(w) for w in t.split()]) for t in texts]
+    every = np.arange(len(texts))
+    left = set(zip(*(x.tolist() for x in nd.may_be_alike(counts, np.array([len(w) for w in words]), every, every, nd.SIMILARITY))))
+    alike = {(i, j) for i in every.tolist() for j in every.tolist() if nd.alike(words[i], words[j], nd.SIMILARITY)}
+    assert alike <= left and len(left) < len(texts) ** 2 // 10
+
+
 def test_odd_rows(table):
     docs = table(list(enumerate(ODD_TEXTS)) + [(3, "a"), (20, "A!"), (None, "b")])
     got = [(r.doc_id, r.group_id) for r in nd.near_duplicate_groups(docs).collect()]
