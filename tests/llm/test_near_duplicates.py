@@ -5,6 +5,7 @@ import random
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from slotscope.llm import near_duplicates as nd
 from slotscope.llm.components import connected_components
@@ -117,6 +118,16 @@ def test_few_links_within_a_large_group_are_found(table):
     assert got == dict(enumerate(root))
 
 
+def test_links_grow_with_the_documents_not_with_their_pairs(table):
+    rng, base = random.Random(9), prose(31, 120)
+    docs = table([(i, " ".join(scattered(base, 0.03, rng))) for i in range(60)] + [(60, " ".join(prose(32, 120)))])
+    pairs = docs.select(F.col("doc_id").alias("a"), F.lit(120).alias("words_a")).join(
+        docs.select(F.col("doc_id").alias("b"), F.lit(120).alias("words_b")), F.expr("a < b"))
+    links = nd._links(pairs, docs, nd.SIMILARITY)
+    assert 59 <= links.count() <= 3 * 59
+    assert {(r.id, r.root) for r in connected_components(links).collect()} == {(i, 0) for i in range(60)}
+
+
 def test_word_counts_rule_out_no_alike_pair(table):
     rng, texts = random.Random(7), []
     for k in range(60):
