@@ -142,6 +142,36 @@ def test_word_counts_rule_out_no_alike_pair(table):
     assert alike <= left and len(left) < len(texts) ** 2 // 10
 
 
+def meeting_pairs(spark, sizes):
+    """How often each two documents of a group of texts with these numbers of words meet, and the rows sent for it."""
+    members = spark.createDataFrame([(1, i, i, n, 6 * n) for i, n in enumerate(sizes)], "key long, id long, root long, n_words long, bytes int")
+    cells = {}
+    rows = nd._meetings(members, nd.SIMILARITY).collect()
+    for r in rows:
+        cells.setdefault((r.cell_a, r.cell_b), {}).setdefault(r.cell, []).append(r.id)
+    met = {}
+    for (a, b), docs in cells.items():
+        for i in docs.get(a, []):
+            for j in docs.get(b, []):
+                if a != b or i < j:
+                    met[min(i, j), max(i, j)] = met.get((min(i, j), max(i, j)), 0) + 1
+    return met, len(rows)
+
+
+def test_texts_of_a_large_group_are_sent_once(spark):
+    met, rows = meeting_pairs(spark, [20 + 3 * i for i in range(300)])
+    assert rows == 300
+    assert len(met) == 300 * 299 // 2 and set(met.values()) == {1}
+
+
+def test_alike_lengths_meet_once_in_groups_of_many_cells(spark, monkeypatch):
+    monkeypatch.setattr(nd, "CELL_ROWS", 20)
+    sizes = [20 + i for i in range(300)]
+    met, _ = meeting_pairs(spark, sizes)
+    assert set(met.values()) == {1}
+    assert {(i, j) for i in range(300) for j in range(i + 1, 300) if sizes[i] >= nd.SIMILARITY * sizes[j]} <= set(met)
+
+
 def test_odd_rows(table):
     docs = table(list(enumerate(ODD_TEXTS)) + [(3, "a"), (20, "A!"), (None, "b")])
     got = [(r.doc_id, r.group_id) for r in nd.near_duplicate_groups(docs).collect()]
