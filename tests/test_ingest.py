@@ -248,6 +248,18 @@ def test_hourly_stream_never_rewrites_earlier_hours(spark):
     assert got == {tuple(r)[:4]: r.ms for r in want.collect()}
 
 
+def test_streams_with_state_write_one_file_for_each_date(spark):
+    usage = read_table(spark, data_dir("odd"), "jobs_timeline").where("period_start >= '2026-06-20'")
+    source = fresh("source")
+    for part in (0, 1):  # the second batch finds the state of the first
+        usage.where(F.pmod(F.hash("job_id", "period_start"), F.lit(2)) == part).coalesce(1).write.mode("append").parquet(source)
+        for name, stream, date in (("minutes", streams.minute_busy_slots_stream, "minute_date"), ("hours", streams.hourly_slots_stream, "hour_date")):
+            stream(spark, source, usage.schema, f"{source}-{name}", f"{source}-{name}-checkpoint", "400 days")
+            changes = spark.read.parquet(f"{source}-{name}")
+            dates = changes.select("batch", date).distinct().count()
+            assert dates > 5 and len(changes.inputFiles()) == dates
+
+
 def test_late_and_repeated_rows_and_restarts_give_the_batch_result(spark):
     folder = data_dir("odd")
     jobs = read_table(spark, folder, "jobs_events").where("creation_time >= '2026-06-26'")
