collect_jobs_incremental: pass over loaded jobs once

Symptom: a load of the job history read its rows again and again, first to count them, then to list their days, then to write them, and the next load read the whole table to find its watermark.
Evidence: over 0.01 GB, rows deduplicated for a first load were cached and scanned three times, and the watermark took a scan of all 49499 rows in 45 tasks.
Fix: a first load goes straight to the write, which counts its rows, and keeps no cache; later loads count rows and days in one pass; the watermark is read from the latest day's folder alone.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1027 -> 818 s, shuffle 5.14 -> 5.05 GB, spill 0.00 -> 0.00 GB, read 14.19 -> 2.17 GB, longest task 22 -> 20 s, peak JVM execution memory of a task 520 -> 520 MB; at 6 GB of input CPU 3741 -> 2820 s, shuffle 31.01 -> 31.00 GB, spill 0.00 -> 0.00 GB, read 70.55 -> 13.02 GB, longest task 32 -> 30 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 1 GB of input CPU 990 -> 830 s, shuffle 5.15 -> 5.06 GB, spill 0.00 -> 0.00 GB, read 14.16 -> 2.18 GB, longest task 21 -> 21 s, peak JVM execution memory of a task 520 -> 520 MB.

@@ -10,10 +10,11 @@ never rewritten.
 from __future__ import annotations
 
 import datetime as dt
+import re
 from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -37,24 +38,28 @@ AUDIT_SCHEMA = T.StructType([T.StructField("run_at", T.TimestampType()), T.Struc
                              T.StructField("message", T.StringType())])
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def _names(spark: SparkSession, path: str) -> list[str]:
+    """The files and folders at ``path`` that hold data."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(p) and any(not s.getPath().getName().startswith((".", "_")) for s in fs.listStatus(p))
+    found = [s.getPath().getName() for s in fs.listStatus(p)] if fs.exists(p) else []
+    return [name for name in found if not name.startswith((".", "_"))]
 
 
 def read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    return spark.read.parquet(path) if _exists(spark, path) else None
+    return spark.read.parquet(path) if _names(spark, path) else None
 
 
-def write_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> None:
+def write_partitions(df: DataFrame, path: str, partition_cols: list[str], written: Observation | None = None) -> None:
     """Dynamic partition overwrite: only the partitions present in ``df`` are replaced.
 
     Rows are gathered by partition first, so that tasks don't each write a small file into every one; large
-    partitions are split."""
-    (df.hint("rebalance", *partition_cols).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_cols).parquet(path))
+    partitions are split. ``written`` gets the number of ``rows``."""
+    df = df.hint("rebalance", *partition_cols)
+    if written is not None:
+        df = df.observe(written, F.count(F.lit(1)).alias("rows"))
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_cols).parquet(path)
 
 
 def append_audit(spark: SparkSession, path: str, step: str, status: str, rows: int, message: str = "",
@@ -112,12 +117,16 @@ def merge_jobs(existing: DataFrame | None, batch: DataFrame) -> DataFrame:
 
 def load_window(spark: SparkSession, target: str, as_of, lookback_days: int = MAX_LOOKBACK_DAYS):
     """[start, as_of): full lookback on an empty target, else the target's
-    watermark minus one day, never earlier than as_of minus 180 days."""
+    watermark minus one day, never earlier than as_of minus 180 days. The
+    watermark stands in the latest creation_date, so only that day is read."""
     a = to_instant(as_of)
     floor = a - dt.timedelta(days=MAX_LOOKBACK_DAYS)
     existing = read_or_none(spark, target)
     if existing is None:
         return max(a - dt.timedelta(days=lookback_days), floor), a
+    days = [name.partition("=")[2] for name in _names(spark, target) if re.fullmatch(r"creation_date=[0-9-]+", name)]
+    if days:
+        existing = existing.where(F.col("creation_date") == F.lit(max(days)).cast("date"))
     wm = existing.agg(F.max("creation_time")).first()[0]
     if wm is None:
         return max(a - dt.timedelta(days=lookback_days), floor), a
@@ -131,21 +140,23 @@ def upsert_jobs(spark: SparkSession, source: DataFrame, target: str, audit: str,
     number of batch rows loaded; re-running the same window is idempotent."""
     start, end = load_window(spark, target, as_of, lookback_days)
     batch = source.where((F.col("creation_time") >= ts_lit(start)) & (F.col("creation_time") < ts_lit(end)))
-    batch = latest_versions(conform_jobs(batch)).persist()
-    n = batch.count()
-    days = [r[0] for r in batch.select("creation_date").distinct().collect()]
+    batch = latest_versions(conform_jobs(batch))
     existing = read_or_none(spark, target)
-    if existing is not None and days:
-        existing = existing.where(F.col("creation_date").isin(days)).select(*batch.columns)
-        merged = merge_jobs(existing, batch.select(*existing.columns))
-        # Cut lineage: the merge reads the partitions it is about to overwrite.
-        merged = merged.checkpoint(eager=True)
+    if existing is None:
+        written = Observation()
+        write_partitions(batch, target, ["creation_date"], written)
+        n = written.get["rows"]
     else:
-        merged = batch
-    if days:
-        write_partitions(merged, target, ["creation_date"])
+        batch = batch.persist()
+        loaded = {r.creation_date: r["count"] for r in batch.groupBy("creation_date").count().collect()}
+        n = sum(loaded.values())
+        if loaded:
+            existing = existing.where(F.col("creation_date").isin(list(loaded))).select(*batch.columns)
+            # Cut lineage: the merge reads the partitions it is about to overwrite.
+            merged = merge_jobs(existing, batch.select(*existing.columns)).checkpoint(eager=True)
+            write_partitions(merged, target, ["creation_date"])
+        batch.unpersist()
     append_audit(spark, audit, "collect_jobs", "OK", n, f"window {start.isoformat()} .. {end.isoformat()}", as_of)
-    batch.unpersist()
     return n
 
 

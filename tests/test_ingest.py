@@ -4,6 +4,7 @@ snapshot slices, checksums and streams agreeing with the batch path."""
 from __future__ import annotations
 
 import datetime as dt
+import pathlib
 import tempfile
 import uuid
 
@@ -45,6 +46,28 @@ def test_job_upsert_is_idempotent_and_never_regresses(spark):
     assert spark.read.parquet(audit).count() == 2
 
 
+def test_watermark_is_read_from_the_latest_day_alone(spark):
+    times = [dt.datetime(2026, 6, day, hour) for day in (1, 2, 3) for hour in (5, 9)]
+    jobs = spark.createDataFrame([(t, t.date()) for t in times], "creation_time timestamp, creation_date date")
+    target = fresh("jobs") + "/t"
+    collect.write_partitions(jobs, target, ["creation_date"])
+    for file in pathlib.Path(target, "creation_date=2026-06-02").glob("*.parquet"):
+        file.write_text("broken, made up for the test: reading this day would fail")
+    start, end = collect.load_window(spark, target, AS_OF)
+    assert (start, end) == (dt.datetime(2026, 6, 2, 9, tzinfo=dt.timezone.utc), AS_OF)
+
+
+def test_first_job_load_counts_its_rows_and_may_be_empty(spark):
+    src = read_table(spark, data_dir("odd"), "jobs_events")
+    target, audit = fresh("jobs") + "/t", fresh("audit") + "/a"
+    assert collect.upsert_jobs(spark, src, target, audit, AS_OF - dt.timedelta(days=4000)) == 0
+    assert collect.read_or_none(spark, target) is None
+    n = collect.upsert_jobs(spark, src.unionByName(src), target, audit, AS_OF)
+    assert n == spark.read.parquet(target).count() == src.where(F.col("creation_time").between(
+        AS_OF - dt.timedelta(days=180), AS_OF - dt.timedelta(microseconds=1))).select(*JOB_KEY).distinct().count()
+    assert sorted(r.rows for r in spark.read.parquet(audit).collect()) == [0, n]
+
+
 def test_hourly_merge_is_monotone(spark):
     key = "region string, hour_ts timestamp, project_id string, reservation_id string"
     t = dt.datetime(2026, 6, 1, 10)
